@@ -9,7 +9,7 @@ stays open.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,10 +47,11 @@ def write_lines(df: DataFrame, path: str, value: str = "value", *, partition_by:
     return None
 
 
-def labelled_lines(df: DataFrame, label: str, fields: list[str]) -> DataFrame:
-    """Render rows as ``label> (f1,f2,...)`` lines, the way a print sink shows tuples."""
+def labelled_line(label: str, fields: list[str]) -> Column:
+    """``label> (f1,f2,...)``: a row rendered the way a print sink shows a tuple
+    (numbers in plain decimal, NULL as ``null``)."""
     parts = [F.coalesce(F.col(f).cast("string"), F.lit("null")) for f in fields]
-    return df.select(F.concat(F.lit(f"{label}> ("), F.concat_ws(",", *parts), F.lit(")")).alias("value"))
+    return F.concat(F.lit(f"{label}> ("), F.concat_ws(",", *parts), F.lit(")"))
 
 
 # ---------------------------------------------------------------- archives
