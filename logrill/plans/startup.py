@@ -22,7 +22,7 @@ from logrill.operators.windows import (
     count_windows, event_time_windows, sessions, sliding_counts, tumbling_counts)
 from logrill.sinks.services import hash_entries, index_documents, key_count_payloads, table_rows
 from logrill.sources.tables import read_table
-from logrill.sources.topic import arrival_order, as_text_messages
+from logrill.sources.topic import arrival_order, as_text_messages, table_topic
 
 TABLE = "startup_messages"
 POSITION = ("partition", "offset")
@@ -43,6 +43,12 @@ def decoded(spark: SparkSession, folder: str, keep=(*POSITION, "timestamp")) ->
     return decode_startup(messages(spark, folder), keep=tuple(keep), on_bad="drop")
 
 
+def decoded_stream(spark: SparkSession, folder: str, keep=(*POSITION, "timestamp")) -> DataFrame:
+    """The topic as a stream of valid start-up records."""
+    messages_stream = table_topic(folder, TABLE).read_stream(spark)
+    return decode_startup(messages_stream, keep=tuple(keep), on_bad="drop")
+
+
 def clock_ms(df: DataFrame) -> DataFrame:
     """Add ``clock``: the message create time in epoch ms, standing in for the
     processing clock so results can be replayed."""
