@@ -65,3 +65,46 @@ def search_log_tree(spark: SparkSession, root: str, text: str = "ERROR") -> Data
     ``path`` (relative to ``root``), ``line_no``, ``value``."""
     lines = read_text_tree(spark, root, strip_cr=False).withColumnRenamed("file_path", "path")
     return search(lines, text).select(*POSITION, "value")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the table ``server_log_lines``.
+
+_BLANK_FIELDS = "regexp_split_to_array(trim(value, ' ' || chr(9)), '[ \t]+')"
+
+EXTRACT_FIELDS_SQL = f"""
+    SELECT path, line_no, coalesce(f[1], '') || ' ' || coalesce(f[4], '') AS out
+    FROM (SELECT path, line_no, {_BLANK_FIELDS} AS f FROM server_log_lines)
+"""
+
+EXTRACT_MULTI_DELIM_SQL = """
+    SELECT path, line_no, coalesce(f[1], '') || ' ' || coalesce(f[2], '') AS out
+    FROM (SELECT path, line_no, regexp_split_to_array(value, '[ ,]') AS f FROM server_log_lines)
+"""
+
+EXTRACT_COMMA_FIELDS_SQL = """
+    SELECT path, line_no, coalesce(f[1], '') || ' ' || coalesce(f[2], '') AS out
+    FROM (SELECT path, line_no, string_split(value, ',') AS f FROM server_log_lines)
+"""
+
+DERIVE_FIELDS_SQL = f"""
+    SELECT path, line_no, f1,
+           CASE WHEN x = floor(x) THEN CAST(CAST(x AS BIGINT) AS VARCHAR) ELSE printf('%.6g', x) END AS plus_one,
+           '"' || f1 || '"' AS quoted
+    FROM (SELECT path, line_no, f1,
+                 coalesce(TRY_CAST(regexp_extract(f1, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?', 0) AS DOUBLE), 0)
+                 + 1 AS x
+          FROM (SELECT path, line_no, coalesce(({_BLANK_FIELDS})[1], '') AS f1 FROM server_log_lines))
+"""
+
+SEARCH_SQL = "SELECT path, line_no, value FROM server_log_lines WHERE contains(value, 'ERROR')"
+
+SEARCH_INVERT_SQL = "SELECT path, line_no, value FROM server_log_lines WHERE NOT contains(value, 'DEBUG')"
+
+REWRITE_SQL = """
+    SELECT path, line_no, regexp_replace(value, 'mid_[0-9]+', 'mid_*', 'g') AS value FROM server_log_lines
+"""
+
+DELETE_LINES_SQL = """
+    SELECT path, line_no, value FROM server_log_lines WHERE NOT starts_with(value, chr(9) || 'at ')
+"""

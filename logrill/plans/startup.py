@@ -12,6 +12,8 @@ Arrival order is (create timestamp, partition, offset).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logrill.functions.records import STARTUP_FIELDS
@@ -20,7 +22,11 @@ from logrill.operators.routing import co_map, select_tag, tag_channel
 from logrill.operators.scan import running_count
 from logrill.operators.windows import (
     count_windows, event_time_windows, sessions, sliding_counts, tumbling_counts)
-from logrill.sinks.services import hash_entries, index_documents, key_count_payloads, table_rows
+from logrill.session import work_dir
+from logrill.sinks.files import read_grouped_by_key, write_grouped_by_key
+from logrill.sinks.services import (
+    append_to_table, folder_client_factory, hash_entries, index_documents, key_count_payloads,
+    send_in_bulks, table_rows)
 from logrill.sources.tables import read_table
 from logrill.sources.topic import arrival_order, as_text_messages, table_topic
 
@@ -120,15 +126,45 @@ def channel_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- sink payloads
 
-def startup_search_index_job(spark: SparkSession, folder: str) -> DataFrame:
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every decoded record as a JSON document for the start-up index."""
     return index_documents(decoded(spark, folder, keep=POSITION), INDEX_NAME, STARTUP_FIELDS,
                            keep=POSITION)
 
 
-def startup_table_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """mid, uid, ch, area and ts of every record, in table column order."""
-    return table_rows(decoded(spark, folder, keep=()), SINK_COLUMNS)
+def startup_search_index_job(spark: SparkSession, folder: str,
+                             client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Send every record's document to the index in bulks of 10 (documents
+    carry no id, so delivery is at least once) and return the documents.
+    Without a client, the bulks land in a folder of the shared work folder."""
+    docs = search_documents(spark, folder)
+    factory = client_factory or folder_client_factory(work_dir(spark, "search-index"))
+    send_in_bulks(docs.select("index_name", "document"), factory, bulk_size=10)
+    return docs
+
+
+def startup_table_append_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append mid, uid, ch, area and ts of every record to a relational table,
+    binding by position, and return the table.  Without a table name, a
+    Parquet table is created in the shared work folder."""
+    rows = table_rows(decoded(spark, folder, keep=()), SINK_COLUMNS)
+    if table is None:
+        location = work_dir(spark, "startup-table")
+        table = f"startup_rows_{location.rsplit('-', 1)[-1]}"
+        spark.sql(f"CREATE TABLE {table} (mid STRING, uid STRING, ch STRING, area STRING, ts BIGINT) "
+                  f"USING parquet LOCATION '{location}'")
+    append_to_table(rows, table)
+    return spark.table(table)
+
+
+def key_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Regroup records so each channel's rows lie in exactly one output
+    partition (a folder per channel, NULL and empty apart), written by many
+    tasks in parallel; returns partition, offset, ch and ts read back."""
+    out = work_dir(spark, "by-channel")
+    rows = decoded(spark, folder, keep=POSITION).select(*POSITION, "ch", "ts")
+    write_grouped_by_key(rows, "ch", out)
+    return read_grouped_by_key(spark, out, "ch").select(*POSITION, "ch", "ts")
 
 
 # ------------------------------------------------------------------ windows

@@ -76,3 +76,54 @@ def event_time_window_sets(spark: SparkSession, folder: str) -> DataFrame:
     return (kept.groupBy("key", "window_start_ms").agg(F.sort_array(F.collect_set("ts")).alias("ts_set"))
                 .select("key", "window_start_ms", (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"),
                         "ts_set"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the table ``tick_lines`` that state what the jobs
+# above return; the tests compare both.
+
+_PARSED_SQL = """
+    SELECT seq, parts[1] AS key, CAST(parts[2] AS BIGINT) AS ts, CAST(1 AS INTEGER) AS n
+    FROM (SELECT seq, string_split(value, ' ') AS parts FROM tick_lines)
+    WHERE regexp_full_match(coalesce(parts[2], ''), '[+-]?[0-9]+')
+      AND TRY_CAST(parts[2] AS BIGINT) IS NOT NULL
+"""
+
+KEYED_EVENTS_SQL = _PARSED_SQL
+
+KEYED_EVENT_REJECTS_SQL = f"""
+    SELECT seq, value FROM tick_lines
+    WHERE seq NOT IN (SELECT seq FROM ({_PARSED_SQL}))
+"""
+
+LABELLED_LINES_SQL = f"""
+    SELECT seq, 'textkey:> (' || key || ',' || CAST(ts AS VARCHAR) || ',1)' AS line
+    FROM ({_PARSED_SQL})
+"""
+
+WATERMARK_SQL = f"""
+    SELECT seq, ts,
+           max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 4000 AS watermark
+    FROM ({_PARSED_SQL})
+"""
+
+_REPLAYED_SQL = f"""
+    SELECT seq, key, ts, watermark, ts - (((ts % 4000) + 4000) % 4000) AS window_start_ms,
+           coalesce(ts - (((ts % 4000) + 4000) % 4000) + 3999 <= watermark, false) AS late
+    FROM ({WATERMARK_SQL}) JOIN ({_PARSED_SQL}) USING (seq, ts)
+"""
+
+LATE_ROWS_SQL = f"""
+    SELECT seq, key, ts, window_start_ms FROM ({_REPLAYED_SQL}) WHERE late
+"""
+
+WINDOW_COUNTS_SQL = f"""
+    SELECT key, window_start_ms, window_start_ms + 4000 AS window_end_ms, CAST(count(*) AS BIGINT) AS n
+    FROM ({_REPLAYED_SQL}) WHERE NOT late GROUP BY key, window_start_ms
+"""
+
+WINDOW_SETS_SQL = f"""
+    SELECT key, window_start_ms, window_start_ms + 4000 AS window_end_ms,
+           list_sort(list_distinct(list(ts))) AS ts_set
+    FROM ({_REPLAYED_SQL}) WHERE NOT late GROUP BY key, window_start_ms
+"""
