@@ -19,8 +19,9 @@ VALID = "_valid"
 
 def _on_bad(df: DataFrame, on_bad: str, message: str) -> DataFrame:
     if on_bad == "fail":
+        # A filter is always evaluated, so the first bad row stops the job.
         checked = F.when(~F.col(VALID), F.raise_error(F.lit(message))).otherwise(F.lit(True))
-        return df.withColumn(VALID, checked).drop(VALID)
+        return df.where(checked).drop(VALID)
     if on_bad == "drop":
         return df.where(F.col(VALID)).drop(VALID)
     if on_bad == "mark":

@@ -9,6 +9,7 @@ setting is absent (a local session in a test) is a private folder created.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -87,6 +88,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (pandas state
+    functions and partition writers run there).  The package is zipped once
+    per application into the shared work folder and added with ``addPyFile``."""
+    sc = spark.sparkContext
+    if getattr(sc, "_logrill_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    archive = shutil.make_archive(os.path.join(target.replace("file:", "", 1), "logrill"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    sc._logrill_shipped = True
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used as the default number of scan blocks."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logrill.functions.records import record_json
+from logrill.session import ship_to_executors
 
 # ------------------------------------------------------------------ payloads
 
@@ -76,6 +77,8 @@ def send_in_bulks(df: DataFrame, client_factory: Callable[[], object], bulk_size
     """Ship rows to a service in bulks of ``bulk_size`` per task; the last
     partial bulk is flushed.  The client needs ``send(rows)`` and ``close()``."""
 
+    ship_to_executors(df.sparkSession)
+
     def ship(rows: Iterable) -> None:
         client = client_factory()
         bulk: list = []

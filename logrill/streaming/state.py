@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+from logrill.session import ship_to_executors
+
 _COUNT_STATE = StructType([StructField("count", LongType())])
 
 
@@ -38,6 +40,7 @@ def running_counts_per_row(stream: DataFrame, key: str, order: Sequence[str], ca
         state.update((int(before + len(rows)),))
         yield rows[columns]
 
+    ship_to_executors(stream.sparkSession)
     return stream.groupBy(key).applyInPandasWithState(
         update, schema, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -63,5 +66,6 @@ def count_window_firings(stream: DataFrame, key: str, order: Sequence[str], carr
         fired["n"] = fired["i"].clip(upper=size)
         yield fired[columns]
 
+    ship_to_executors(stream.sparkSession)
     return stream.groupBy(key).applyInPandasWithState(
         update, schema, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
