@@ -1,16 +1,21 @@
 """Column expressions that decode start-up records and render JSON.
 
-Decoding runs inside the JVM: each message is parsed once into a VARIANT
-(``try_parse_json``), which keeps JSON types exactly, so the rules for ``ts``
-(integer, zero-fraction number or digit string) can be checked without a
-Python UDF.  Repeated field names resolve to the last occurrence, which needs
-``spark.sql.variant.allowDuplicateKeys=true``
+Decoding runs inside the JVM.  A start-up message is parsed once with
+``from_json`` and the record's schema, in which ``ts`` is a VARIANT: the text
+fields come out as text (other JSON values as their JSON text), while ``ts``
+keeps its JSON type, so the rules for it (integer, zero-fraction number or
+digit string) are checked without a Python UDF.  Repeated field names resolve
+to the last occurrence and names match case-sensitively.
+
+Flat field maps parse into a VARIANT (``try_parse_json``); repeated names
+there need ``spark.sql.variant.allowDuplicateKeys=true``
 (see :func:`logrill.session.ensure_parse_settings`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 # The start-up record: eleven text fields, in record order, then ts (epoch ms).
 STARTUP_TEXT_FIELDS = [
@@ -19,6 +24,14 @@ STARTUP_TEXT_FIELDS = [
 ]
 STARTUP_FIELDS = STARTUP_TEXT_FIELDS + ["ts"]
 
+_CORRUPT = "_corrupt"
+# The record as parsed: text fields as text (other JSON values as JSON text),
+# ts with its JSON type kept, and the raw text of a message that is not JSON.
+STARTUP_PARSE_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in STARTUP_TEXT_FIELDS]
+    + [StructField("ts", VariantType()), StructField(_CORRUPT, StringType())])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _BIGINT_LIMIT = 9.223372036854775808e18
 
@@ -61,14 +74,13 @@ def json_text_field(variant: Column, name: str) -> Column:
     return F.try_variant_get(variant, f"$.{name}", "string")
 
 
-def epoch_millis_field(variant: Column, name: str = "ts") -> Column:
-    """A top-level field read as bigint epoch milliseconds.
+def epoch_millis(node: Column) -> Column:
+    """A JSON value (as a variant) read as bigint epoch milliseconds.
 
     Accepted: a JSON integer, a JSON number without a fractional part, or a
     string of an optional minus and digits; absent or null gives 0.  Anything
     else, or a value outside bigint, gives NULL (the message is bad).
     """
-    node = F.variant_get(variant, f"$.{name}", "variant")
     kind = F.schema_of_variant(node)
     as_text = F.try_variant_get(node, "$", "string")
     as_double = F.try_variant_get(node, "$", "double")
@@ -85,12 +97,26 @@ def epoch_millis_field(variant: Column, name: str = "ts") -> Column:
     )
 
 
-def startup_record_columns(text: Column, variant: Column) -> dict[str, Column]:
+def parse_startup_record(text: Column) -> Column:
+    """The start-up record struct of a message's text, parsed once per row
+    (see :func:`parse_once`); a malformed message has ``_corrupt`` set."""
+    return F.when(F.spark_partition_id() >= 0, F.from_json(text, STARTUP_PARSE_SCHEMA, _PARSE_OPTIONS))
+
+
+def _ends_as_object(text: Column) -> Column:
+    """The text ends with ``}`` apart from JSON blanks (the parser ignores
+    anything after the first value, so trailing text is caught here)."""
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+
+
+def startup_record_columns(text: Column, record: Column) -> dict[str, Column]:
     """The decoded record's columns plus ``_valid``, from a message's text and
-    its parsed variant (parse once, then read every field from the variant)."""
-    columns = {name: json_text_field(variant, name) for name in STARTUP_TEXT_FIELDS}
-    columns["ts"] = epoch_millis_field(variant, "ts")
-    columns["_valid"] = is_json_object(text, variant) & columns["ts"].isNotNull()
+    its parsed record (:func:`parse_startup_record`)."""
+    columns = {name: record[name] for name in STARTUP_TEXT_FIELDS}
+    columns["ts"] = epoch_millis(record["ts"])
+    well_formed = (record.isNotNull() & record[_CORRUPT].isNull()
+                   & F.is_valid_utf8(text) & _ends_as_object(text))
+    columns["_valid"] = F.coalesce(well_formed, F.lit(False)) & columns["ts"].isNotNull()
     return columns
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from logrill.functions.records import (
-    STARTUP_FIELDS, json_field_map, message_text, parse_once, startup_record_columns)
+    STARTUP_FIELDS, json_field_map, message_text, parse_once, parse_startup_record, startup_record_columns)
 from logrill.functions.text import keyed_line_parts
 from logrill.session import ensure_parse_settings
+from logrill.sources.tables import spread
 
 VALID = "_valid"
 
@@ -34,13 +35,14 @@ def decode_startup(messages: DataFrame, value: str = "value", keep: tuple[str, .
     """Decode topic messages into the twelve-field start-up record.
 
     ``keep`` lists message columns to carry along (partition, offset, ...).
-    The JSON is parsed once per message into a variant; every field is then
-    read from it, so an unused field costs nothing.
+    The JSON is parsed once per message with the record's schema (``ts`` kept
+    as a variant so its JSON type can be checked).
     """
     ensure_parse_settings(messages.sparkSession)
-    parsed = messages.select(*keep, message_text(F.col(value)).alias("_text")) \
-                     .withColumn("_json", parse_once(F.col("_text")))
-    columns = startup_record_columns(F.col("_text"), F.col("_json"))
+    parsed = spread(messages.select(*keep, value)) \
+        .select(*keep, message_text(F.col(value)).alias("_text")) \
+        .withColumn("_rec", parse_startup_record(F.col("_text")))
+    columns = startup_record_columns(F.col("_text"), F.col("_rec"))
     decoded = parsed.select(*keep, *[columns[name].alias(name) for name in STARTUP_FIELDS],
                             columns[VALID].alias(VALID))
     return _on_bad(decoded, on_bad, "undecodable start-up message")
@@ -51,8 +53,8 @@ def startup_rejects(messages: DataFrame, value: str = "value",
     """The messages the start-up decoder calls bad, with their raw text."""
     ensure_parse_settings(messages.sparkSession)
     parsed = messages.select(*keep, message_text(F.col(value)).alias("raw")) \
-                     .withColumn("_json", parse_once(F.col("raw")))
-    columns = startup_record_columns(F.col("raw"), F.col("_json"))
+                     .withColumn("_rec", parse_startup_record(F.col("raw")))
+    columns = startup_record_columns(F.col("raw"), F.col("_rec"))
     return parsed.where(~columns[VALID]).select(*keep, "raw")
 
 

@@ -28,7 +28,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from logrill.session import shuffle_partitions
+from logrill.session import materialize
 
 _BLOCK = "_blk"
 _POS = "_sc_pos"
@@ -56,12 +56,27 @@ def block_boundaries(df: DataFrame, position: str, num_blocks: int) -> list[floa
     return sorted(set(c for c in cuts if c is not None))
 
 
-def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None) -> DataFrame:
+# Rows per block when the number of blocks follows the data size.  A block is
+# the most rows one window group can hold, so this bounds every task's share.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
+                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``_blk``: the number of the contiguous range of ``position`` the row
-    falls in.  Rows with equal positions share a block."""
-    n = num_blocks or shuffle_partitions(df.sparkSession)
-    positioned = df.withColumn(_POS, position)
+    falls in.  Rows with equal positions share a block.
+
+    The input is first written once to the shared work folder, so the count,
+    the quantile pass and every branch of the scan read that table instead of
+    recomputing the input (for example re-parsing messages).  Unless
+    ``num_blocks`` is given, it is ``ceil(rows / rows_per_block)``; a single
+    block needs no quantile pass.
+    """
+    positioned = materialize(df.withColumn(_POS, position), "scan-input")
+    n = num_blocks or max(1, -(-positioned.count() // rows_per_block))
     cuts = block_boundaries(positioned, _POS, n)
+    if not cuts:
+        return positioned.withColumn(_BLOCK, F.lit(0)).drop(_POS)
     splits = [float("-inf"), *cuts, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=_POS, outputCol="_blk_d", handleInvalid="keep")
     blocked = bucketizer.transform(positioned)

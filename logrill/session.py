@@ -13,7 +13,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
 # splitting, and parse rules for JSON objects with repeated field names (the
@@ -88,6 +88,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read
+    it back.  Cuts the lineage: later branches of a plan read the table instead
+    of recomputing ``df``, and a lost executor loses nothing."""
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_to_executors(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (pandas state
     functions and partition writers run there).  The package is zipped once

@@ -12,3 +12,19 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; later selects prune the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy per-row work.
+
+    A large input already arrives in many splits and passes through
+    unchanged; an input stored in fewer splits than the application's
+    parallelism (a file with few row groups) is redistributed round-robin so
+    parsing uses every core.  Streams pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

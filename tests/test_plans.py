@@ -28,7 +28,7 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 
 def test_json_is_parsed_once_per_message(spark, sf_small):
     plan = _plan(startup.parse_startup_logs(spark, sf_small))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1 and "parseJson" not in plan
 
 
 def test_running_counts_have_no_single_partition_window(spark, sf_small):
