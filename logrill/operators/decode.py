@@ -58,6 +58,21 @@ def startup_rejects(messages: DataFrame, value: str = "value",
     return parsed.where(~columns[VALID]).select(*keep, "raw")
 
 
+def classify_startup_rejects(messages: DataFrame, value: str = "value",
+                             keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """The bad messages with the first rule each one breaks, and their raw text."""
+    ensure_parse_settings(messages.sparkSession)
+    parsed = messages.select(*keep, message_text(F.col(value)).alias("raw")) \
+                     .withColumn("_rec", parse_startup_record(F.col("raw")))
+    columns = startup_record_columns(F.col("raw"), F.col("_rec"))
+    reason = (F.when(F.col("raw").isNull(), "null value")
+              .when(~F.is_valid_utf8("raw"), "not utf-8")
+              .when(F.col("_rec").isNull() | F.col("_rec._corrupt").isNotNull()
+                    | ~F.rtrim(F.col("raw"), F.lit(" \t\r\n")).endswith("}"), "not one json object")
+              .otherwise("bad ts"))
+    return parsed.where(~columns[VALID]).select(*keep, reason.alias("reason"), "raw")
+
+
 def split_valid(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejected rows) of a frame decoded with ``on_bad="mark"``."""
     return (marked.where(F.col(VALID)).drop(VALID), marked.where(~F.col(VALID)).drop(VALID))

@@ -122,6 +122,22 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     return _drop_helpers(joined.withColumn(out, (F.col("_sc_local") + F.col("_sc_before")).cast("bigint")))
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                  position: Column | None = None, num_blocks: int | None = None) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` over rows of the same key up to and
+    including this one, in ``order`` (a keyed rolling reduce by addition)."""
+    keyed, kk = _surrogates(df, keys)
+    blocks = with_blocks(keyed, _position(keyed, order, position), num_blocks)
+    group = [_BLOCK, *kk]
+    upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocks.withColumn("_sc_local", F.sum(value).over(upto))
+    per_block = blocks.groupBy(*group).agg(F.sum(value).alias("_sc_sum"))
+    before = Window.partitionBy(*kk).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*group, F.coalesce(F.sum("_sc_sum").over(before), F.lit(0)).alias("_sc_before"))
+    joined = local.join(carry, on=group, how="inner")
+    return _drop_helpers(joined.withColumn(out, F.col("_sc_local") + F.col("_sc_before")))
+
+
 def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], out: str,
                       position: Column | None = None, num_blocks: int | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` over all rows strictly before this one

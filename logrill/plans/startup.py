@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logrill.functions.records import STARTUP_FIELDS
-from logrill.operators.decode import decode_startup, message_field_maps, startup_rejects
+from logrill.operators.decode import (
+    classify_startup_rejects, decode_startup, message_field_maps, startup_rejects)
 from logrill.operators.routing import co_map, select_tag, tag_channel
 from logrill.operators.scan import running_count
 from logrill.operators.windows import (
@@ -73,6 +74,12 @@ def startup_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return startup_rejects(messages(spark, folder))
 
 
+def startup_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every undecodable message with the first reason it fails: ``null value``,
+    ``not utf-8``, ``not one json object`` or ``bad ts``."""
+    return classify_startup_rejects(messages(spark, folder))
+
+
 def json_to_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each message holding one JSON object as a flat field-name to text map."""
     return message_field_maps(messages(spark, folder))

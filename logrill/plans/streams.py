@@ -16,7 +16,7 @@ from logrill.sources.topic import table_topic
 from logrill.streaming.jobs import (
     EPOCH, EpochTable, copy_topic, fan_out_startup, final_word_totals, live_window_counts,
     replay_startup_hours, replay_tick_windows, run_until_caught_up, running_word_counts,
-    window_sets_from_kept)
+    tumbling_counts_stream, window_sets_from_kept)
 from logrill.sinks.services import read_folder_service
 
 
@@ -99,3 +99,15 @@ def startup_window_counts_live(spark: SparkSession, folder: str) -> DataFrame:
                .select(F.lit("count").alias("kind"), "ch", F.lit(None).cast("bigint").alias("window_start_ms"),
                        F.lit(None).cast("bigint").alias("window_end_ms"), "n", "i"))
     return last.withColumn("i", F.lit(None).cast("bigint")).unionByName(counted).drop(EPOCH)
+
+
+def startup_tumbling_counts_native(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:
+    """Start-ups per channel per 10-second window of the message clock as a
+    stream under Spark's own watermark (clock minus ``delay``): each window is
+    appended once the watermark passes it; messages behind it are dropped and
+    windows it has not yet passed stay open."""
+    out = work_dir(spark, "tumbling-native")
+    records = startup.decoded_stream(spark, folder, keep=("timestamp",)).select(
+        F.col("timestamp").cast("timestamp").alias("timestamp"), "ch")
+    run_until_caught_up(tumbling_counts_stream(records, f"{out}/data", f"{out}/checkpoint", delay=delay))
+    return spark.read.parquet(f"{out}/data")

@@ -133,3 +133,21 @@ def read_grouped_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
     folder = F.col(_KEY_DIR).cast("string")
     restored = F.when(folder == "n", F.lit(None).cast("string")).otherwise(F.substring(folder, 2, 1 << 30))
     return df.withColumn(key, restored).drop(_KEY_DIR)
+
+
+# ------------------------------------------------------------ sequence files
+
+def write_sequence_files(lines: DataFrame, path: str, key: str = "bucket", value: str = "value",
+                         codec: str | None = None) -> None:
+    """Write ``(key, value)`` text pairs as Hadoop SequenceFiles, the binary
+    container some archive readers expect (``codec`` e.g.
+    ``org.apache.hadoop.io.compress.GzipCodec``).  This format has no
+    DataFrame writer, so the pairs go through the RDD API."""
+    pairs = lines.select(F.col(key).cast("string"), F.coalesce(F.col(value).cast("string"), F.lit("")))
+    pairs.rdd.map(tuple).saveAsSequenceFile(path, compressionCodecClass=codec)
+
+
+def read_sequence_files(spark: SparkSession, path: str, key: str = "bucket", value: str = "line") -> DataFrame:
+    """Read ``(key, value)`` text pairs written by :func:`write_sequence_files`."""
+    pairs = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
+    return spark.createDataFrame(pairs, f"{key} string, {value} string")
