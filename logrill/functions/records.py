@@ -120,13 +120,27 @@ def startup_record_columns(text: Column, record: Column) -> dict[str, Column]:
     return columns
 
 
-def json_field_map(text: Column, variant: Column) -> Column:
-    """A JSON object as ``map<string,string>``: name as written to value as text.
+def json_value_text(node: Column) -> Column:
+    """A JSON value (as a variant) as text: a string without quotes, a number
+    as written in JSON (an integer as digits, a fractional or exponent number
+    as a float, ``12.0`` for a whole one), ``true``/``false``, objects and
+    arrays as compact JSON, null as NULL."""
+    kind = F.schema_of_variant(node)
+    text = F.try_variant_get(node, "$", "string")
+    whole_decimal = kind.startswith("DECIMAL") & kind.endswith(",0)")
+    return (F.when(kind == "VOID", F.lit(None).cast("string"))
+            .when(kind.isin("STRING", *_INTEGER_TYPES, "BOOLEAN"), text)
+            .when(whole_decimal, F.concat(text, F.lit(".0")))
+            .when(kind.startswith("DECIMAL"), text)
+            .when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(node, "$", "double").cast("string"))
+            .otherwise(F.to_json(node)))
 
-    Strings lose their quotes, other values keep their JSON text, nested objects
-    and arrays are compact JSON, null is NULL.  Not an object gives NULL.
-    """
-    return F.when(is_json_object(text, variant), F.try_variant_get(variant, "$", "map<string,string>"))
+
+def json_field_map(text: Column, variant: Column) -> Column:
+    """A JSON object as ``map<string,string>``: name as written to value as
+    text (:func:`json_value_text`).  Not an object gives NULL."""
+    fields = F.try_variant_get(variant, "$", "map<string,variant>")
+    return F.when(is_json_object(text, variant), F.transform_values(fields, lambda k, v: json_value_text(v)))
 
 
 def record_json(*columns: str) -> Column:

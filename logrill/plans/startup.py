@@ -236,3 +236,148 @@ def startup_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def topic_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's messages with key and value as text, and their position."""
     return as_text_messages(messages(spark, folder))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the table ``startup_messages``.  ``json_each`` lists
+# every field of an object in order, so the last of repeated names is kept.
+
+_OBJECTS = """
+    SELECT partition, "offset", timestamp, txt,
+           CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS is_object
+    FROM (SELECT partition, "offset", timestamp, try(decode(value)) AS txt FROM startup_messages)
+"""
+
+_LAST_FIELDS = f"""
+    SELECT partition, "offset", e.key AS name, e.type AS type,
+           CASE e.type WHEN 'VARCHAR' THEN json_extract_string(e.value, '$') WHEN 'NULL' THEN NULL
+                ELSE CAST(e.value AS VARCHAR) END AS text
+    FROM ({_OBJECTS}) o, json_each(CASE WHEN o.is_object THEN o.txt ELSE '{{}}' END) e
+    QUALIFY row_number() OVER (PARTITION BY partition, "offset", e.key ORDER BY e.id DESC) = 1
+"""
+
+_TEXT_COLUMNS = ",\n           ".join(
+    f"max(f.text) FILTER (WHERE f.name = '{name}') AS \"{name}\"" for name in STARTUP_FIELDS[:-1])
+
+_RECORDS = f"""
+    SELECT partition, "offset", timestamp, {", ".join(f'"{c}"' for c in STARTUP_FIELDS[:-1])},
+           CASE WHEN ts_type IS NULL OR ts_type = 'NULL' THEN 0
+                WHEN ts_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(ts_text AS BIGINT)
+                WHEN ts_type = 'DOUBLE' AND TRY_CAST(ts_text AS DOUBLE) = floor(TRY_CAST(ts_text AS DOUBLE))
+                     AND abs(TRY_CAST(ts_text AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(ts_text AS DOUBLE) AS BIGINT)
+                WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '-?[0-9]+') THEN TRY_CAST(ts_text AS BIGINT)
+           END AS ts
+    FROM (SELECT o.partition, o."offset", o.timestamp,
+                 {_TEXT_COLUMNS},
+                 max(f.type) FILTER (WHERE f.name = 'ts') AS ts_type,
+                 max(f.text) FILTER (WHERE f.name = 'ts') AS ts_text
+          FROM ({_OBJECTS}) o LEFT JOIN ({_LAST_FIELDS}) f USING (partition, "offset")
+          WHERE o.is_object
+          GROUP BY o.partition, o."offset", o.timestamp)
+"""
+
+_VALID = f"SELECT * FROM ({_RECORDS}) WHERE ts IS NOT NULL"
+
+RECORDS_SQL = f"""
+    SELECT partition, "offset", {", ".join(f'"{c}"' for c in STARTUP_FIELDS)} FROM ({_VALID})
+"""
+
+REJECTS_SQL = f"""
+    SELECT partition, "offset", try(decode(value)) AS raw FROM startup_messages
+    WHERE (partition, "offset") NOT IN (SELECT (partition, "offset") FROM ({_VALID}))
+"""
+
+FIELD_MAPS_SQL = f"""
+    SELECT partition, "offset", map_from_entries(list({{'k': name, 'v': text}})) AS fields
+    FROM ({_LAST_FIELDS}) GROUP BY partition, "offset"
+    UNION ALL
+    SELECT partition, "offset", MAP {{}}::MAP(VARCHAR, VARCHAR) FROM ({_OBJECTS})
+    WHERE CASE WHEN is_object THEN json_keys(txt) = [] ELSE false END
+"""
+
+_RUNNING = f"""
+    SELECT partition, "offset", ch,
+           count(*) OVER (PARTITION BY ch ORDER BY timestamp, partition, "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+    FROM ({_VALID})
+"""
+
+RUNNING_COUNTS_SQL = f'SELECT partition, "offset", ch, CAST(n AS BIGINT) AS n FROM ({_RUNNING})'
+
+PAYLOADS_SQL = f"""
+    SELECT partition AS src_partition, "offset" AS src_offset, 'channel_sum' AS topic,
+           coalesce(ch, 'null') || ':' || CAST(n AS VARCHAR) AS value
+    FROM ({_RUNNING})
+"""
+
+LAST_TEN_SQL = f"""
+    SELECT ch, CAST(n AS BIGINT) AS i, partition AS trigger_partition, "offset" AS trigger_offset,
+           CAST(least(n, 10) AS BIGINT) AS n
+    FROM ({_RUNNING}) WHERE n % 2 = 0
+"""
+
+CHANNEL_HASH_SQL = f"""
+    SELECT 'channel_count' AS hash_name, coalesce(ch, 'null') AS field, CAST(count(*) AS VARCHAR) AS value
+    FROM ({_VALID}) GROUP BY ch
+"""
+
+ROUTED_SQL = f"""
+    SELECT partition, "offset", CASE WHEN ch = 'appstore' THEN 'appstore' ELSE 'other' END AS tag, ch
+    FROM ({_VALID})
+"""
+
+OTHER_BRANCH_SQL = f"""
+    SELECT partition, "offset", mid, ch FROM ({_VALID}) WHERE ch IS DISTINCT FROM 'appstore'
+"""
+
+TABLE_ROWS_SQL = f"SELECT mid, uid, ch, area, ts FROM ({_VALID})"
+
+BY_CHANNEL_SQL = f'SELECT partition, "offset", ch, ts FROM ({_VALID})'
+
+TOPIC_TEXT_SQL = """
+    SELECT partition, "offset", timestamp, try(decode(key)) AS key, try(decode(value)) AS value FROM startup_messages
+"""
+
+_CLOCK = f"SELECT *, epoch_us(timestamp) // 1000 AS clock FROM ({_VALID})"
+
+TUMBLING_SQL = f"""
+    SELECT ch, w AS window_start_ms, w + 10000 AS window_end_ms, CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT ch, clock - (((clock % 10000) + 10000) % 10000) AS w FROM ({_CLOCK}))
+    GROUP BY ch, w
+"""
+
+SLIDING_SQL = f"""
+    SELECT ch, w AS window_start_ms, w + 10000 AS window_end_ms, CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT ch, unnest([s, s - 5000]) AS w
+          FROM (SELECT ch, clock - (((clock % 5000) + 5000) % 5000) AS s FROM ({_CLOCK})))
+    GROUP BY ch, w
+"""
+
+
+def _sessions_sql(key: str, t: str, source: str) -> str:
+    return f"""
+    SELECT {key}, min({t}) AS session_start_ms, max({t}) + 1800000 AS session_end_ms, CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT {key}, {t}, sum(CASE WHEN prev IS NULL OR {t} - prev > 1800000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY {key} ORDER BY {t} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+          FROM (SELECT {key}, {t}, lag({t}) OVER (PARTITION BY {key} ORDER BY {t}) AS prev FROM ({source})))
+    GROUP BY {key}, sid
+"""
+
+
+CHANNEL_SESSIONS_SQL = _sessions_sql("ch", "clock", _CLOCK)
+DEVICE_SESSIONS_SQL = _sessions_sql("mid", "ts", _VALID)
+
+_HOURLY = f"""
+    SELECT partition, "offset", ch, ts, w AS window_start_ms, coalesce(w + 3599999 <= watermark, false) AS late
+    FROM (SELECT *, ts - (((ts % 3600000) + 3600000) % 3600000) AS w,
+                 max(ts) OVER (ORDER BY timestamp, partition, "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000 AS watermark
+          FROM ({_VALID}))
+"""
+
+HOURLY_COUNTS_SQL = f"""
+    SELECT ch, window_start_ms, window_start_ms + 3600000 AS window_end_ms, CAST(count(*) AS BIGINT) AS n
+    FROM ({_HOURLY}) WHERE NOT late GROUP BY ch, window_start_ms
+"""
+
+LATE_MESSAGES_SQL = f'SELECT partition, "offset", ch, ts, window_start_ms FROM ({_HOURLY}) WHERE late'
