@@ -52,28 +52,34 @@ def block_boundaries(df: DataFrame, position: str, num_blocks: int) -> list[floa
     if num_blocks <= 1:
         return []
     probabilities = [i / num_blocks for i in range(1, num_blocks)]
-    cuts = df.approxQuantile(position, probabilities, 1.0 / (4 * num_blocks))
+    cuts = df.approxQuantile(position, probabilities, min(0.01, 1.0 / (4 * num_blocks)))
     return sorted(set(c for c in cuts if c is not None))
 
 
 # Rows per block when the number of blocks follows the data size.  A block is
 # the most rows one window group can hold, so this bounds every task's share.
 ROWS_PER_BLOCK = 1_000_000
+# At most this many blocks: the quantile sketch grows with the block count, so
+# past 2e10 rows the blocks grow instead (window groups then spill to disk).
+MAX_BLOCKS = 20_000
 
 
 def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
-                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                rows_per_block: int | None = None) -> DataFrame:
     """Add ``_blk``: the number of the contiguous range of ``position`` the row
     falls in.  Rows with equal positions share a block.
 
     The input is first written once to the shared work folder, so the count,
     the quantile pass and every branch of the scan read that table instead of
     recomputing the input (for example re-parsing messages).  Unless
-    ``num_blocks`` is given, it is ``ceil(rows / rows_per_block)``; a single
-    block needs no quantile pass.
+    ``num_blocks`` is given, it is ``ceil(rows / rows_per_block)`` (default:
+    the session setting ``logrill.scan.rowsPerBlock``, else ``ROWS_PER_BLOCK``);
+    a single block needs no quantile pass.
     """
+    if rows_per_block is None:
+        rows_per_block = int(df.sparkSession.conf.get("logrill.scan.rowsPerBlock", str(ROWS_PER_BLOCK)))
     positioned = materialize(df.withColumn(_POS, position), "scan-input")
-    n = num_blocks or max(1, -(-positioned.count() // rows_per_block))
+    n = num_blocks or min(MAX_BLOCKS, max(1, -(-positioned.count() // rows_per_block)))
     cuts = block_boundaries(positioned, _POS, n)
     if not cuts:
         return positioned.withColumn(_BLOCK, F.lit(0)).drop(_POS)
