@@ -98,11 +98,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def ship_to_executors(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (pandas state
+    """Make this package importable in local Python workers (pandas state
     functions and partition writers run there).  The package is zipped once
-    per application into the shared work folder and added with ``addPyFile``."""
+    per application into the work folder and added with ``addPyFile``.  On a
+    cluster the package is installed on the executors, so nothing is shipped."""
     sc = spark.sparkContext
-    if getattr(sc, "_logrill_shipped", False):
+    if getattr(sc, "_logrill_shipped", False) or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     target = work_dir(spark, "pyfiles")

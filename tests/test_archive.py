@@ -52,3 +52,21 @@ def test_bucket_scan_prunes_folders(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and df.count() == 0
     assert read_archive(spark, out, "2024030405", "2024030405").count() == 3
+
+
+def test_archive_stream_restart_loses_and_repeats_nothing(spark, scratch):
+    from logrill.plans.archive import start_archive
+    from logrill.sources.topic import TopicSource
+    feed = os.path.join(scratch, "feed")
+    _messages(spark, 30).write.parquet(feed)
+    out, ckpt = os.path.join(scratch, "arch4"), os.path.join(scratch, "ck4")
+    query = start_archive(spark, TopicSource(path=feed), out, ckpt, roll_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    more = _messages(spark, 50).where("offset >= 30")
+    more.write.mode("append").parquet(feed)
+    query = start_archive(spark, TopicSource(path=feed), out, ckpt, roll_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    lines = sorted(r.line for r in read_archive(spark, out).collect())
+    assert lines == sorted(f"v{i}" for i in range(50))
