@@ -16,6 +16,9 @@ would hold a third of the job.  These scans instead:
    blocks to get what each block inherits from the blocks before it;
 4. join the carry back on ``(block, key)``.
 
+When all rows fit in one block, step 2 is already the answer and steps 3-4
+are skipped.
+
 Key columns may be NULL (NULL is a group of its own); they are matched through
 non-null surrogate columns so the joins stay plain equi-joins.
 """
@@ -66,6 +69,11 @@ MAX_BLOCKS = 20_000
 
 def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
                 rows_per_block: int | None = None) -> DataFrame:
+    return _blocks(df, position, num_blocks, rows_per_block)[0]
+
+
+def _blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
+            rows_per_block: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_blk``: the number of the contiguous range of ``position`` the row
     falls in.  Rows with equal positions share a block.
 
@@ -82,11 +90,11 @@ def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
     n = num_blocks or min(MAX_BLOCKS, max(1, -(-positioned.count() // rows_per_block)))
     cuts = block_boundaries(positioned, _POS, n)
     if not cuts:
-        return positioned.withColumn(_BLOCK, F.lit(0)).drop(_POS)
+        return positioned.withColumn(_BLOCK, F.lit(0)).drop(_POS), 1
     splits = [float("-inf"), *cuts, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=_POS, outputCol="_blk_d", handleInvalid="keep")
     blocked = bucketizer.transform(positioned)
-    return blocked.withColumn(_BLOCK, F.col("_blk_d").cast("int")).drop("_blk_d", _POS)
+    return blocked.withColumn(_BLOCK, F.col("_blk_d").cast("int")).drop("_blk_d", _POS), len(splits) - 1
 
 
 def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -118,9 +126,11 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     (by default the first order column).
     """
     keyed, kk = _surrogates(df, keys)
-    blocks = with_blocks(keyed, _position(keyed, order, position), num_blocks)
+    blocks, count = _blocks(keyed, _position(keyed, order, position), num_blocks)
     group = [_BLOCK, *kk]
     local = blocks.withColumn("_sc_local", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    if count == 1:
+        return _drop_helpers(local.withColumn(out, F.col("_sc_local").cast("bigint")))
     per_block = blocks.groupBy(*group).agg(F.count(F.lit(1)).alias("_sc_cnt"))
     before = Window.partitionBy(*kk).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*group, F.coalesce(F.sum("_sc_cnt").over(before), F.lit(0)).alias("_sc_before"))
@@ -133,10 +143,12 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     """Add ``out`` = the sum of ``value`` over rows of the same key up to and
     including this one, in ``order`` (a keyed rolling reduce by addition)."""
     keyed, kk = _surrogates(df, keys)
-    blocks = with_blocks(keyed, _position(keyed, order, position), num_blocks)
+    blocks, count = _blocks(keyed, _position(keyed, order, position), num_blocks)
     group = [_BLOCK, *kk]
     upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocks.withColumn("_sc_local", F.sum(value).over(upto))
+    if count == 1:
+        return _drop_helpers(local.withColumn(out, F.col("_sc_local")))
     per_block = blocks.groupBy(*group).agg(F.sum(value).alias("_sc_sum"))
     before = Window.partitionBy(*kk).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*group, F.coalesce(F.sum("_sc_sum").over(before), F.lit(0)).alias("_sc_before"))
@@ -148,9 +160,11 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], out: str,
                       position: Column | None = None, num_blocks: int | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` over all rows strictly before this one
     in ``order`` (NULL for the first row).  One global order, no key."""
-    blocks = with_blocks(df, _position(df, order, position), num_blocks)
+    blocks, count = _blocks(df, _position(df, order, position), num_blocks)
     earlier = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocks.withColumn("_sc_local", F.max(value).over(earlier))
+    if count == 1:
+        return _drop_helpers(local.withColumn(out, F.col("_sc_local")))
     per_block = blocks.groupBy(_BLOCK).agg(F.max(value).alias("_sc_bmax"))
     # One row per block, so the carry table is at most num_blocks rows: broadcast.
     carry = per_block.select(
@@ -169,10 +183,17 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int,
     Returns ``keys, session_start, session_last, n`` with one row per session.
     """
     keyed, kk = _surrogates(df.select(*keys, t), keys)
-    blocks = with_blocks(keyed, position_of(keyed, t), num_blocks)
+    blocks, count = _blocks(keyed, position_of(keyed, t), num_blocks)
     group = [_BLOCK, *kk]
     in_group = Window.partitionBy(*group).orderBy(t)
     across = Window.partitionBy(*kk).orderBy(_BLOCK)
+    if count == 1:
+        prev = F.lag(t).over(in_group)
+        starts = blocks.withColumn("_sc_starts", F.when(prev.isNull() | (F.col(t) - prev > gap), F.col(t)))
+        rows = starts.withColumn("session_start", F.max("_sc_starts").over(
+            in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return (rows.groupBy(*keys, "session_start")
+                    .agg(F.max(t).alias("session_last"), F.count(F.lit(1)).alias("n")))
 
     # The last time of the same key in the blocks before: the predecessor of a
     # block's first row.
