@@ -96,6 +96,14 @@ def send_in_bulks(df: DataFrame, client_factory: Callable[[], object], bulk_size
     df.foreachPartition(ship)
 
 
+def send_hash_entries(entries: DataFrame, client_factory: Callable[[], object], bulk_size: int = 500) -> None:
+    """Upsert ``hash_name, field, value`` entries into a key-value store, task
+    by task in bulks (the client's ``send`` sets each field, overwriting: a
+    replay leaves the same state).  Entries should hold one row per field,
+    e.g. from :func:`hash_entries`."""
+    send_in_bulks(entries.select("hash_name", "field", "value"), client_factory, bulk_size=bulk_size)
+
+
 class FolderClient:
     """A stand-in service that appends each bulk it receives as one JSON-lines
     file in a shared folder (one file per bulk, so retries never interleave)."""

@@ -72,3 +72,13 @@ def test_reject_reasons(spark):
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
     got = {r.offset: r.reason for r in classify_startup_rejects(df).collect()}
     assert got == {0: "null value", 1: "not utf-8", 2: "not one json object", 3: "not one json object", 4: "bad ts"}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_small, scratch, capsys):
+    from logrill.__main__ import jobs, main
+    available = jobs()
+    assert "startup.startup_tumbling_counts_job" in available and "words.word_count_every_row" in available
+    assert main([]) == 0 and "ticks.late_data_drop" in capsys.readouterr().out
+    out = os.path.join(scratch, "cli")
+    assert main(["ticks.late_data_drop", sf_small, out]) == 0
+    assert spark.read.parquet(out).count() == 145
