@@ -26,8 +26,9 @@ def jobs() -> dict[str, object]:
         for attr, fn in vars(module).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "folder"] and runnable:
                 found[f"{name}.{attr}"] = fn
     return found
 
