@@ -4,8 +4,6 @@ import datetime
 import os
 import random
 
-from pyspark.sql import functions as F
-
 from logrill.operators.decode import classify_startup_rejects
 from logrill.operators.scan import running_total
 from logrill.sinks.files import read_sequence_files, write_sequence_files

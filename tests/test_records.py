@@ -2,11 +2,9 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from logrill.operators.decode import (
     decode_keyed_lines, decode_startup, keyed_line_rejects, message_field_maps, startup_rejects)
-from tests.brute import TEXT_FIELDS, decode_startup as brute_decode
+from tests.brute import decode_startup as brute_decode
 
 # Message values, some deliberately malformed, made up for these tests.
 MESSAGES = [

@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from logrill.operators.decode import decode_startup
 from logrill.operators.scan import running_count
 from logrill.sources.topic import TopicSource

@@ -1,7 +1,5 @@
 """Tokens, word counts and text-file reading."""
 
-from pyspark.sql import functions as F
-
 from logrill.operators.scan import running_count
 from logrill.operators.text import parse_tuple_lines, tokenize, tuple_lines, word_counts
 from logrill.sources.text import read_text_tree
