@@ -64,7 +64,15 @@ class EpochTable:
         return None if df is None else df.where(F.col(EPOCH) < epoch_id)
 
     def latest_before(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        """The rows of the last epoch before ``epoch_id`` (a snapshot table)."""
+        """The rows of the last epoch before ``epoch_id`` (a snapshot table).
+
+        Micro-batch ids are consecutive, so the previous snapshot is read from
+        its own folder without listing the others; only when that folder is
+        missing (the first batch) is the table scanned."""
+        try:
+            return spark.read.parquet(f"{self.path}/{EPOCH}={epoch_id - 1}")
+        except AnalysisException:
+            pass
         df = self.read_before(spark, epoch_id)
         if df is None:
             return None
@@ -203,7 +211,7 @@ class ReplayEventTime:
 
     def process(self, valid: DataFrame, epoch_id: int) -> None:
         spark = valid.sparkSession
-        earlier = self.carry.read_before(spark, epoch_id)
+        earlier = self.carry.latest_before(spark, epoch_id)
         carried = None if earlier is None else earlier.agg(F.max("max_ts")).first()[0]
         position = F.col(self.position).cast("double") if self.position else None
         seen = prefix_max_before(valid, self.ts, self.order, "_seen", position=position)
@@ -216,7 +224,10 @@ class ReplayEventTime:
         marked.persist()
         self.kept.write(marked.where(~F.col("late")).drop("late"), epoch_id)
         self.late.write(marked.where(F.col("late")).drop("late"), epoch_id)
-        self.carry.write(marked.agg(F.max(self.ts).alias("max_ts")), epoch_id)
+        # The carry is cumulative: the largest time seen up to this batch.
+        batch_max = marked.agg(F.max(self.ts)).first()[0]
+        highest = max((v for v in (carried, batch_max) if v is not None), default=None)
+        self.carry.write(spark.createDataFrame([(highest,)], "max_ts bigint"), epoch_id)
         marked.unpersist()
 
     def kept_rows(self, spark: SparkSession) -> DataFrame:
