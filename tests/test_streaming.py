@@ -121,3 +121,17 @@ def test_state_functions_match_batch(spark, scratch):
     fired_rows = spark.read.parquet(os.path.join(scratch, "o2")).collect()
     assert all(r.i % 2 == 0 and r.n == min(r.i, 10) for r in fired_rows)
     assert len(fired_rows) == sum(n // 2 for n in (120, 60, 60, 60))
+
+
+def test_topic_copy_resumes_after_a_stop(spark, scratch):
+    from logrill.streaming.jobs import copy_topic
+    rows = _startup_rows(60)
+    folder = os.path.join(scratch, "topic3")
+    topic = _feed(spark, rows[:30], _TOPIC_SCHEMA, folder, 2, "offset")
+    out, ckpt = os.path.join(scratch, "landed"), os.path.join(scratch, "landed-ckpt")
+    run_until_caught_up(copy_topic(topic.read_stream(spark), out, ckpt))
+    spark.createDataFrame(rows[30:], _TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    run_until_caught_up(copy_topic(topic.read_stream(spark), out, ckpt))
+    run_until_caught_up(copy_topic(topic.read_stream(spark), out, ckpt))
+    landed = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert landed == sorted((r[3], r[4]) for r in rows)
