@@ -69,6 +69,8 @@ MAX_BLOCKS = 20_000
 
 def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
                 rows_per_block: int | None = None) -> DataFrame:
+    """``df`` with ``_blk``, the contiguous block of ``position`` each row is
+    in (see :func:`_blocks`)."""
     return _blocks(df, position, num_blocks, rows_per_block)[0]
 
 
