@@ -310,7 +310,7 @@ class StartupFanOut:
         prev = previous.select(F.coalesce("ch", F.lit("")).alias("_ch"), "_null", F.col("total").alias("_prev"))
         counted = (counted.withColumn("_ch", F.coalesce("ch", F.lit(""))).withColumn("_null", F.col("ch").isNull())
                    .join(prev, ["_ch", "_null"], "left")
-                   .withColumn("n", F.col("n") + F.coalesce("_prev", F.lit(0))).drop("_ch", "_prev"))
+                   .withColumn("n", F.col("n") + F.coalesce("_prev", F.lit(0))).drop("_ch", "_prev")).persist()
         if "topic" in self.sinks:
             payload = F.concat(F.coalesce("ch", F.lit("null")), F.lit(":"), F.col("n").cast("string"))
             self.payloads.write(counted.select(F.col("partition").alias("src_partition"),
@@ -319,6 +319,7 @@ class StartupFanOut:
         batch_totals = counted.groupBy("ch", "_null").agg(F.max("n").alias("total"))
         merged = (previous.unionByName(batch_totals).groupBy("ch", "_null").agg(F.max("total").alias("total")))
         self.totals.write(merged, epoch_id)
+        counted.unpersist()
 
     def hash_entries(self, spark: SparkSession) -> DataFrame:
         """The hash after all micro-batches: one entry per channel."""
