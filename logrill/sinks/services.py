@@ -22,7 +22,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logrill.functions.records import record_json
 from logrill.session import ship_to_executors
@@ -55,9 +55,14 @@ def key_count_payloads(counts: DataFrame, key: str, count: str, topic: str,
 
 
 def index_documents(records: DataFrame, index_name: str, fields: Sequence[str],
-                    keep: Sequence[str] = ()) -> DataFrame:
-    """One JSON document per record with exactly ``fields`` (NULL as null)."""
-    return records.select(*keep, F.lit(index_name).alias("index_name"),
+                    keep: Sequence[str] = (), doc_id: Column | None = None) -> DataFrame:
+    """One JSON document per record with exactly ``fields`` (NULL as null).
+
+    Documents carry no id, so a resent bulk indexes them again (at least
+    once).  Give ``doc_id`` (for example the message's topic position) to add
+    a ``doc_id`` column: an index that upserts by id then keeps one copy."""
+    extra = [doc_id.cast("string").alias("doc_id")] if doc_id is not None else []
+    return records.select(*keep, F.lit(index_name).alias("index_name"), *extra,
                           record_json(*fields).alias("document"))
 
 

@@ -140,6 +140,20 @@ def tumbling_counts_stream(records: DataFrame, out: str, checkpoint: str, key: s
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
 
 
+def session_counts_stream(records: DataFrame, out: str, checkpoint: str, key: str = "ch",
+                          gap: str = "30 minutes", delay: str = "1 hour",
+                          clock: str = "timestamp") -> StreamingQuery:
+    """Gap sessions per key as a stream (``session_window``): a session closes
+    ``gap`` after its last row and is appended once the watermark (clock minus
+    ``delay``) passes its end.  Rows exactly one gap apart share a session."""
+    sessions = (records.withWatermark(clock, delay)
+                .groupBy(key, F.session_window(clock, gap)).agg(F.count(F.lit(1)).alias("n"))
+                .select(key, F.unix_millis(F.col("session_window.start")).alias("session_start_ms"),
+                        F.unix_millis(F.col("session_window.end")).alias("session_end_ms"), "n"))
+    return (sessions.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
+
+
 def live_window_counts(records: DataFrame, out: str, checkpoint: str, key: str = "ch",
                        trigger_seconds: int | None = None) -> list[StreamingQuery]:
     """Per-key tumbling (10 s), sliding (10 s every 5 s) and count (10, 2)

@@ -4,6 +4,8 @@ import datetime
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from logrill.operators.decode import classify_startup_rejects
 from logrill.operators.scan import running_total
 from logrill.sinks.files import read_sequence_files, write_sequence_files
@@ -80,3 +82,36 @@ def test_command_line_lists_and_runs_jobs(spark, sf_small, scratch, capsys):
     out = os.path.join(scratch, "cli")
     assert main(["ticks.late_data_drop", sf_small, out]) == 0
     assert spark.read.parquet(out).count() == 145
+
+
+def test_session_stream_matches_batch_sessions_that_closed(spark, scratch):
+    from logrill.operators.windows import sessions
+    from logrill.streaming.jobs import session_counts_stream
+    base = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    offsets = [0, 10, 40, 41, 100, 160, 161, 400, 460, 1000, 1060, 1061, 3000]
+    rows = [(base + datetime.timedelta(minutes=m), ch) for m in offsets for ch in ("a", "b")]
+    folder = os.path.join(scratch, "sess")
+    spark.createDataFrame(rows, "timestamp timestamp, ch string").repartitionByRange(4, "timestamp") \
+        .write.parquet(folder)
+    for i, name in enumerate(sorted(p for p in os.listdir(folder) if p.startswith("part-"))):
+        os.utime(os.path.join(folder, name), (1_600_000_000 + i, 1_600_000_000 + i))
+    stream = spark.readStream.schema("timestamp timestamp, ch string").option("maxFilesPerTrigger", 1).parquet(folder)
+    out = os.path.join(scratch, "sess-out")
+    run_until_caught_up(session_counts_stream(stream, out, os.path.join(scratch, "sess-ck"), gap="60 minutes",
+                                              delay="10 minutes"))
+    streamed = {(r.ch, r.session_start_ms): (r.session_end_ms, r.n) for r in spark.read.parquet(out).collect()}
+    batch_df = spark.createDataFrame(rows, "timestamp timestamp, ch string").select(
+        "ch", F.unix_millis("timestamp").alias("t"))
+    batch = {(r.ch, r.session_start_ms): (r.session_end_ms, r.n)
+             for r in sessions(batch_df, ["ch"], "t", 3_600_000).collect()}
+    assert streamed and all(batch[k] == v for k, v in streamed.items())
+    assert len(streamed) >= len(batch) - 2
+
+
+def test_documents_with_and_without_ids(spark):
+    from logrill.sinks.services import index_documents
+    df = spark.createDataFrame([(0, 5, "m", None)], "partition int, offset long, mid string, ch string")
+    plain = index_documents(df, "idx", ["mid", "ch"]).first()
+    assert plain.asDict() == {"index_name": "idx", "document": '{"mid":"m","ch":null}'}
+    with_id = index_documents(df, "idx", ["mid"], doc_id=F.concat_ws("-", "partition", "offset")).first()
+    assert with_id.doc_id == "0-5"
