@@ -63,8 +63,8 @@ def is_json_object(text: Column, variant: Column) -> Column:
     check = (
         variant.isNotNull()
         & F.is_valid_utf8(text)
-        & text.rlike(r"^[ \t\r\n]*\{")
-        & text.rlike(r"\}[ \t\r\n]*\z")
+        & (text.startswith("{") | F.ltrim(text, F.lit(" \t\r\n")).startswith("{"))
+        & ends_as_object(text)
     )
     return F.coalesce(check, F.lit(False))
 
@@ -103,10 +103,10 @@ def parse_startup_record(text: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, F.from_json(text, STARTUP_PARSE_SCHEMA, _PARSE_OPTIONS))
 
 
-def _ends_as_object(text: Column) -> Column:
+def ends_as_object(text: Column) -> Column:
     """The text ends with ``}`` apart from JSON blanks (the parser ignores
     anything after the first value, so trailing text is caught here)."""
-    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return text.endswith("}") | F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
 def startup_record_columns(text: Column, record: Column) -> dict[str, Column]:
@@ -115,7 +115,7 @@ def startup_record_columns(text: Column, record: Column) -> dict[str, Column]:
     columns = {name: record[name] for name in STARTUP_TEXT_FIELDS}
     columns["ts"] = epoch_millis(record["ts"])
     well_formed = (record.isNotNull() & record[_CORRUPT].isNull()
-                   & F.is_valid_utf8(text) & _ends_as_object(text))
+                   & F.is_valid_utf8(text) & ends_as_object(text))
     columns["_valid"] = F.coalesce(well_formed, F.lit(False)) & columns["ts"].isNotNull()
     return columns
 
