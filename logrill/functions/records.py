@@ -14,6 +14,8 @@ there need ``spark.sql.variant.allowDuplicateKeys=true``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -97,10 +99,21 @@ def epoch_millis(node: Column) -> Column:
     )
 
 
-def parse_startup_record(text: Column) -> Column:
+def parse_schema(fields: Sequence[str] = STARTUP_TEXT_FIELDS) -> StructType:
+    """The parse schema for some of the text fields, plus ts and ``_corrupt``."""
+    return StructType([StructField(name, StringType()) for name in fields]
+                      + [StructField("ts", VariantType()), StructField(_CORRUPT, StringType())])
+
+
+def parse_startup_record(text: Column, fields: Sequence[str] = STARTUP_TEXT_FIELDS) -> Column:
     """The start-up record struct of a message's text, parsed once per row
-    (see :func:`parse_once`); a malformed message has ``_corrupt`` set."""
-    return F.when(F.spark_partition_id() >= 0, F.from_json(text, STARTUP_PARSE_SCHEMA, _PARSE_OPTIONS))
+    (see :func:`parse_once`); a malformed message has ``_corrupt`` set.
+
+    Only ``fields`` (and ``ts``) are extracted; the parser still reads and
+    checks the whole object but skips the other values.  Spark cannot prune a
+    ``from_json`` schema that has parse options, so callers name the fields
+    they need."""
+    return F.when(F.spark_partition_id() >= 0, F.from_json(text, parse_schema(fields), _PARSE_OPTIONS))
 
 
 def ends_as_object(text: Column) -> Column:
@@ -109,10 +122,11 @@ def ends_as_object(text: Column) -> Column:
     return text.endswith("}") | F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
-def startup_record_columns(text: Column, record: Column) -> dict[str, Column]:
-    """The decoded record's columns plus ``_valid``, from a message's text and
-    its parsed record (:func:`parse_startup_record`)."""
-    columns = {name: record[name] for name in STARTUP_TEXT_FIELDS}
+def startup_record_columns(text: Column, record: Column,
+                           fields: Sequence[str] = STARTUP_TEXT_FIELDS) -> dict[str, Column]:
+    """The decoded record's columns (``fields`` and ``ts``) plus ``_valid``,
+    from a message's text and its parsed record (:func:`parse_startup_record`)."""
+    columns = {name: record[name] for name in fields}
     columns["ts"] = epoch_millis(record["ts"])
     well_formed = (record.isNotNull() & record[_CORRUPT].isNull()
                    & F.is_valid_utf8(text) & ends_as_object(text))

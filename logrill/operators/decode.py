@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from logrill.functions.records import (
-    STARTUP_FIELDS, ends_as_object, json_field_map, message_text, parse_once, parse_startup_record,
+    STARTUP_FIELDS, STARTUP_TEXT_FIELDS, ends_as_object, json_field_map, message_text, parse_once, parse_startup_record,
     startup_record_columns)
 from logrill.functions.text import keyed_line_parts
 from logrill.session import ensure_parse_settings
@@ -32,19 +32,21 @@ def _on_bad(df: DataFrame, on_bad: str, message: str) -> DataFrame:
 
 
 def decode_startup(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = (),
-                   on_bad: str = "drop") -> DataFrame:
+                   on_bad: str = "drop", fields: tuple[str, ...] = tuple(STARTUP_TEXT_FIELDS)) -> DataFrame:
     """Decode topic messages into the twelve-field start-up record.
 
-    ``keep`` lists message columns to carry along (partition, offset, ...).
+    ``keep`` lists message columns to carry along (partition, offset, ...);
+    ``fields`` the text fields to extract (``ts`` always is).
     The JSON is parsed once per message with the record's schema (``ts`` kept
     as a variant so its JSON type can be checked).
     """
     ensure_parse_settings(messages.sparkSession)
     parsed = spread(messages.select(*keep, value)) \
         .select(*keep, message_text(F.col(value)).alias("_text")) \
-        .withColumn("_rec", parse_startup_record(F.col("_text")))
-    columns = startup_record_columns(F.col("_text"), F.col("_rec"))
-    decoded = parsed.select(*keep, *[columns[name].alias(name) for name in STARTUP_FIELDS],
+        .withColumn("_rec", parse_startup_record(F.col("_text"), fields))
+    columns = startup_record_columns(F.col("_text"), F.col("_rec"), fields)
+    wanted = [name for name in STARTUP_FIELDS if name in columns]
+    decoded = parsed.select(*keep, *[columns[name].alias(name) for name in wanted],
                             columns[VALID].alias(VALID))
     return _on_bad(decoded, on_bad, "undecodable start-up message")
 
@@ -54,8 +56,8 @@ def startup_rejects(messages: DataFrame, value: str = "value",
     """The messages the start-up decoder calls bad, with their raw text."""
     ensure_parse_settings(messages.sparkSession)
     parsed = messages.select(*keep, message_text(F.col(value)).alias("raw")) \
-                     .withColumn("_rec", parse_startup_record(F.col("raw")))
-    columns = startup_record_columns(F.col("raw"), F.col("_rec"))
+                     .withColumn("_rec", parse_startup_record(F.col("raw"), ()))
+    columns = startup_record_columns(F.col("raw"), F.col("_rec"), ())
     return parsed.where(~columns[VALID]).select(*keep, "raw")
 
 
@@ -64,8 +66,8 @@ def classify_startup_rejects(messages: DataFrame, value: str = "value",
     """The bad messages with the first rule each one breaks, and their raw text."""
     ensure_parse_settings(messages.sparkSession)
     parsed = messages.select(*keep, message_text(F.col(value)).alias("raw")) \
-                     .withColumn("_rec", parse_startup_record(F.col("raw")))
-    columns = startup_record_columns(F.col("raw"), F.col("_rec"))
+                     .withColumn("_rec", parse_startup_record(F.col("raw"), ()))
+    columns = startup_record_columns(F.col("raw"), F.col("_rec"), ())
     reason = (F.when(F.col("raw").isNull(), "null value")
               .when(~F.is_valid_utf8("raw"), "not utf-8")
               .when(F.col("_rec").isNull() | F.col("_rec._corrupt").isNotNull()

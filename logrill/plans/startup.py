@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logrill.functions.records import STARTUP_FIELDS
+from logrill.functions.records import STARTUP_FIELDS, STARTUP_TEXT_FIELDS
 from logrill.operators.decode import (
     classify_startup_rejects, decode_startup, message_field_maps, startup_rejects)
 from logrill.operators.routing import co_map, select_tag, tag_channel
@@ -45,15 +45,18 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
 
 
-def decoded(spark: SparkSession, folder: str, keep=(*POSITION, "timestamp")) -> DataFrame:
-    """Valid start-up records with the message columns in ``keep``."""
-    return decode_startup(messages(spark, folder), keep=tuple(keep), on_bad="drop")
+def decoded(spark: SparkSession, folder: str, keep=(*POSITION, "timestamp"),
+            fields=tuple(STARTUP_TEXT_FIELDS)) -> DataFrame:
+    """Valid start-up records (the text ``fields`` and ts) with the message
+    columns in ``keep``."""
+    return decode_startup(messages(spark, folder), keep=tuple(keep), on_bad="drop", fields=tuple(fields))
 
 
-def decoded_stream(spark: SparkSession, folder: str, keep=(*POSITION, "timestamp")) -> DataFrame:
+def decoded_stream(spark: SparkSession, folder: str, keep=(*POSITION, "timestamp"),
+                   fields=tuple(STARTUP_TEXT_FIELDS)) -> DataFrame:
     """The topic as a stream of valid start-up records."""
     messages_stream = table_topic(folder, TABLE).read_stream(spark)
-    return decode_startup(messages_stream, keep=tuple(keep), on_bad="drop")
+    return decode_startup(messages_stream, keep=tuple(keep), on_bad="drop", fields=tuple(fields))
 
 
 def clock_ms(df: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def json_to_map(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ routing and merging
 
 def _routed(spark: SparkSession, folder: str) -> DataFrame:
-    return tag_channel(decoded(spark, folder, keep=POSITION))
+    return tag_channel(decoded(spark, folder, keep=POSITION, fields=("mid", "ch")))
 
 
 def startup_route_merge_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +115,7 @@ def route_select_other(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_count_every_row(spark: SparkSession, folder: str) -> DataFrame:
     """Running start-up count per channel, one row per message in arrival order."""
-    records = decoded(spark, folder).select(*POSITION, "timestamp", "ch")
+    records = decoded(spark, folder, fields=("ch",)).select(*POSITION, "timestamp", "ch")
     counted = running_count(records, ["ch"], ARRIVAL, out="n")
     return counted.select(*POSITION, "ch", "n")
 
@@ -127,7 +130,7 @@ def startup_topic_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The hash of running totals after all input: the latest total per channel
     equals the channel's count, so it is a plain grouped count."""
-    counts = decoded(spark, folder, keep=()).groupBy("ch").agg(F.count(F.lit(1)).alias("n"))
+    counts = decoded(spark, folder, keep=(), fields=("ch",)).groupBy("ch").agg(F.count(F.lit(1)).alias("n"))
     return hash_entries(counts, HASH_NAME, "ch", "n")
 
 
@@ -154,7 +157,7 @@ def startup_table_append_job(spark: SparkSession, folder: str, table: str | None
     """Append mid, uid, ch, area and ts of every record to a relational table,
     binding by position, and return the table.  Without a table name, a
     Parquet table is created in the shared work folder."""
-    rows = table_rows(decoded(spark, folder, keep=()), SINK_COLUMNS)
+    rows = table_rows(decoded(spark, folder, keep=(), fields=("mid", "uid", "ch", "area")), SINK_COLUMNS)
     if table is None:
         location = work_dir(spark, "startup-table")
         table = f"startup_rows_{location.rsplit('-', 1)[-1]}"
@@ -169,7 +172,7 @@ def key_partition(spark: SparkSession, folder: str) -> DataFrame:
     partition (a folder per channel, NULL and empty apart), written by many
     tasks in parallel; returns partition, offset, ch and ts read back."""
     out = work_dir(spark, "by-channel")
-    rows = decoded(spark, folder, keep=POSITION).select(*POSITION, "ch", "ts")
+    rows = decoded(spark, folder, keep=POSITION, fields=("ch",)).select(*POSITION, "ch", "ts")
     write_grouped_by_key(rows, "ch", out)
     return read_grouped_by_key(spark, out, "ch").select(*POSITION, "ch", "ts")
 
@@ -178,19 +181,19 @@ def key_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def startup_tumbling_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Start-ups per channel per 10-second window of the message clock."""
-    records = clock_ms(decoded(spark, folder, keep=("timestamp",)).select("timestamp", "ch"))
+    records = clock_ms(decoded(spark, folder, keep=("timestamp",), fields=("ch",)).select("timestamp", "ch"))
     return tumbling_counts(records, ["ch"], "clock", 10_000)
 
 
 def window_sliding_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every 5 seconds, start-ups per channel over the last 10 seconds."""
-    records = clock_ms(decoded(spark, folder, keep=("timestamp",)).select("timestamp", "ch"))
+    records = clock_ms(decoded(spark, folder, keep=("timestamp",), fields=("ch",)).select("timestamp", "ch"))
     return sliding_counts(records, ["ch"], "clock", 10_000, 5_000)
 
 
 def window_last_n(spark: SparkSession, folder: str) -> DataFrame:
     """On every second start-up of a channel, the count over its last ten."""
-    records = decoded(spark, folder).select(*POSITION, "timestamp", "ch")
+    records = decoded(spark, folder, fields=("ch",)).select(*POSITION, "timestamp", "ch")
     fired = count_windows(records, ["ch"], ARRIVAL, size=10, slide=2)
     return fired.select("ch", "i", F.col("partition").alias("trigger_partition"),
                         F.col("offset").alias("trigger_offset"), "n")
@@ -198,13 +201,14 @@ def window_last_n(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_session_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per channel on the message clock, closed by a 30-minute gap."""
-    records = clock_ms(decoded(spark, folder, keep=("timestamp",)).select("timestamp", "ch"))
+    records = clock_ms(decoded(spark, folder, keep=("timestamp",), fields=("ch",)).select("timestamp", "ch"))
     return sessions(records, ["ch"], "clock", 30 * 60 * 1000)
 
 
 def startup_sessions_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of each device by event time, closed by a 30-minute gap."""
-    return sessions(decoded(spark, folder, keep=()).select("mid", "ts"), ["mid"], "ts", 30 * 60 * 1000)
+    return sessions(decoded(spark, folder, keep=(), fields=("mid",)).select("mid", "ts"), ["mid"], "ts",
+                    30 * 60 * 1000)
 
 
 # ---------------------------------------------------------------- event time
@@ -213,7 +217,7 @@ HOUR_MS = 3_600_000
 
 
 def _hourly_replay(spark: SparkSession, folder: str) -> DataFrame:
-    records = decoded(spark, folder).select(*POSITION, "timestamp", "ch", "ts")
+    records = decoded(spark, folder, fields=("ch",)).select(*POSITION, "timestamp", "ch", "ts")
     return event_time_windows(records, "ts", ARRIVAL, size_ms=HOUR_MS, delay_ms=HOUR_MS)
 
 

@@ -89,7 +89,7 @@ def startup_window_counts_live(spark: SparkSession, folder: str) -> DataFrame:
     """Tumbling, sliding and count windows per channel on the live processing
     clock; the last update of every window (results depend on arrival)."""
     out = work_dir(spark, "live-windows")
-    records = startup.decoded_stream(spark, folder)
+    records = startup.decoded_stream(spark, folder, fields=("ch",))
     for query in live_window_counts(records, f"{out}/data", f"{out}/checkpoint"):
         run_until_caught_up(query)
     timed = [EpochTable(f"{out}/data/{kind}").read(spark) for kind in ("tumbling", "sliding")]
@@ -107,7 +107,7 @@ def startup_tumbling_counts_native(spark: SparkSession, folder: str, delay: str
     appended once the watermark passes it; messages behind it are dropped and
     windows it has not yet passed stay open."""
     out = work_dir(spark, "tumbling-native")
-    records = startup.decoded_stream(spark, folder, keep=("timestamp",)).select(
+    records = startup.decoded_stream(spark, folder, keep=("timestamp",), fields=("ch",)).select(
         F.col("timestamp").cast("timestamp").alias("timestamp"), "ch")
     run_until_caught_up(tumbling_counts_stream(records, f"{out}/data", f"{out}/checkpoint", delay=delay))
     return spark.read.parquet(f"{out}/data")

@@ -357,7 +357,7 @@ def replay_startup_hours(messages: DataFrame, out: str, checkpoint: str,
     replay = ReplayEventTime(out, "ts", ["timestamp", "partition", "offset"], hour_ms, hour_ms)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        valid = decode_startup(batch, keep=("partition", "offset", "timestamp"), on_bad="drop")
+        valid = decode_startup(batch, keep=("partition", "offset", "timestamp"), on_bad="drop", fields=("ch",))
         replay.process(valid.select("partition", "offset", "timestamp", "ch", "ts"), epoch_id)
 
     return _start(messages, process, checkpoint), replay
