@@ -44,3 +44,24 @@ def derive_fields(lines: DataFrame, increment: float = 1, keep: tuple[str, ...]
     return lines.select(*keep, first.alias("f1"),
                         format_general(leading_number(first) + F.lit(float(increment))).alias("plus_one"),
                         F.concat(F.lit('"'), first, F.lit('"')).alias("quoted"))
+
+
+def add_lines(lines: DataFrame, pattern: str, text: str, where: str = "after", value: str = "value",
+              order: str = "sub") -> DataFrame:
+    """Add a line of ``text`` after (or before) every line matching the regular
+    expression ``pattern``.  Added lines keep their neighbour's columns and get
+    ``sub`` 1 (after) or -1 (before); original lines get 0, so ordering by the
+    line position and then ``sub`` gives the edited file."""
+    step = 1 if where == "after" else -1
+    hit = F.coalesce(F.col(value).rlike(pattern), F.lit(False))
+    extra = F.when(hit, F.array(F.struct(F.lit(step).alias("s"), F.lit(text).alias("v"))))
+    entries = F.concat(F.array(F.struct(F.lit(0).alias("s"), F.col(value).alias("v"))),
+                       F.coalesce(extra, F.array().cast("array<struct<s:int,v:string>>")))
+    others = [c for c in lines.columns if c != value]
+    return (lines.select(*others, F.explode(entries).alias("_e"))
+                 .select(*others, F.col("_e.s").alias(order), F.col("_e.v").alias(value)))
+
+
+def change_lines(lines: DataFrame, pattern: str, text: str, value: str = "value") -> DataFrame:
+    """Replace every line matching ``pattern`` by ``text``."""
+    return lines.withColumn(value, F.when(F.col(value).rlike(pattern), F.lit(text)).otherwise(F.col(value)))

@@ -44,3 +44,14 @@ def test_search_invert_and_rewrite(spark):
     masked = {r.line_no: r.value for r in rewrite(df, r"mid_[0-9]+", "mid_*").collect()}
     assert masked[4] == "mid=mid_* and mid_* mid_x"
     assert sorted(r.line_no for r in delete_lines(df, r"^\tat ").collect()) == [0, 1, 2, 3, 4, 6]
+
+
+def test_add_and_change_lines(spark):
+    from logrill.operators.logs import add_lines, change_lines
+    df = _lines(spark, ["a ERROR", "b", "c ERROR", ""])
+    after = [(r.line_no, r.sub, r.value) for r in add_lines(df, "ERROR", "--").orderBy("line_no", "sub").collect()]
+    assert after == [(0, 0, "a ERROR"), (0, 1, "--"), (1, 0, "b"), (2, 0, "c ERROR"), (2, 1, "--"), (3, 0, "")]
+    before = [r.value for r in add_lines(df, "^b", ">>", where="before").orderBy("line_no", "sub").collect()]
+    assert before == ["a ERROR", ">>", "b", "c ERROR", ""]
+    changed = [r.value for r in change_lines(df, "ERROR", "[hidden]").orderBy("line_no").collect()]
+    assert changed == ["[hidden]", "b", "[hidden]", ""]
