@@ -70,3 +70,10 @@ def test_archive_stream_restart_loses_and_repeats_nothing(spark, scratch):
     query.stop()
     lines = sorted(r.line for r in read_archive(spark, out).collect())
     assert lines == sorted(f"v{i}" for i in range(50))
+
+
+def test_bucket_labels_in_another_time_zone(spark):
+    t = datetime.datetime(2015, 10, 16, 17, 38, 59, tzinfo=UTC)
+    df = spark.createDataFrame([(t,)], "t timestamp")
+    got = df.select(bucket_label(F.col("t"), 10, "minute", "Asia/Shanghai").alias("b")).first().b
+    assert got == "201510170130"
