@@ -141,7 +141,10 @@ def json_value_text(node: Column) -> Column:
     arrays as compact JSON, null as NULL."""
     kind = F.schema_of_variant(node)
     text = F.try_variant_get(node, "$", "string")
-    whole_decimal = kind.startswith("DECIMAL") & kind.endswith(",0)")
+    # An integer literal within 64 bits parses as BIGINT, so a whole DECIMAL
+    # that fits a bigint was written with a fraction or exponent (12.0, 1e3).
+    whole_decimal = (kind.startswith("DECIMAL") & kind.endswith(",0)")
+                     & F.try_variant_get(node, "$", "bigint").isNotNull())
     return (F.when(kind == "VOID", F.lit(None).cast("string"))
             .when(kind.isin("STRING", *_INTEGER_TYPES, "BOOLEAN"), text)
             .when(whole_decimal, F.concat(text, F.lit(".0")))

@@ -70,6 +70,7 @@ def test_field_maps(spark):
     assert got[7]["ch"] == " b "
     assert got[18]["ch"] == "esc\n" and json.loads(got[18]["ext"]) == {"k": [1, 2]}
     assert got[12] == {"ts": None, "ch": None}
+    assert got[9] == {"ts": "7.0"} and got[13] == {"ts": "99999999999999999999"} and got[10] == {"ts": "7.5"}
     assert 4 not in got and 15 not in got and 20 not in got
 
 
