@@ -1,0 +1,13 @@
+"""Column expressions: tokens, records and JSON, dates, bucket labels, log fields."""
+
+from logrill.functions.buckets import bucket_label
+from logrill.functions.dates import format_datetime, parse_export_datetime, week_fields
+from logrill.functions.delimited import join_escaped, split_escaped
+from logrill.functions.fields import format_general, leading_number, pick_fields
+from logrill.functions.records import json_field_map, record_json, startup_record_columns
+from logrill.functions.text import keyed_line_parts, space_tokens, strip_carriage_return, word_tokens
+
+__all__ = ["bucket_label", "format_datetime", "format_general", "join_escaped", "json_field_map",
+           "keyed_line_parts", "leading_number", "parse_export_datetime", "pick_fields", "record_json",
+           "space_tokens", "split_escaped", "startup_record_columns", "strip_carriage_return", "week_fields",
+           "word_tokens"]

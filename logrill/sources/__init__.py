@@ -1,0 +1,9 @@
+"""Readers: topics, text-file trees and line streams, escaped-delimited lines, tables."""
+
+from logrill.sources.delimited import load_delimited, parse_delimited
+from logrill.sources.tables import read_table, spread
+from logrill.sources.text import read_line_stream, read_text_tree
+from logrill.sources.topic import TopicSource, as_text_messages, table_topic
+
+__all__ = ["TopicSource", "as_text_messages", "load_delimited", "parse_delimited", "read_line_stream",
+           "read_table", "read_text_tree", "spread", "table_topic"]
