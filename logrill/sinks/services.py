@@ -110,22 +110,23 @@ def send_hash_entries(entries: DataFrame, client_factory: Callable[[], object],
 
 
 class FolderClient:
-    """A stand-in service that appends each bulk it receives as one JSON-lines
-    file in a shared folder (one file per bulk, so retries never interleave)."""
+    """A stand-in service that keeps what it receives in a shared folder: one
+    file per task, one JSON line per bulk (``{"bulk": [row, ...]}``).  The file
+    becomes visible only when the task closes the client, so a failed task
+    leaves nothing behind and its retry sends again (at least once)."""
 
     def __init__(self, folder: str):
         self.folder = folder
         os.makedirs(folder, exist_ok=True)
+        self.name = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
+        self.out = open(self.name + ".tmp", "w", encoding="utf-8")
 
     def send(self, rows: list[dict]) -> None:
-        name = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.jsonl")
-        with open(name + ".tmp", "w", encoding="utf-8") as out:
-            for row in rows:
-                out.write(json.dumps(row, ensure_ascii=False) + "\n")
-        os.replace(name + ".tmp", name)
+        self.out.write(json.dumps({"bulk": rows}, ensure_ascii=False) + "\n")
 
     def close(self) -> None:
-        pass
+        self.out.close()
+        os.replace(self.name + ".tmp", self.name)
 
 
 def folder_client_factory(folder: str) -> Callable[[], FolderClient]:
@@ -134,8 +135,15 @@ def folder_client_factory(folder: str) -> Callable[[], FolderClient]:
 
 
 def read_folder_service(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """What a folder stand-in received, as rows of ``schema``."""
-    return spark.read.schema(schema).json(folder, pathGlobFilter="*.jsonl")
+    """The rows a folder stand-in received (bulks unpacked), as ``schema``."""
+    bulks = spark.read.schema(_bulk_schema(schema)).json(folder, pathGlobFilter="*.jsonl")
+    return bulks.select(F.explode("bulk").alias("r")).select("r.*")
+
+
+def _bulk_schema(schema: str) -> str:
+    fields = ", ".join(f"{name}: {dtype}" for name, dtype in
+                       (part.strip().split(" ", 1) for part in schema.split(",")))
+    return f"bulk array<struct<{fields}>>"
 
 
 def append_to_table(rows: DataFrame, table: str) -> None:

@@ -115,3 +115,17 @@ def test_documents_with_and_without_ids(spark):
     assert plain.asDict() == {"index_name": "idx", "document": '{"mid":"m","ch":null}'}
     with_id = index_documents(df, "idx", ["mid"], doc_id=F.concat_ws("-", "partition", "offset")).first()
     assert with_id.doc_id == "0-5"
+
+
+def test_bulks_of_ten_and_last_partial_bulk_flushed(spark, scratch):
+    import json
+    from logrill.sinks.services import folder_client_factory, read_folder_service, send_in_bulks
+    docs = spark.createDataFrame([("idx", f'{{"n":{i}}}') for i in range(25)], "index_name string, document string")
+    folder = os.path.join(scratch, "index")
+    send_in_bulks(docs.coalesce(1), folder_client_factory(folder), bulk_size=10)
+    files = [f for f in os.listdir(folder) if f.endswith(".jsonl")]
+    assert len(files) == 1
+    with open(os.path.join(folder, files[0]), encoding="utf-8") as f:
+        sizes = [len(json.loads(line)["bulk"]) for line in f]
+    assert sizes == [10, 10, 5]
+    assert read_folder_service(spark, folder, "index_name string, document string").count() == 25

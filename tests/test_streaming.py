@@ -96,7 +96,8 @@ def test_fan_out_totals_and_payloads_match_batch(spark, scratch):
     assert {(r.src_partition, r.src_offset): int(r.value.rsplit(":", 1)[1]) for r in payloads} == want
     hashed = {r.field: r.value for r in fan.hash_entries(spark).collect()}
     assert hashed == {"appstore": "160", "web": "80", "null": "80", " web": "80"}
-    docs = spark.read.json(os.path.join(out, "index"), pathGlobFilter="*.jsonl")
+    from logrill.sinks.services import read_folder_service
+    docs = read_folder_service(spark, os.path.join(out, "index"), "index_name string, document string")
     assert docs.count() == 400
     assert spark.read.parquet(os.path.join(out, "table")).count() == 400
 
