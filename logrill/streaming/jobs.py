@@ -31,6 +31,7 @@ from logrill.operators.windows import window_start
 from logrill.sinks.files import labelled_line
 from logrill.sinks.services import folder_client_factory, index_documents, send_in_bulks
 from logrill.functions.records import STARTUP_FIELDS
+from logrill.session import release_scratch, scratch_mark
 
 EPOCH = "epoch"
 
@@ -225,6 +226,7 @@ class ReplayEventTime:
 
     def process(self, valid: DataFrame, epoch_id: int) -> None:
         spark = valid.sparkSession
+        mark = scratch_mark(spark)
         earlier = self.carry.latest_before(spark, epoch_id)
         carried = None if earlier is None else earlier.agg(F.max("max_ts")).first()[0]
         position = F.col(self.position).cast("double") if self.position else None
@@ -243,6 +245,7 @@ class ReplayEventTime:
         highest = max((v for v in (carried, batch_max) if v is not None), default=None)
         self.carry.write(spark.createDataFrame([(highest,)], "max_ts bigint"), epoch_id)
         marked.unpersist()
+        release_scratch(spark, mark)
 
     def kept_rows(self, spark: SparkSession) -> DataFrame:
         return self.kept.read(spark).drop(EPOCH)
@@ -303,6 +306,7 @@ class StartupFanOut:
 
     def process(self, messages: DataFrame, epoch_id: int) -> None:
         spark = messages.sparkSession
+        mark = scratch_mark(spark)
         marked = decode_startup(messages, keep=("partition", "offset", "timestamp"), on_bad="mark").persist()
         valid = marked.where(F.col(VALID)).drop(VALID)
         self.rejects.write(marked.where(~F.col(VALID)).select("partition", "offset"), epoch_id)
@@ -314,6 +318,7 @@ class StartupFanOut:
         if "table" in self.sinks:
             self.rows.write(valid.select("mid", "uid", "ch", "area", "ts"), epoch_id)
         marked.unpersist()
+        release_scratch(spark, mark)
 
     def _totals(self, spark: SparkSession, valid: DataFrame, epoch_id: int) -> None:
         previous = self.totals.latest_before(spark, epoch_id)

@@ -136,3 +136,16 @@ def test_topic_copy_resumes_after_a_stop(spark, scratch):
     run_until_caught_up(copy_topic(topic.read_stream(spark), out, ckpt))
     landed = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
     assert landed == sorted((r[3], r[4]) for r in rows)
+
+
+def test_micro_batches_release_their_scan_tables(spark, scratch):
+    from logrill.session import checkpoint_root
+    root = checkpoint_root(spark).replace("file:", "", 1)
+    before = {d for d in os.listdir(root) if d.startswith("scan-input-")}
+    rows = _startup_rows(120)
+    topic = _feed(spark, rows, _TOPIC_SCHEMA, os.path.join(scratch, "topic4"), 3, "offset")
+    query, _ = fan_out_startup(topic.read_stream(spark), os.path.join(scratch, "fan4"),
+                               os.path.join(scratch, "fan4-ckpt"), sinks=("hash", "topic"))
+    run_until_caught_up(query)
+    after = {d for d in os.listdir(root) if d.startswith("scan-input-")}
+    assert after <= before
