@@ -45,13 +45,31 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 class EpochTable:
-    """A Parquet table written one micro-batch at a time, idempotently."""
+    """A Parquet table written one micro-batch at a time, idempotently.
 
-    def __init__(self, path: str):
+    A snapshot table (``keep_last``) holds state of which only the latest
+    epochs are read; after each write it deletes older epochs it wrote itself
+    in this run, so state does not grow with the number of micro-batches."""
+
+    def __init__(self, path: str, keep_last: int | None = None):
         self.path = path.rstrip("/")
+        self.keep_last = keep_last
+        self._written: list[int] = []
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+        if self.keep_last is None:
+            return
+        self._written.append(epoch_id)
+        stale = [e for e in self._written if e <= epoch_id - self.keep_last]
+        if stale:
+            spark = df.sparkSession
+            jvm = spark.sparkContext._jvm
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            for e in stale:
+                folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{EPOCH}={e}")
+                folder.getFileSystem(conf).delete(folder, True)
+            self._written = [e for e in self._written if e > epoch_id - self.keep_last]
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -222,7 +240,7 @@ class ReplayEventTime:
         self.out, self.ts, self.order = out.rstrip("/"), ts, list(order)
         self.size_ms, self.delay_ms, self.position = size_ms, delay_ms, position
         self.kept, self.late = EpochTable(f"{self.out}/kept"), EpochTable(f"{self.out}/late")
-        self.carry = EpochTable(f"{self.out}/carry")
+        self.carry = EpochTable(f"{self.out}/carry", keep_last=2)
 
     def process(self, valid: DataFrame, epoch_id: int) -> None:
         spark = valid.sparkSession
@@ -299,7 +317,7 @@ class StartupFanOut:
                  hash_name: str = "channel_count", topic: str = "channel_sum", index_name: str = "test_esink"):
         self.out, self.sinks = out.rstrip("/"), set(sinks)
         self.hash_name, self.topic, self.index_name = hash_name, topic, index_name
-        self.totals = EpochTable(f"{self.out}/totals")
+        self.totals = EpochTable(f"{self.out}/totals", keep_last=2)
         self.payloads = EpochTable(f"{self.out}/topic")
         self.rows = EpochTable(f"{self.out}/table")
         self.rejects = EpochTable(f"{self.out}/rejects")

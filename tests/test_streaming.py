@@ -149,3 +149,5 @@ def test_micro_batches_release_their_scan_tables(spark, scratch):
     run_until_caught_up(query)
     after = {d for d in os.listdir(root) if d.startswith("scan-input-")}
     assert after <= before
+    snapshots = [d for d in os.listdir(os.path.join(scratch, "fan4", "totals")) if d.startswith("epoch=")]
+    assert 1 <= len(snapshots) <= 2
