@@ -24,6 +24,7 @@ def test_bucket_labels_floor(spark):
 
 
 def _messages(spark, n, values=None):
+    """Telemetry messages made up for these tests."""
     t = datetime.datetime(2024, 3, 4, 5, 6, 7, tzinfo=UTC)
     rows = [("veh_track", 0, i, (values[i] if values else f"v{i}"), t) for i in range(n)]
     return spark.createDataFrame(rows, "topic string, partition int, offset long, value string, arrival_time timestamp")

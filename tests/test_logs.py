@@ -4,6 +4,7 @@ from logrill.functions.fields import COMMA, SPACE_OR_COMMA
 from logrill.operators.logs import delete_lines, derive_fields, extract_fields, rewrite, search
 
 
+# Log lines below are made up for these tests.
 def _lines(spark, values):
     return spark.createDataFrame([("p", i, v) for i, v in enumerate(values)], "path string, line_no long, value string")
 

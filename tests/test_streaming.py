@@ -67,6 +67,7 @@ def test_replayed_tick_windows_equal_batch_replay(spark, scratch):
 
 
 def _startup_rows(n):
+    """Start-up topic messages made up for these tests, plus one broken body."""
     import datetime
     chans = ["appstore", "appstore", "web", None, " web"]
     base = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
