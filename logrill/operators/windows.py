@@ -27,7 +27,12 @@ def window_start(t: Column, size_ms: int, slide_ms: int | None = None) -> Column
     """Start of the window of ``size_ms`` (stepping by ``slide_ms``) whose start is
     the latest one not after ``t``."""
     step = slide_ms or size_ms
-    return t - F.pmod(t, F.lit(step))
+    return F.try_subtract(t, F.pmod(t, F.lit(step)))
+
+
+def window_end(start: Column, size_ms: int) -> Column:
+    """``window_end_ms``: the start plus the size (NULL past the bigint range)."""
+    return F.try_add(start, F.lit(size_ms).cast("bigint")).alias("window_end_ms")
 
 
 def tumbling_counts(df: DataFrame, keys: Sequence[str], t: str, size_ms: int,
@@ -36,8 +41,7 @@ def tumbling_counts(df: DataFrame, keys: Sequence[str], t: str, size_ms: int,
     start = window_start(F.col(t), size_ms)
     return (df.groupBy(*keys, start.alias("window_start_ms"))
               .agg(F.count(F.lit(1)).alias(n))
-              .select(*keys, "window_start_ms",
-                      (F.col("window_start_ms") + size_ms).alias("window_end_ms"), n))
+              .select(*keys, "window_start_ms", window_end(F.col("window_start_ms"), size_ms), n))
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], t: str, size_ms: int, slide_ms: int,
@@ -55,8 +59,7 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], t: str, size_ms: int, sli
     return (df.select(*keys, F.explode(starts).alias("window_start_ms"))
               .groupBy(*keys, "window_start_ms")
               .agg(F.count(F.lit(1)).alias(n))
-              .select(*keys, "window_start_ms",
-                      (F.col("window_start_ms") + size_ms).alias("window_end_ms"), n))
+              .select(*keys, "window_start_ms", window_end(F.col("window_start_ms"), size_ms), n))
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int,
@@ -86,7 +89,9 @@ def replay_watermark(df: DataFrame, ts: str, order: Sequence[str], delay_ms: int
     ``ts`` of all rows before it in ``order``, minus ``delay_ms`` (NULL for the
     first row).  The watermark is global, shared by all keys."""
     with_max = prefix_max_before(df, ts, order, "_max_before")
-    return with_max.withColumn(out, F.col("_max_before") - delay_ms).drop("_max_before")
+    # Below the bigint range nothing can be late, so an underflow is no watermark.
+    return with_max.withColumn(out, F.try_subtract("_max_before", F.lit(delay_ms).cast("bigint"))) \
+        .drop("_max_before")
 
 
 def mark_late(df: DataFrame, ts: str, watermark: str, size_ms: int) -> DataFrame:
@@ -94,7 +99,9 @@ def mark_late(df: DataFrame, ts: str, watermark: str, size_ms: int) -> DataFrame
     window has already fired, i.e. window end minus one is at most the
     watermark it saw.  A row behind the watermark whose window is open is kept."""
     start = window_start(F.col(ts), size_ms)
-    late = F.coalesce(start + (size_ms - 1) <= F.col(watermark), F.lit(False))
+    # Compared as exact decimals, so times near the bigint limits cannot overflow.
+    last_ms = start.cast("decimal(21,0)") + (size_ms - 1)
+    late = F.coalesce(last_ms <= F.col(watermark).cast("decimal(21,0)"), F.lit(False))
     return df.withColumn("window_start_ms", start).withColumn("late", late)
 
 

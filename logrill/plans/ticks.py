@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logrill.operators.decode import decode_keyed_lines, keyed_line_rejects
-from logrill.operators.windows import event_time_windows, replay_watermark
+from logrill.operators.windows import event_time_windows, replay_watermark, window_end
 from logrill.sinks.files import labelled_line
 from logrill.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def window_event_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """Kept rows per key and four-second event-time window."""
     kept = _replayed(spark, folder).where(~F.col("late"))
     return (kept.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
-                .select("key", "window_start_ms", (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"), "n"))
+                .select("key", "window_start_ms", window_end(F.col("window_start_ms"), WINDOW_MS), "n"))
 
 
 def event_time_window_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +74,7 @@ def event_time_window_sets(spark: SparkSession, folder: str) -> DataFrame:
     A window spans 4,000 ms, so a set holds at most 4,000 values."""
     kept = _replayed(spark, folder).where(~F.col("late"))
     return (kept.groupBy("key", "window_start_ms").agg(F.sort_array(F.collect_set("ts")).alias("ts_set"))
-                .select("key", "window_start_ms", (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"),
-                        "ts_set"))
+                .select("key", "window_start_ms", window_end(F.col("window_start_ms"), WINDOW_MS), "ts_set"))
 
 
 # ----------------------------------------------------------- reference SQL

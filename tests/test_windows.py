@@ -72,3 +72,12 @@ def test_replay_matches_python_on_random_disorder(spark):
     kept, late = replay(rows, 4000, 4000)
     assert sorted(r.seq for r in marked if r.late) == [r[0] for r in late]
     assert len(marked) == len(rows)
+
+
+def test_times_near_the_bigint_limits_do_not_overflow(spark):
+    top, bottom = 2**63 - 1, -2**63
+    df = spark.createDataFrame([(1, "k", bottom), (2, "k", top), (3, "k", top - 9000)], "seq long, key string, ts long")
+    marked = {r.seq: (r.window_start_ms, r.late) for r in event_time_windows(df, "ts", ["seq"], 4000, 4000).collect()}
+    assert marked[2][1] is False and marked[3][1] is True
+    ends = {r.window_start_ms: r.window_end_ms for r in tumbling_counts(df, ["key"], "ts", 4000).collect()}
+    assert ends[marked[2][0]] is None
