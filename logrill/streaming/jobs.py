@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from logrill.operators.decode import VALID, decode_keyed_lines, decode_startup
 from logrill.operators.scan import prefix_max_before, running_count
 from logrill.operators.text import tokenize
-from logrill.operators.windows import window_start
+from logrill.operators.windows import mark_late
 from logrill.sinks.files import labelled_line
 from logrill.sinks.services import folder_client_factory, index_documents, send_in_bulks
 from logrill.functions.records import STARTUP_FIELDS
@@ -251,10 +251,9 @@ class ReplayEventTime:
         seen = prefix_max_before(valid, self.ts, self.order, "_seen", position=position)
         if carried is not None:
             seen = seen.withColumn("_seen", F.greatest("_seen", F.lit(carried)))
-        start = window_start(F.col(self.ts), self.size_ms)
-        marked = (seen.withColumn("watermark", F.col("_seen") - self.delay_ms).drop("_seen")
-                  .withColumn("window_start_ms", start)
-                  .withColumn("late", F.coalesce(start + (self.size_ms - 1) <= F.col("watermark"), F.lit(False))))
+        with_watermark = seen.withColumn(
+            "watermark", F.try_subtract("_seen", F.lit(self.delay_ms).cast("bigint"))).drop("_seen")
+        marked = mark_late(with_watermark, self.ts, "watermark", self.size_ms)
         marked.persist()
         self.kept.write(marked.where(~F.col("late")).drop("late"), epoch_id)
         self.late.write(marked.where(F.col("late")).drop("late"), epoch_id)
