@@ -129,3 +129,10 @@ def test_bulks_of_ten_and_last_partial_bulk_flushed(spark, scratch):
         sizes = [len(json.loads(line)["bulk"]) for line in f]
     assert sizes == [10, 10, 5]
     assert read_folder_service(spark, folder, "index_name string, document string").count() == 25
+
+
+def test_command_line_rejects_an_unknown_job(sf_small):
+    import pytest
+    from logrill.__main__ import main
+    with pytest.raises(SystemExit):
+        main(["no_such.job", sf_small, "/nonexistent/out"])

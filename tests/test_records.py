@@ -86,3 +86,11 @@ def test_keyed_lines(spark):
                    9: ("k", -3, 1), 11: ("k", 7, 1), 13: ("ключ", 42, 1)}
     rejected = {r.seq for r in keyed_line_rejects(lines).collect()}
     assert rejected == set(range(len(LINES))) - set(got)
+
+
+def test_keyed_lines_fail_mode(spark):
+    import pytest
+    lines = spark.createDataFrame([(1, "a 1"), (2, "broken")], "seq long, value string")
+    assert decode_keyed_lines(lines.where("seq = 1"), on_bad="fail").count() == 1
+    with pytest.raises(Exception):
+        decode_keyed_lines(lines, on_bad="fail").collect()
