@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logrill.llm import exact, lengths, mixing, packing, quality, secrets, simhash
+from logrill.llm import exact, lengths, lines, mixing, packing, pages, quality, repeats, secrets, simhash
 from logrill.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -69,6 +69,27 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
-    mixed = mixing.mix(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    mixed = mixing.mix(docs, mixing.mixing_rates(docs))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                         "source", "copies")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur again."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def known_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one holds already."""
+    return lines.remove_known_lines(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = pages.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.select("page.page_id", "page.url", F.col("main_text").alias("text"),
+                            F.length("main_text").cast("bigint").alias("n_chars"))

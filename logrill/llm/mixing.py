@@ -46,37 +46,56 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = (1, 2, 3), max_
                        F.least("most", F.col("weight") * F.coalesce(final["share"], F.lit(0.0))).alias("target"))
 
 
-def _copies(rate: Column, seed: Column | int) -> Column:
+def _copies(rate: Column, seed: Column | int, doc_id: Column) -> Column:
     seed = F.lit(seed) if isinstance(seed, int) else seed
-    draw = F.pmod(F.xxhash64("doc_id", seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    draw = F.pmod(F.xxhash64(doc_id, seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")).cast("bigint")
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies`` for every row.
+def mixing_rates(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3,
+                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``source, source_size, target, rate, seed``: how the mix treats each source.
 
-    ``size`` counts words (0 for NULL and empty texts); ``copies`` is how often
-    the mix takes the document.  Rows that repeat a doc_id share its draw.  A
-    source without words has target 0, and its documents aren't taken.
+    Sizes count words.  A source without words has target and rate 0.
     """
-    sizes = stored(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(source_col).alias("source"),
+    sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                F.size(words_of(F.col(text_col))).cast("bigint").alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rates = stored(source_targets(totals, weights, max_repeats).withColumn("rate", rate))
-    rated = _with_source(sizes, rates)
-    drawn = rated.groupBy("source").agg(
-        F.first("target").alias("aim"),
-        *[F.sum(F.col("size") * _copies(F.col("rate"), i)).alias(f"taken_{i}") for i in range(SEEDS)])
-    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("aim")).alias("off"),
+    drawn = _with_source(sizes, rates, "source").groupBy("source").agg(
+        F.first("of_source").alias("of_source"),
+        *[F.sum(F.col("size") * _copies(F.col("of_source.rate"), i, F.col("doc_id"))).alias(f"taken_{i}")
+          for i in range(SEEDS)])
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("of_source.target")).alias("off"),
                                           F.lit(i).alias("seed")) for i in range(SEEDS)]))
-    seeds = stored(drawn.select("source", best["seed"].alias("seed")))
-    return _with_source(rated, seeds).select("doc_id", "source", "size", "source_size", "target",
-                                             _copies(F.col("rate"), F.col("seed")).alias("copies"))
+    return stored(drawn.select("source", "of_source.source_size", "of_source.target", "of_source.rate",
+                               best["seed"].alias("seed")))
+
+
+def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        source_col: str = "source") -> DataFrame:
+    """``doc_id, source, size, source_size, target, copies`` for every row.
+
+    ``size`` counts words (0 for NULL and empty texts); ``copies`` is how often
+    the mix takes the document.  Rows that repeat a doc_id share its draw.
+    """
+    sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                        F.size(words_of(F.col(text_col))).cast("bigint").alias("size"))
+    return _with_source(sizes, rates, "source").select(
+        "doc_id", "source", "size", "of_source.source_size", "of_source.target",
+        _copies(F.col("of_source.rate"), F.col("of_source.seed"), F.col("doc_id")).alias("copies"))
+
+
+def take(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as it is taken, unchanged."""
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"))
+    copies = _copies(F.col("of_source.rate"), F.col("of_source.seed"), F.col("doc_id"))
+    return (_with_source(rows, rates, "source")
+            .select(F.explode(F.array_repeat("doc", copies.cast("int"))).alias("doc")).select("doc.*"))
 
 
-def _with_source(rows: DataFrame, of_source: DataFrame) -> DataFrame:
-    """Join on the source, NULL matching NULL."""
-    named = of_source.withColumnRenamed("source", "_source")
-    return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+def _with_source(rows: DataFrame, rates: DataFrame, source: str) -> DataFrame:
+    """Add the struct ``of_source``, what ``rates`` says of the row's source; NULL matches NULL."""
+    named = rates.select(F.col("source").alias("_source"), F.struct("*").alias("of_source"))
+    return rows.join(named, rows[source].eqNullSafe(named["_source"])).drop("_source")

@@ -32,9 +32,10 @@ def test_targets(spark, sizes):
 
 def test_mixed_words_come_near_the_targets(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
-    rows = mixing.mix(docs).collect()
+    rows = mixing.mix(docs, mixing.mixing_rates(docs)).collect()
     assert len(rows) == docs.count()
-    assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(7)).collect()))
+    dealt = docs.repartition(7)
+    assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(dealt, mixing.mixing_rates(dealt)).collect()))
     for source in {r["source"] for r in rows}:
         own = [r for r in rows if r["source"] == source]
         assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.05)
@@ -42,8 +43,12 @@ def test_mixed_words_come_near_the_targets(spark, sf_small):
 
 
 def test_odd_rows(docs, repeated_docs, no_docs):
-    assert mixing.mix(no_docs).count() == 0
+    assert mixing.mix(no_docs, mixing.mixing_rates(no_docs)).count() == 0
     texts = texts_by_id(docs)
-    for row in mixing.mix(repeated_docs).collect():
+    rates = mixing.mixing_rates(repeated_docs)
+    rows = mixing.mix(repeated_docs, rates).collect()
+    taken = mixing.take(repeated_docs, rates)
+    assert taken.columns == docs.columns and taken.count() == sum(row["copies"] for row in rows)
+    for row in rows:
         assert row["size"] == len((texts.get(row["doc_id"]) or "").encode().split())
         assert 0 <= row["copies"] <= 3
