@@ -175,7 +175,8 @@ def learn_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, t
     chosen = (labels.where("doc_id is not null and quality is not null")
                     .select(F.col("doc_id").alias("_id"), F.col("quality").alias("_quality"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows))
-    labelled = docs.join(chosen, docs[id_col] == chosen["_id"]).select(
+    # No more than sample_rows pairs of numbers, so they go to the documents.
+    labelled = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(
         F.col(text_col).alias("text"), F.struct("_id", "_quality").alias("label"))
     found = text_statistics(labelled).select(
         "doc.label._id", "doc.label._quality", *[_feature(name).alias(name) for name in FEATURES]).collect()
