@@ -5,19 +5,17 @@ arrival order.  ``Window.partitionBy(key)`` would put every row of a key (or,
 without a key, every row) in one task, so a key holding a third of the data
 would hold a third of the job.  These scans instead:
 
-1. cut the order into ``num_blocks`` contiguous, equally full blocks: the
-   block boundaries are approximate quantiles of a numeric *position* that
-   rises with the order, collected once (``num_blocks - 1`` numbers) and
-   applied with a binary search, so every branch of the plan, every retried
-   task and every recomputed partition assigns a row to the same block;
-2. compute the prefix inside each ``(block, key)`` group with a window (one
-   shuffle; a group never holds more than one block of rows);
+1. range-partition the rows by their whole order into equally full blocks and
+   store them with their block number, once, in the shared checkpoint folder:
+   every branch of the plan and every retried task sees the same blocks;
+2. compute the prefix inside each ``(block, key)`` group with a window;
 3. aggregate one row per ``(block, key)`` and scan that small table across
    blocks to get what each block inherits from the blocks before it;
 4. join the carry back on ``(block, key)``.
 
-When all rows fit in one block, step 2 is already the answer and steps 3-4
-are skipped.
+The number of blocks is the session's number of shuffle partitions, so small
+and large inputs take the same plan.  Stored rows are deleted by Spark once no
+result refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``).
 
 Key columns may be NULL (NULL is a group of its own); they are matched through
 non-null surrogate columns so the joins stay plain equi-joins.
@@ -27,76 +25,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from logrill.session import materialize
+from logrill.session import checkpoint_root, shuffle_partitions
 
 _BLOCK = "_blk"
-_POS = "_sc_pos"
-
-
-def position_of(df: DataFrame, column: str) -> Column:
-    """A double that rises with ``column`` (numbers, dates and timestamps)."""
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(F.col(column)).cast("double")
-    if isinstance(dtype, NumericType):
-        return F.col(column).cast("double")
-    raise TypeError(f"column {column!r} of type {dtype} has no numeric position; pass one")
-
-
-def block_boundaries(df: DataFrame, position: str, num_blocks: int) -> list[float]:
-    """Increasing split points that cut ``position`` into about ``num_blocks``
-    equally full ranges (approximate quantiles; one pass over one column)."""
-    if num_blocks <= 1:
-        return []
-    probabilities = [i / num_blocks for i in range(1, num_blocks)]
-    cuts = df.approxQuantile(position, probabilities, min(0.01, 1.0 / (4 * num_blocks)))
-    return sorted(set(c for c in cuts if c is not None))
-
-
-# Rows per block when the number of blocks follows the data size.  A block is
-# the most rows one window group can hold, so this bounds every task's share.
-ROWS_PER_BLOCK = 1_000_000
-# At most this many blocks: the quantile sketch grows with the block count, so
-# past 2e10 rows the blocks grow instead (window groups then spill to disk).
-MAX_BLOCKS = 20_000
-
-
-def with_blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
-                rows_per_block: int | None = None) -> DataFrame:
-    """``df`` with ``_blk``, the contiguous block of ``position`` each row is
-    in (see :func:`_blocks`)."""
-    return _blocks(df, position, num_blocks, rows_per_block)[0]
-
-
-def _blocks(df: DataFrame, position: Column, num_blocks: int | None = None,
-            rows_per_block: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_blk``: the number of the contiguous range of ``position`` the row
-    falls in.  Rows with equal positions share a block.
-
-    The input is first written once to the shared work folder, so the count,
-    the quantile pass and every branch of the scan read that table instead of
-    recomputing the input (for example re-parsing messages).  Unless
-    ``num_blocks`` is given, it is ``ceil(rows / rows_per_block)`` (default:
-    the session setting ``logrill.scan.rowsPerBlock``, else ``ROWS_PER_BLOCK``);
-    a single block needs no quantile pass.
-    """
-    if rows_per_block is None:
-        rows_per_block = int(df.sparkSession.conf.get("logrill.scan.rowsPerBlock", str(ROWS_PER_BLOCK)))
-    positioned = materialize(df.withColumn(_POS, position), "scan-input")
-    n = num_blocks or min(MAX_BLOCKS, max(1, -(-positioned.count() // rows_per_block)))
-    cuts = block_boundaries(positioned, _POS, n)
-    if not cuts:
-        return positioned.withColumn(_BLOCK, F.lit(0)).drop(_POS), 1
-    splits = [float("-inf"), *cuts, float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol=_POS, outputCol="_blk_d", handleInvalid="keep")
-    blocked = bucketizer.transform(positioned)
-    return blocked.withColumn(_BLOCK, F.col("_blk_d").cast("int")).drop("_blk_d", _POS), len(splits) - 1
+
+
+def with_blocks(df: DataFrame, order: Sequence[str], num_blocks: int | None = None) -> DataFrame:
+    """``df`` stored with ``_blk``, the contiguous range of ``order`` each row is in."""
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(num_blocks or shuffle_partitions(df.sparkSession), *order)
+    return ranged.withColumn(_BLOCK, F.spark_partition_id()).checkpoint()
 
 
 def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -115,64 +55,46 @@ def _drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(("_kv", "_kn", "_blk", "_sc_"))])
 
 
-def _position(df: DataFrame, order: Sequence[str], position: Column | None) -> Column:
-    return position if position is not None else position_of(df, order[0])
-
-
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "n",
-                  position: Column | None = None, num_blocks: int | None = None) -> DataFrame:
+                  num_blocks: int | None = None) -> DataFrame:
     """Add ``out`` = rows of the same key up to and including this one, in ``order``.
 
     ``order`` must be a total order (unique per row) for the result to be
-    deterministic; ``position`` is a numeric column rising with ``order``
-    (by default the first order column).
+    deterministic.
     """
-    keyed, kk = _surrogates(df, keys)
-    blocks, count = _blocks(keyed, _position(keyed, order, position), num_blocks)
-    group = [_BLOCK, *kk]
-    local = blocks.withColumn("_sc_local", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    if count == 1:
-        return _drop_helpers(local.withColumn(out, F.col("_sc_local").cast("bigint")))
-    per_block = blocks.groupBy(*group).agg(F.count(F.lit(1)).alias("_sc_cnt"))
-    before = Window.partitionBy(*kk).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*group, F.coalesce(F.sum("_sc_cnt").over(before), F.lit(0)).alias("_sc_before"))
-    joined = local.join(carry, on=group, how="inner")
-    return _drop_helpers(joined.withColumn(out, (F.col("_sc_local") + F.col("_sc_before")).cast("bigint")))
+    return _running(df, keys, order, F.lit(1).cast("bigint"), out, num_blocks)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                  position: Column | None = None, num_blocks: int | None = None) -> DataFrame:
+                  num_blocks: int | None = None) -> DataFrame:
     """Add ``out`` = the sum of ``value`` over rows of the same key up to and
     including this one, in ``order`` (a keyed rolling reduce by addition)."""
+    return _running(df, keys, order, F.col(value), out, num_blocks)
+
+
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str,
+             num_blocks: int | None) -> DataFrame:
     keyed, kk = _surrogates(df, keys)
-    blocks, count = _blocks(keyed, _position(keyed, order, position), num_blocks)
+    blocks = with_blocks(keyed, order, num_blocks)
     group = [_BLOCK, *kk]
     upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = blocks.withColumn("_sc_local", F.sum(value).over(upto))
-    if count == 1:
-        return _drop_helpers(local.withColumn(out, F.col("_sc_local")))
-    per_block = blocks.groupBy(*group).agg(F.sum(value).alias("_sc_sum"))
     before = Window.partitionBy(*kk).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*group, F.coalesce(F.sum("_sc_sum").over(before), F.lit(0)).alias("_sc_before"))
-    joined = local.join(carry, on=group, how="inner")
+    carry = blocks.groupBy(*group).agg(F.sum(value).alias("_sc_sum")).select(
+        *group, F.coalesce(F.sum("_sc_sum").over(before), F.lit(0)).alias("_sc_before"))
+    joined = blocks.withColumn("_sc_local", F.sum(value).over(upto)).join(carry, on=group, how="inner")
     return _drop_helpers(joined.withColumn(out, F.col("_sc_local") + F.col("_sc_before")))
 
 
 def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], out: str,
-                      position: Column | None = None, num_blocks: int | None = None) -> DataFrame:
+                      num_blocks: int | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` over all rows strictly before this one
     in ``order`` (NULL for the first row).  One global order, no key."""
-    blocks, count = _blocks(df, _position(df, order, position), num_blocks)
+    blocks = with_blocks(df, order, num_blocks)
     earlier = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = blocks.withColumn("_sc_local", F.max(value).over(earlier))
-    if count == 1:
-        return _drop_helpers(local.withColumn(out, F.col("_sc_local")))
-    per_block = blocks.groupBy(_BLOCK).agg(F.max(value).alias("_sc_bmax"))
-    # One row per block, so the carry table is at most num_blocks rows: broadcast.
-    carry = per_block.select(
+    carry = blocks.groupBy(_BLOCK).agg(F.max(value).alias("_sc_bmax")).select(
         _BLOCK, F.max("_sc_bmax").over(Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_sc_carry"))
-    joined = local.join(F.broadcast(carry), on=_BLOCK, how="left")
+    joined = blocks.withColumn("_sc_local", F.max(value).over(earlier)).join(carry, on=_BLOCK, how="left")
     return _drop_helpers(joined.withColumn(out, F.greatest("_sc_local", "_sc_carry")))
 
 
@@ -183,19 +105,15 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int,
     share a session).
 
     Returns ``keys, session_start, session_last, n`` with one row per session.
+    Rows of a key at the same time are counted first, so many of them weigh as
+    much as one.
     """
-    keyed, kk = _surrogates(df.select(*keys, t), keys)
-    blocks, count = _blocks(keyed, position_of(keyed, t), num_blocks)
+    times = df.groupBy(*keys, t).agg(F.count(F.lit(1)).alias("_sc_n"))
+    keyed, kk = _surrogates(times, keys)
+    blocks = with_blocks(keyed, [t, *kk], num_blocks)
     group = [_BLOCK, *kk]
     in_group = Window.partitionBy(*group).orderBy(t)
     across = Window.partitionBy(*kk).orderBy(_BLOCK)
-    if count == 1:
-        prev = F.lag(t).over(in_group)
-        starts = blocks.withColumn("_sc_starts", F.when(prev.isNull() | (F.col(t) - prev > gap), F.col(t)))
-        rows = starts.withColumn("session_start", F.max("_sc_starts").over(
-            in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return (rows.groupBy(*keys, "session_start")
-                    .agg(F.max(t).alias("session_last"), F.count(F.lit(1)).alias("n")))
 
     # The last time of the same key in the blocks before: the predecessor of a
     # block's first row.
@@ -203,7 +121,10 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int,
                    .select(*group, F.lag("_sc_last").over(across).alias("_sc_prev_block")))
     rows = blocks.join(last_before, on=group, how="inner")
     prev = F.coalesce(F.lag(t).over(in_group), F.col("_sc_prev_block"))
-    rows = rows.withColumn("_sc_starts", F.when(prev.isNull() | (F.col(t) - prev > gap), F.col(t)))
+    # Below the range of the type there is no earlier time to reach back to.
+    reach = F.try_subtract(F.col(t), F.lit(gap).cast(df.schema[t].dataType))
+    starts = prev.isNull() | F.coalesce(prev < reach, F.lit(False))
+    rows = rows.withColumn("_sc_starts", F.when(starts, F.col(t)))
     rows = rows.withColumn("_sc_start_in", F.max("_sc_starts").over(
         in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
@@ -215,4 +136,4 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int,
     rows = rows.join(start_before, on=group, how="inner")
     rows = rows.withColumn("session_start", F.coalesce("_sc_start_in", "_sc_carry"))
     return (rows.groupBy(*keys, "session_start")
-                .agg(F.max(t).alias("session_last"), F.count(F.lit(1)).alias("n")))
+                .agg(F.max(t).alias("session_last"), F.sum("_sc_n").alias("n")))

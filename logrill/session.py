@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "logrill",
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(SESSION_DEFAULTS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -92,43 +92,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and read
     it back.  Cuts the lineage: later branches of a plan read the table instead
-    of recomputing ``df``, and a lost executor loses nothing.  The folder is
-    recorded so a stream can release it after its micro-batch (see
-    :func:`release_scratch`)."""
+    of recomputing ``df``, and a lost executor loses nothing.  The table stays
+    until the shared folder is cleaned."""
     folder = work_dir(df.sparkSession, name)
-    _scratch(df.sparkSession).append(folder)
     df.write.mode("overwrite").parquet(f"{folder}/table")
     return df.sparkSession.read.parquet(f"{folder}/table")
 
 
-def _scratch(spark: SparkSession) -> list:
-    """Tables made by this thread (each micro-batch callback runs on one
-    thread, so concurrent streams never release each other's tables)."""
-    sc = spark.sparkContext
-    if not hasattr(sc, "_logrill_scratch"):
-        sc._logrill_scratch = {}
-    return sc._logrill_scratch.setdefault(threading.get_ident(), [])
-
-
-def scratch_mark(spark: SparkSession) -> int:
-    """A marker for :func:`release_scratch`: the number of tables made so far."""
-    return len(_scratch(spark))
-
-
-def release_scratch(spark: SparkSession, mark: int) -> None:
-    """Delete the tables :func:`materialize` made since ``mark`` in this
-    application.  Streams call it at the end of a micro-batch, once every
-    output of the batch is written, so the shared folder does not grow with
-    the number of batches."""
-    made = _scratch(spark)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for folder in made[mark:]:
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(conf).delete(path, True)
-    del made[mark:]
-
-
 def ship_to_executors(spark: SparkSession) -> None:
     """Make this package importable in local Python workers (pandas state
     functions and partition writers run there).  The package is zipped once

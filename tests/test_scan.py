@@ -24,7 +24,7 @@ def test_running_count_matches_python(spark):
 def test_blocks_are_contiguous_and_balanced(spark):
     df = spark.createDataFrame([(i,) for i in range(5000)], "seq long")
     from pyspark.sql import functions as F
-    blocked = with_blocks(df, F.col("seq").cast("double"), 10)
+    blocked = with_blocks(df, ["seq"], 10)
     spans = blocked.groupBy("_blk").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"))
     spans = sorted(spans.collect(), key=lambda r: r.lo)
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))

@@ -110,17 +110,17 @@ def test_key_partition_puts_each_channel_in_one_folder(spark, folder, valid):
 
 
 def test_many_small_blocks_give_the_same_answers(spark, data_dir):
-    """Force blocks of 300 rows so carries cross many block boundaries."""
+    """Many blocks, so carries cross many block boundaries."""
     folder = os.path.join(data_dir, "sf0.01")
     valid = _valid(folder)
-    spark.conf.set("logrill.scan.rowsPerBlock", "300")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
     try:
         running = {(r.partition, r.offset): r.n for r in startup.channel_count_every_row(spark, folder).collect()}
         by_device = {(r.mid, r.session_start_ms): (r.session_end_ms, r.n)
                      for r in startup.startup_sessions_by_device(spark, folder).collect()}
         late = {(r.partition, r.offset) for r in startup.startup_late_rows(spark, folder).collect()}
     finally:
-        spark.conf.unset("logrill.scan.rowsPerBlock")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
     arrival = sorted(valid, key=lambda x: (x[2], x[0], x[1]))
     counts = running_counts([rec["ch"] for _, _, _, rec in arrival])
     assert running == {(p, o): n for (p, o, _, _), n in zip(arrival, counts)}
