@@ -174,7 +174,7 @@ def key_partition(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "by-channel")
     rows = decoded(spark, folder, keep=POSITION, fields=("ch",)).select(*POSITION, "ch", "ts")
     write_grouped_by_key(rows, "ch", out)
-    return read_grouped_by_key(spark, out, "ch").select(*POSITION, "ch", "ts")
+    return read_grouped_by_key(spark, out).select(*POSITION, "ch", "ts")
 
 
 # ------------------------------------------------------------------ windows

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from logrill.operators.windows import window_end
 from logrill.plans import startup, ticks, words
 from logrill.session import work_dir
 from logrill.sources.topic import table_topic
@@ -45,6 +46,7 @@ def startup_channel_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     messages = table_topic(folder, startup.TABLE).read_stream(spark)
     query, fan = fan_out_startup(messages, f"{out}/data", f"{out}/checkpoint", sinks=("hash", "topic"))
     run_until_caught_up(query)
+    fan.publish(spark)
     return fan.hash_entries(spark)
 
 
@@ -57,7 +59,7 @@ def startup_multi_sink_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     run_until_caught_up(query)
     delivered = {
         "hash": fan.hash_entries(spark).count(),
-        "topic": EpochTable(f"{out}/data/topic").read(spark).count(),
+        "topic": fan.publish(spark).count(),
         "index": read_folder_service(spark, f"{out}/data/index", "index_name string, document string").count(),
         "table": EpochTable(f"{out}/data/table").read(spark).count(),
     }
@@ -82,7 +84,7 @@ def startup_event_time_hourly_counts(spark: SparkSession, folder: str) -> DataFr
     run_until_caught_up(query)
     kept = replay.kept_rows(spark)
     return (kept.groupBy("ch", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
-            .select("ch", "window_start_ms", (F.col("window_start_ms") + startup.HOUR_MS).alias("window_end_ms"), "n"))
+            .select("ch", "window_start_ms", window_end(F.col("window_start_ms"), startup.HOUR_MS), "n"))
 
 
 def startup_window_counts_live(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,8 +76,10 @@ class TopicSource:
 
 
 def table_topic(folder: str, table: str, topics: tuple[str, ...] = ()) -> TopicSource:
-    """A topic recorded as the Parquet table ``table`` inside ``folder``."""
-    return TopicSource(topics=topics, path=folder, path_glob=f"{table}.parquet")
+    """A topic recorded as the Parquet table ``table`` inside ``folder``: one
+    file, or a folder of part files.  The path is a pattern that matches only
+    this name, as a stream doesn't accept a plain path to a single file."""
+    return TopicSource(topics=topics, path=f"{folder.rstrip('/')}/{{{table}.parquet}}")
 
 
 def as_text_messages(messages: DataFrame) -> DataFrame:

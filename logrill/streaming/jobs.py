@@ -25,13 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from logrill.operators.decode import VALID, decode_keyed_lines, decode_startup
-from logrill.operators.scan import prefix_max_before, running_count
+from logrill.operators.scan import running_count
 from logrill.operators.text import tokenize
-from logrill.operators.windows import mark_late
+from logrill.operators.windows import event_time_windows, window_end
 from logrill.sinks.files import labelled_line
 from logrill.sinks.services import folder_client_factory, index_documents, send_in_bulks
 from logrill.functions.records import STARTUP_FIELDS
-from logrill.session import release_scratch, scratch_mark
 
 EPOCH = "epoch"
 
@@ -225,58 +224,38 @@ def final_window_sets(spark: SparkSession, out: str) -> DataFrame:
 
 
 class ReplayEventTime:
-    """Exact event-time windows over a stream that arrives in order.
-
-    For every micro-batch: the watermark each row sees is the largest event
-    time of all earlier rows (earlier batches: a carried maximum; this batch:
-    a prefix maximum in arrival order) minus ``delay_ms``.  Rows whose window
-    has already fired are written to ``late``; the others to ``kept``.  The
-    carried maximum is an epoch table, so a replayed micro-batch sees the same
-    carry and overwrites its own output.
+    """Exact event-time windows over a stream, however its files are cut.
+
+    Micro-batches only land their rows.  The watermark each row sees, the
+    largest event time of all rows before it in ``order`` minus ``delay_ms``, is
+    computed over everything that has landed, so the answer depends neither on
+    how rows fall into micro-batches nor on the order files are read in.
     """
 
-    def __init__(self, out: str, ts: str, order: Sequence[str], size_ms: int, delay_ms: int,
-                 position: str | None = None):
-        self.out, self.ts, self.order = out.rstrip("/"), ts, list(order)
-        self.size_ms, self.delay_ms, self.position = size_ms, delay_ms, position
-        self.kept, self.late = EpochTable(f"{self.out}/kept"), EpochTable(f"{self.out}/late")
-        self.carry = EpochTable(f"{self.out}/carry", keep_last=2)
+    def __init__(self, out: str, ts: str, order: Sequence[str], size_ms: int, delay_ms: int):
+        self.ts, self.order, self.size_ms, self.delay_ms = ts, list(order), size_ms, delay_ms
+        self.landed = EpochTable(f"{out.rstrip('/')}/landed")
 
     def process(self, valid: DataFrame, epoch_id: int) -> None:
-        spark = valid.sparkSession
-        mark = scratch_mark(spark)
-        earlier = self.carry.latest_before(spark, epoch_id)
-        carried = None if earlier is None else earlier.agg(F.max("max_ts")).first()[0]
-        position = F.col(self.position).cast("double") if self.position else None
-        seen = prefix_max_before(valid, self.ts, self.order, "_seen", position=position)
-        if carried is not None:
-            seen = seen.withColumn("_seen", F.greatest("_seen", F.lit(carried)))
-        with_watermark = seen.withColumn(
-            "watermark", F.try_subtract("_seen", F.lit(self.delay_ms).cast("bigint"))).drop("_seen")
-        marked = mark_late(with_watermark, self.ts, "watermark", self.size_ms)
-        marked.persist()
-        self.kept.write(marked.where(~F.col("late")).drop("late"), epoch_id)
-        self.late.write(marked.where(F.col("late")).drop("late"), epoch_id)
-        # The carry is cumulative: the largest time seen up to this batch.
-        batch_max = marked.agg(F.max(self.ts)).first()[0]
-        highest = max((v for v in (carried, batch_max) if v is not None), default=None)
-        self.carry.write(spark.createDataFrame([(highest,)], "max_ts bigint"), epoch_id)
-        marked.unpersist()
-        release_scratch(spark, mark)
+        self.landed.write(valid, epoch_id)
+
+    def _replayed(self, spark: SparkSession) -> DataFrame:
+        return event_time_windows(self.landed.read(spark).drop(EPOCH), self.ts, self.order, self.size_ms, self.delay_ms)
 
     def kept_rows(self, spark: SparkSession) -> DataFrame:
-        return self.kept.read(spark).drop(EPOCH)
+        return self._replayed(spark).where(~F.col("late")).drop("late")
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
-        return self.late.read(spark).drop(EPOCH)
+        """Rows whose window had already fired when they arrived."""
+        return self._replayed(spark).where("late").drop("late")
 
 
 def replay_tick_windows(lines: DataFrame, out: str, checkpoint: str, size_ms: int = 4_000,
                         delay_ms: int = 4_000, label: str = "textkey:") -> tuple[StreamingQuery, ReplayEventTime]:
     """The key-time window job as a stream: parse lines (bad ones to
     ``out/rejects``), echo parsed rows as labelled lines (``out/echo``), and
-    replay them under the bounded-delay watermark (``out/kept``, ``out/late``)."""
-    replay = ReplayEventTime(out, "ts", ["seq"], size_ms, delay_ms, position="seq")
+    land them for the replay under the bounded-delay watermark."""
+    replay = ReplayEventTime(out, "ts", ["seq"], size_ms, delay_ms)
     rejects = EpochTable(f"{out}/rejects")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -294,7 +273,7 @@ def replay_tick_windows(lines: DataFrame, out: str, checkpoint: str, size_ms: in
 
 def window_sets_from_kept(kept: DataFrame, size_ms: int) -> DataFrame:
     return (kept.groupBy("key", "window_start_ms").agg(F.sort_array(F.collect_set("ts")).alias("ts_set"))
-            .select("key", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "ts_set"))
+            .select("key", "window_start_ms", window_end(F.col("window_start_ms"), size_ms), "ts_set"))
 
 
 # ----------------------------------------------------------- start-up fan-out
@@ -303,7 +282,8 @@ class StartupFanOut:
     """One pass over the start-up topic feeding up to four sinks per micro-batch.
 
     * ``hash``: running total per channel (``channel_count``), overwritten;
-    * ``topic``: a ``ch:count`` payload per message, in arrival order;
+    * ``topic``: a ``ch:count`` payload per message, in arrival order, published
+      by :meth:`publish` from all messages that have landed;
     * ``index``: one JSON document per record, sent in bulks of 10;
     * ``table``: mid, uid, ch, area, ts appended per record.
 
@@ -317,45 +297,43 @@ class StartupFanOut:
         self.out, self.sinks = out.rstrip("/"), set(sinks)
         self.hash_name, self.topic, self.index_name = hash_name, topic, index_name
         self.totals = EpochTable(f"{self.out}/totals", keep_last=2)
-        self.payloads = EpochTable(f"{self.out}/topic")
+        self.landed = EpochTable(f"{self.out}/landed")
         self.rows = EpochTable(f"{self.out}/table")
         self.rejects = EpochTable(f"{self.out}/rejects")
 
     def process(self, messages: DataFrame, epoch_id: int) -> None:
-        spark = messages.sparkSession
-        mark = scratch_mark(spark)
-        marked = decode_startup(messages, keep=("partition", "offset", "timestamp"), on_bad="mark").persist()
-        valid = marked.where(F.col(VALID)).drop(VALID)
-        self.rejects.write(marked.where(~F.col(VALID)).select("partition", "offset"), epoch_id)
-        if self.sinks & {"hash", "topic"}:
-            self._totals(spark, valid, epoch_id)
+        keep = ("partition", "offset", "timestamp", "value")
+        marked = decode_startup(messages, keep=keep, on_bad="mark").persist()
+        valid = marked.where(F.col(VALID)).drop(VALID, "value")
+        self.rejects.write(marked.where(~F.col(VALID)).select("partition", "offset", "value"), epoch_id)
+        if "hash" in self.sinks:
+            self._totals(messages.sparkSession, valid, epoch_id)
+        if "topic" in self.sinks:
+            self.landed.write(valid.select("partition", "offset", "timestamp", "ch"), epoch_id)
         if "index" in self.sinks:
             docs = index_documents(valid, self.index_name, STARTUP_FIELDS)
             send_in_bulks(docs, folder_client_factory(f"{self.out}/index/{EPOCH}={epoch_id}"), bulk_size=10)
         if "table" in self.sinks:
             self.rows.write(valid.select("mid", "uid", "ch", "area", "ts"), epoch_id)
         marked.unpersist()
-        release_scratch(spark, mark)
 
     def _totals(self, spark: SparkSession, valid: DataFrame, epoch_id: int) -> None:
+        totals = valid.groupBy("ch").agg(F.count(F.lit(1)).alias("total"))
         previous = self.totals.latest_before(spark, epoch_id)
-        if previous is None:
-            previous = spark.createDataFrame([], "ch string, _null boolean, total bigint")
-        counted = running_count(valid.select("partition", "offset", "timestamp", "ch"), ["ch"],
-                                ["timestamp", "partition", "offset"], out="n")
-        prev = previous.select(F.coalesce("ch", F.lit("")).alias("_ch"), "_null", F.col("total").alias("_prev"))
-        counted = (counted.withColumn("_ch", F.coalesce("ch", F.lit(""))).withColumn("_null", F.col("ch").isNull())
-                   .join(prev, ["_ch", "_null"], "left")
-                   .withColumn("n", F.col("n") + F.coalesce("_prev", F.lit(0))).drop("_ch", "_prev")).persist()
-        if "topic" in self.sinks:
-            payload = F.concat(F.coalesce("ch", F.lit("null")), F.lit(":"), F.col("n").cast("string"))
-            self.payloads.write(counted.select(F.col("partition").alias("src_partition"),
-                                               F.col("offset").alias("src_offset"),
-                                               F.lit(self.topic).alias("topic"), payload.alias("value")), epoch_id)
-        batch_totals = counted.groupBy("ch", "_null").agg(F.max("n").alias("total"))
-        merged = (previous.unionByName(batch_totals).groupBy("ch", "_null").agg(F.max("total").alias("total")))
-        self.totals.write(merged, epoch_id)
-        counted.unpersist()
+        if previous is not None:
+            totals = totals.unionByName(previous).groupBy("ch").agg(F.sum("total").alias("total"))
+        self.totals.write(totals, epoch_id)
+
+    def publish(self, spark: SparkSession) -> DataFrame:
+        """Number each channel's messages in arrival order over all that have
+        landed, write one ``ch:count`` payload for each, and return what the topic
+        holds.  The answer doesn't depend on how messages fell into micro-batches."""
+        counted = running_count(self.landed.read(spark).drop(EPOCH), ["ch"], ["timestamp", "partition", "offset"])
+        payload = F.concat(F.coalesce("ch", F.lit("null")), F.lit(":"), F.col("n").cast("string"))
+        counted.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+                       F.lit(self.topic).alias("topic"), payload.alias("value")) \
+            .write.mode("overwrite").parquet(f"{self.out}/topic")
+        return spark.read.parquet(f"{self.out}/topic")
 
     def hash_entries(self, spark: SparkSession) -> DataFrame:
         """The hash after all micro-batches: one entry per channel."""
@@ -375,7 +353,7 @@ def fan_out_startup(messages: DataFrame, out: str, checkpoint: str,
 def replay_startup_hours(messages: DataFrame, out: str, checkpoint: str,
                          hour_ms: int = 3_600_000) -> tuple[StreamingQuery, ReplayEventTime]:
     """Start-up counts per channel and event-time hour as a stream, with the
-    one-hour watermark replayed exactly (late messages to ``out/late``)."""
+    one-hour watermark replayed exactly."""
     replay = ReplayEventTime(out, "ts", ["timestamp", "partition", "offset"], hour_ms, hour_ms)
 
     def process(batch: DataFrame, epoch_id: int) -> None:

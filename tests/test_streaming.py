@@ -93,7 +93,7 @@ def test_fan_out_totals_and_payloads_match_batch(spark, scratch):
     batch = decode_startup(topic.read(spark), keep=("partition", "offset", "timestamp"))
     want = {(r.partition, r.offset): r.n for r in
             running_count(batch, ["ch"], ["timestamp", "partition", "offset"]).collect()}
-    payloads = spark.read.parquet(os.path.join(out, "topic")).collect()
+    payloads = fan.publish(spark).collect()
     assert {(r.src_partition, r.src_offset): int(r.value.rsplit(":", 1)[1]) for r in payloads} == want
     hashed = {r.field: r.value for r in fan.hash_entries(spark).collect()}
     assert hashed == {"appstore": "160", "web": "80", "null": "80", " web": "80"}
