@@ -46,8 +46,8 @@ def format_general(x: Column) -> Column:
     """A double as text: an integer when whole, else six significant digits
     with trailing zeros dropped (``%.6g`` style: fixed notation for exponents
     -4..5, scientific with a two-digit exponent outside that range)."""
-    whole = (x == F.floor(x)) & (F.abs(x) < 9.2e18)
+    digits = F.format_string("%.0f", x)
     general = F.format_string("%.6g", x)
     general = F.regexp_replace(general, r"(\.[0-9]*?)0+(e[+-][0-9]+)?\z", "$1$2")
     general = F.regexp_replace(general, r"\.(e[+-][0-9]+)?\z", "$1")
-    return F.when(whole, x.cast("bigint").cast("string")).otherwise(general)
+    return F.when(x == F.rint(x), F.when(x == 0, F.lit("0")).otherwise(digits)).otherwise(general)

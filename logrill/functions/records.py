@@ -32,12 +32,21 @@ _CORRUPT = "_corrupt"
 STARTUP_PARSE_SCHEMA = StructType(
     [StructField(name, StringType()) for name in STARTUP_TEXT_FIELDS]
     + [StructField("ts", VariantType()), StructField(_CORRUPT, StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _BIGINT_LIMIT = 9.223372036854775808e18
 
 
+def holds_one_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value.
+
+    Parsers stop after the first value.  Here the text stands in an array before a marker: the array has two
+    elements only if nothing else is in the text."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(',"end"]'))) == 2, F.lit(False))
+
+
 def message_text(value: Column) -> Column:
     """A topic value (binary or string) as text; NULL stays NULL."""
     return value.cast("string")
@@ -67,6 +76,7 @@ def is_json_object(text: Column, variant: Column) -> Column:
         & F.is_valid_utf8(text)
         & (text.startswith("{") | F.ltrim(text, F.lit(" \t\r\n")).startswith("{"))
         & ends_as_object(text)
+        & holds_one_value(text)
     )
     return F.coalesce(check, F.lit(False))
 
@@ -129,7 +139,7 @@ def startup_record_columns(text: Column, record: Column,
     columns = {name: record[name] for name in fields}
     columns["ts"] = epoch_millis(record["ts"])
     well_formed = (record.isNotNull() & record[_CORRUPT].isNull()
-                   & F.is_valid_utf8(text) & ends_as_object(text))
+                   & F.is_valid_utf8(text) & ends_as_object(text) & holds_one_value(text))
     columns["_valid"] = F.coalesce(well_formed, F.lit(False)) & columns["ts"].isNotNull()
     return columns
 

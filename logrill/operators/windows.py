@@ -80,7 +80,7 @@ def sessions(df: DataFrame, keys: Sequence[str], t: str, gap_ms: int) -> DataFra
     the end is the last time plus the gap."""
     found = gap_sessions(df, keys, t, gap_ms)
     return found.select(*keys, F.col("session_start").alias("session_start_ms"),
-                        (F.col("session_last") + gap_ms).alias("session_end_ms"), "n")
+                        window_end(F.col("session_last"), gap_ms).alias("session_end_ms"), "n")
 
 
 def replay_watermark(df: DataFrame, ts: str, order: Sequence[str], delay_ms: int,

@@ -109,30 +109,32 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------- grouped by key
 
 _KEY_DIR = "_key"
+_NAME_CHARACTERS = 40
 
 
 def _key_folder(key: str):
     """Folder value for a key: ``n`` for NULL, ``v`` + the value otherwise, so
-    NULL and the empty string get folders of their own."""
-    return F.when(F.col(key).isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col(key).cast("string")))
+    NULL and the empty string get folders of their own.  A long value is cut,
+    and a digest of the whole keeps its folder apart."""
+    text = F.col(key).cast("string")
+    short = F.concat(F.lit("l"), F.left(text, F.lit(_NAME_CHARACTERS)), F.lit("-"), F.sha2(text, 256))
+    return (F.when(text.isNull(), F.lit("n"))
+             .when(F.length(text) <= _NAME_CHARACTERS, F.concat(F.lit("v"), text)).otherwise(short))
 
 
 def write_grouped_by_key(df: DataFrame, key: str, path: str, max_rows_per_file: int | None = None) -> None:
     """Write rows so that all rows of one key lie in one output partition (a
     folder).  Rows are not shuffled: every task writes its share of a key into
     that key's folder, so a key holding much of the data is written in parallel."""
-    writer = df.withColumn(_KEY_DIR, _key_folder(key)).drop(key).write.mode("overwrite").partitionBy(_KEY_DIR)
+    writer = df.withColumn(_KEY_DIR, _key_folder(key)).write.mode("overwrite").partitionBy(_KEY_DIR)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
     writer.parquet(path)
 
 
-def read_grouped_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Read rows written by :func:`write_grouped_by_key`, restoring the key."""
-    df = spark.read.option("basePath", path).parquet(path)
-    folder = F.col(_KEY_DIR).cast("string")
-    restored = F.when(folder == "n", F.lit(None).cast("string")).otherwise(F.substring(folder, 2, 1 << 30))
-    return df.withColumn(key, restored).drop(_KEY_DIR)
+def read_grouped_by_key(spark: SparkSession, path: str) -> DataFrame:
+    """Read rows written by :func:`write_grouped_by_key`."""
+    return spark.read.option("basePath", path).parquet(path).drop(_KEY_DIR)
 
 
 # ------------------------------------------------------------ sequence files
