@@ -23,11 +23,11 @@ from logrill.operators.routing import co_map, select_tag, tag_channel
 from logrill.operators.scan import running_count
 from logrill.operators.windows import (
     count_windows, event_time_windows, sessions, sliding_counts, tumbling_counts)
-from logrill.session import work_dir
+from logrill.session import materialize, work_dir
 from logrill.sinks.files import read_grouped_by_key, write_grouped_by_key
 from logrill.sinks.services import (
     append_to_table, folder_client_factory, hash_entries, index_documents, key_count_payloads,
-    send_in_bulks, table_rows)
+    send_in_bulks, table_rows, write_topic)
 from logrill.sources.tables import read_table
 from logrill.sources.topic import arrival_order, as_text_messages, table_topic
 
@@ -73,8 +73,10 @@ def parse_startup_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def startup_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot be decoded, with their raw text, for a reject table."""
-    return startup_rejects(messages(spark, folder))
+    """Store decoded records in one table and the messages that cannot be
+    decoded, with their raw text, in another; return the latter."""
+    materialize(parse_startup_logs(spark, folder), "startup-records")
+    return materialize(startup_rejects(messages(spark, folder)), "startup-rejects")
 
 
 def startup_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,11 +122,17 @@ def channel_count_every_row(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select(*POSITION, "ch", "n")
 
 
-def startup_topic_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``ch:count`` payload published for every message."""
+def startup_topic_payloads(spark: SparkSession, folder: str, bootstrap_servers: str | None = None,
+                           log: str | None = None) -> DataFrame:
+    """Publish a ``ch:count`` payload for every message and return the payloads.
+    They go to Kafka if servers are given, else to the message log ``log``, by
+    default one in the shared work folder."""
     counted = channel_count_every_row(spark, folder).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "ch", "n")
-    return key_count_payloads(counted, "ch", "n", TOTALS_TOPIC, keep=("src_partition", "src_offset"))
+    payloads = materialize(key_count_payloads(counted, "ch", "n", TOTALS_TOPIC, keep=("src_partition", "src_offset")),
+                           "payloads")
+    write_topic(payloads, bootstrap_servers, log or f"{work_dir(spark, TOTALS_TOPIC)}/log")
+    return payloads
 
 
 def channel_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from logrill.plans import startup, ticks, words
 from logrill.session import work_dir
 from logrill.sources.topic import table_topic
 from logrill.streaming.jobs import (
-    EPOCH, EpochTable, copy_topic, fan_out_startup, final_word_totals, live_window_counts,
+    EPOCH, EpochTable, WindowParts, copy_topic, fan_out_startup, final_word_totals, live_window_counts,
     replay_startup_hours, replay_tick_windows, run_until_caught_up, running_word_counts,
     tumbling_counts_stream, window_sets_from_kept)
 from logrill.sinks.services import read_folder_service
@@ -87,6 +87,16 @@ def startup_event_time_hourly_counts(spark: SparkSession, folder: str) -> DataFr
             .select("ch", "window_start_ms", window_end(F.col("window_start_ms"), startup.HOUR_MS), "n"))
 
 
+def startup_tumbling_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Start-ups per channel per 10-second window of the message clock, from
+    the topic as a checkpointed stream; returns the windows once all are complete."""
+    out = work_dir(spark, "tumbling-counts")
+    records = startup.clock_ms(startup.decoded_stream(spark, folder, keep=("timestamp",), fields=("ch",)))
+    windows = WindowParts(f"{out}/data", "ch", "clock", 10_000)
+    run_until_caught_up(windows.start(records.select("ch", "clock"), f"{out}/checkpoint"))
+    return windows.counts(spark)
+
+
 def startup_window_counts_live(spark: SparkSession, folder: str) -> DataFrame:
     """Tumbling, sliding and count windows per channel on the live processing
     clock; the last update of every window (results depend on arrival)."""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logrill.operators.decode import decode_keyed_lines, keyed_line_rejects
 from logrill.operators.windows import event_time_windows, replay_watermark, window_end
-from logrill.sinks.files import labelled_line
+from logrill.session import materialize, work_dir
+from logrill.sinks.files import labelled_line, write_lines
 from logrill.sources.tables import read_table
 
 TABLE = "tick_lines"
@@ -35,14 +36,20 @@ def parse_keyed_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_event_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that cannot be parsed, unchanged, for a reject table."""
-    return keyed_line_rejects(lines(spark, folder))
+    """Store parsed events in one table and the lines that cannot be parsed,
+    unchanged, in another; return the latter."""
+    materialize(parse_keyed_events(spark, folder), "events")
+    return materialize(keyed_line_rejects(lines(spark, folder)), "rejects")
 
 
-def sink_labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every parsed row echoed as ``textkey:> (key,ts,1)``, with its ``seq``."""
+def sink_labelled_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every parsed row as a line ``textkey:> (key,ts,1)`` to text files
+    whose names and lines follow ``seq``; return the lines with their ``seq``.
+    Without ``out``, the files go to the shared work folder."""
     events = parse_keyed_events(spark, folder)
-    return events.select("seq", labelled_line(ECHO_LABEL, ["key", "ts", "n"]).alias("line"))
+    echoed = events.select("seq", labelled_line(ECHO_LABEL, ["key", "ts", "n"]).alias("line"))
+    write_lines(echoed.orderBy("seq"), out or f"{work_dir(spark, 'echo')}/lines", value="line")
+    return echoed
 
 
 def watermark_bounded(spark: SparkSession, folder: str) -> DataFrame:

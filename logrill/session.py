@@ -13,6 +13,7 @@ import shutil
 import tempfile
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
@@ -89,6 +90,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def shared_files(folder: str) -> tuple[FileSystem, str]:
+    """File system and path of a folder, for tasks that write files there
+    themselves; ``folder`` is an absolute path or a URI such as ``hdfs://...``."""
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(folder)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and read
     it back.  Cuts the lineage: later branches of a plan read the table instead

@@ -18,14 +18,13 @@ Delivery guarantees, as the services allow:
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logrill.functions.records import record_json
-from logrill.session import ship_to_executors
+from logrill.session import shared_files, ship_to_executors
 
 # ------------------------------------------------------------------ payloads
 
@@ -116,22 +115,21 @@ class FolderClient:
     leaves nothing behind and its retry sends again (at least once)."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-        os.makedirs(folder, exist_ok=True)
-        self.name = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
-        self.out = open(self.name + ".tmp", "w", encoding="utf-8")
+        self.files, path = shared_files(folder)
+        self.files.create_dir(path)
+        self.name = f"{path}/part-{uuid.uuid4().hex}.jsonl"
+        self.out = self.files.open_output_stream(self.name + ".tmp")
 
     def send(self, rows: list[dict]) -> None:
-        self.out.write(json.dumps({"bulk": rows}, ensure_ascii=False) + "\n")
+        self.out.write((json.dumps({"bulk": rows}, ensure_ascii=False) + "\n").encode())
 
     def close(self) -> None:
         self.out.close()
-        os.replace(self.name + ".tmp", self.name)
+        self.files.move(self.name + ".tmp", self.name)
 
 
 def folder_client_factory(folder: str) -> Callable[[], FolderClient]:
-    local = folder.replace("file:", "", 1)
-    return lambda: FolderClient(local)
+    return lambda: FolderClient(folder)
 
 
 def read_folder_service(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from logrill.operators.decode import VALID, decode_keyed_lines, decode_startup
+from logrill.operators.decode import VALID, decode_keyed_lines, decode_startup, keyed_line_rejects
 from logrill.operators.scan import running_count
 from logrill.operators.text import tokenize
-from logrill.operators.windows import event_time_windows, window_end
+from logrill.operators.windows import event_time_windows, tumbling_counts, window_end
 from logrill.sinks.files import labelled_line
 from logrill.sinks.services import folder_client_factory, index_documents, send_in_bulks
 from logrill.functions.records import STARTUP_FIELDS
@@ -158,6 +158,27 @@ def tumbling_counts_stream(records: DataFrame, out: str, checkpoint: str, key: s
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
 
 
+class WindowParts:
+    """Exact tumbling counts over a stream, however late a row is: each
+    micro-batch stores its own count of every window it holds rows of, and a
+    window's count is the sum of its parts."""
+
+    def __init__(self, out: str, key: str, clock: str, size_ms: int):
+        self.key, self.clock, self.size_ms = key, clock, size_ms
+        self.parts = EpochTable(f"{out.rstrip('/')}/parts")
+
+    def start(self, records: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Start counting ``records`` (the key and a clock in epoch ms)."""
+        def process(batch: DataFrame, epoch_id: int) -> None:
+            self.parts.write(tumbling_counts(batch, [self.key], self.clock, self.size_ms), epoch_id)
+
+        return _start(records, process, checkpoint)
+
+    def counts(self, spark: SparkSession) -> DataFrame:
+        window = (self.key, "window_start_ms", "window_end_ms")
+        return self.parts.read(spark).groupBy(*window).agg(F.sum("n").alias("n"))
+
+
 def session_counts_stream(records: DataFrame, out: str, checkpoint: str, key: str = "ch",
                           gap: str = "30 minutes", delay: str = "1 hour",
                           clock: str = "timestamp") -> StreamingQuery:
@@ -260,9 +281,8 @@ def replay_tick_windows(lines: DataFrame, out: str, checkpoint: str, size_ms: in
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
-        marked = decode_keyed_lines(batch, on_bad="mark")
-        rejects.write(marked.where(~F.col(VALID)).select("seq").join(batch, "seq"), epoch_id)
-        valid = marked.where(F.col(VALID)).drop(VALID)
+        rejects.write(keyed_line_rejects(batch), epoch_id)
+        valid = decode_keyed_lines(batch)
         valid.select(labelled_line(label, ["key", "ts", "n"]).alias("value")) \
             .write.mode("overwrite").text(f"{out}/echo/{EPOCH}={epoch_id}")
         replay.process(valid.select("seq", "key", "ts"), epoch_id)

@@ -78,3 +78,16 @@ def test_bucket_labels_in_another_time_zone(spark):
     df = spark.createDataFrame([(t,)], "t timestamp")
     got = df.select(bucket_label(F.col("t"), 10, "minute", "Asia/Shanghai").alias("b")).first().b
     assert got == "201510170130"
+
+
+def test_files_rolled_by_size_hold_the_whole_archive(spark, sf_small):
+    from logrill.plans import archive
+    files = archive.archive_roll_by_size(spark, sf_small).collect()
+    lines = archive.topic_archive_hourly_job(spark, sf_small).groupBy("bucket").agg(
+        F.count(F.lit(1)), F.sum(F.octet_length("line") + 1)).collect()
+    assert all(r["bytes"] <= 1.1 * archive.ROLL_BYTES for r in files)
+    totals = {}
+    for r in files:
+        n, size = totals.get(r["bucket"], (0, 0))
+        totals[r["bucket"]] = (n + r["lines"], size + r["bytes"])
+    assert totals == {bucket: (n, size) for bucket, n, size in lines}
