@@ -73,8 +73,14 @@ def write_archive(messages: DataFrame, path: str, bucket_value: int = 1, bucket_
                   *, max_lines_per_file: int | None = 10_000, compression: str | None = None,
                   time_col: str = "arrival_time", checkpoint: str | None = None,
                   trigger_seconds: int | None = None) -> StreamingQuery | None:
-    """Archive messages into one folder per time bucket (``bucket=<label>``)."""
+    """Archive messages into one folder per time bucket (``bucket=<label>``).
+
+    A micro-batch is small, so its lines are first brought together by bucket:
+    each bucket gets one file, not one from every task.
+    """
     lines = archive_lines(messages, bucket_value, bucket_unit, time_col)
+    if lines.isStreaming:
+        lines = lines.repartition("bucket")
     return write_lines(lines, path, partition_by=["bucket"], max_lines_per_file=max_lines_per_file,
                        compression=compression, checkpoint=checkpoint, trigger_seconds=trigger_seconds)
 
