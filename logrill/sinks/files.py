@@ -56,39 +56,40 @@ def labelled_line(label: str, fields: list[str]) -> Column:
 
 # ---------------------------------------------------------------- archives
 
-def archive_lines(messages: DataFrame, bucket_value: int, bucket_unit: str,
-                  time_col: str = "arrival_time", value: str = "value") -> DataFrame:
-    """One row per archive line: ``bucket`` label and ``value``.
-
-    A message becomes its value followed by a newline (NULL as an empty line);
-    a value holding newlines is several lines.  Splitting here lets the file
-    writer bound files by lines exactly.
-    """
+def archive_entries(messages: DataFrame, bucket_value: int, bucket_unit: str,
+                    time_col: str = "arrival_time", value: str = "value") -> DataFrame:
+    """One row per message: ``bucket`` label and ``value``, empty for NULL."""
     text = F.coalesce(F.col(value).cast("string"), F.lit(""))
     return messages.select(bucket_label(F.col(time_col), bucket_value, bucket_unit).alias("bucket"),
-                           F.explode(F.split(text, "\n", -1)).alias("value"))
+                           text.alias("value"))
+
+
+def archive_lines(entries: DataFrame) -> DataFrame:
+    """The lines an archive of ``entries`` holds: a value with newlines is several."""
+    return entries.select("bucket", F.explode(F.split("value", "\n", -1)).alias("value"))
 
 
 def write_archive(messages: DataFrame, path: str, bucket_value: int = 1, bucket_unit: str = "hour",
-                  *, max_lines_per_file: int | None = 10_000, compression: str | None = None,
+                  *, max_messages_per_file: int | None = 10_000, compression: str | None = None,
                   time_col: str = "arrival_time", checkpoint: str | None = None,
                   trigger_seconds: int | None = None) -> StreamingQuery | None:
     """Archive messages into one folder per time bucket (``bucket=<label>``).
 
-    A micro-batch is small, so its lines are first brought together by bucket:
-    each bucket gets one file, not one from every task.
+    Each message is its value and a newline, whole in one file.  A micro-batch
+    is small, so it is first brought together by bucket: each bucket gets one
+    file, not one from every task.
     """
-    lines = archive_lines(messages, bucket_value, bucket_unit, time_col)
-    if lines.isStreaming:
-        lines = lines.repartition("bucket")
-    return write_lines(lines, path, partition_by=["bucket"], max_lines_per_file=max_lines_per_file,
+    entries = archive_entries(messages, bucket_value, bucket_unit, time_col)
+    if entries.isStreaming:
+        entries = entries.repartition("bucket")
+    return write_lines(entries, path, partition_by=["bucket"], max_lines_per_file=max_messages_per_file,
                        compression=compression, checkpoint=checkpoint, trigger_seconds=trigger_seconds)
 
 
-def lines_for_byte_limit(lines: DataFrame, max_bytes: int, value: str = "value") -> int:
-    """A per-file line limit that keeps files near ``max_bytes``, from the mean
-    encoded line width (Spark's writers bound files by rows, not bytes)."""
-    mean = lines.agg(F.avg(F.octet_length(F.col(value)) + 1)).first()[0]
+def messages_for_byte_limit(entries: DataFrame, max_bytes: int, value: str = "value") -> int:
+    """A per-file message limit that keeps files near ``max_bytes``, from the mean
+    encoded width (Spark's writers bound files by rows, not bytes)."""
+    mean = entries.agg(F.avg(F.octet_length(F.col(value)) + 1)).first()[0]
     return max(1, int(max_bytes // max(mean or 1.0, 1.0)))
 
 

@@ -30,13 +30,19 @@ def _messages(spark, n, values=None):
     return spark.createDataFrame(rows, "topic string, partition int, offset long, value string, arrival_time timestamp")
 
 
-def test_files_hold_at_most_the_line_limit(spark, scratch):
+def test_files_hold_at_most_the_message_limit(spark, scratch):
     out = os.path.join(scratch, "arch")
-    write_archive(_messages(spark, 25).coalesce(1), out, 1, "hour", max_lines_per_file=10)
+    write_archive(_messages(spark, 25).coalesce(1), out, 1, "hour", max_messages_per_file=10)
     sizes = sorted(r.lines for r in archive_files(spark, out).collect())
     assert sizes == [5, 10, 10]
 
 
+def test_messages_of_several_lines_stay_in_one_file(spark, scratch):
+    out = os.path.join(scratch, "whole")
+    write_archive(_messages(spark, 25, [f"{i}\n{i}\n{i}" for i in range(25)]).coalesce(1), out, max_messages_per_file=10)
+    assert sorted(r.lines for r in archive_files(spark, out).collect()) == [15, 30, 30]
+
+
 def test_values_split_into_lines_and_nulls_are_empty(spark, scratch):
     out = os.path.join(scratch, "arch2")
     values = ["a\nb", None, "", "x\r", "end\n"]
