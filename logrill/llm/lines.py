@@ -7,8 +7,10 @@ documents gives each of them one partner, not all pairs.
 
 A pair is aligned by patience diff.  Lines that are unique in both documents
 are matched, the longest run of matches in the same order is kept, and each is
-extended while the lines next to it agree.  What is aligned is deleted from the
-later document.
+extended while the lines next to it agree.  A mark left over stands in another
+order in the two documents and is aligned on its own, with the lines next to it
+that agree.  What is aligned is deleted from the later document, so no mark
+stays that an earlier document holds.
 """
 
 from __future__ import annotations
@@ -61,6 +63,28 @@ def aligned(earlier: Sequence[int], later: Sequence[int]) -> set[int]:
     return found
 
 
+def held_lines(earlier: Sequence[int], later: Sequence[int], marks: Sequence[bool]) -> set[int]:
+    """Positions in ``later`` that are aligned with ``earlier``, with every mark that ``earlier`` holds."""
+    found = aligned(earlier, later)
+    place: dict[int, int] = {}
+    for i, line in enumerate(earlier):
+        place.setdefault(line, i)
+    for j, line in enumerate(later):
+        if not marks[j] or j in found or line not in place:
+            continue
+        # Blocks end at lines found before, so each line is passed once.
+        ahead = place[line] - j
+        start, end = j, j + 1
+        while (start > max(0, -ahead) and start - 1 not in found
+               and earlier[start - 1 + ahead] == later[start - 1]):
+            start -= 1
+        while (end < min(len(later), len(earlier) - ahead) and end not in found
+               and earlier[end + ahead] == later[end]):
+            end += 1
+        found.update(range(start, end))
+    return found
+
+
 def remove_known_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_lines, n_removed, text`` for every row, the text without its known lines.
 
@@ -83,16 +107,17 @@ def remove_known_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                    .agg(F.count(F.lit(1)).alias("n")).where("n = 1").select("doc", "line"))
     holders = marks.groupBy("line").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = marks.join(holders, "line").where("doc.doc_id > first.doc_id").select("doc", "first").distinct()
-    sides = (pairs.join(hashed.select("doc", F.col("hashes").alias("later")), "doc")
+    sides = (pairs.join(hashed.select("doc", F.col("hashes").alias("later"), "marks"), "doc")
                   .join(hashed.select(F.col("doc").alias("first"), F.col("hashes").alias("earlier")), "first"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [sorted(aligned(a, b)) for a, b in zip(batch["earlier"].to_pylist(), batch["later"].to_pylist())]
+            sides = (batch[name].to_pylist() for name in ("earlier", "later", "marks"))
+            known = [sorted(held_lines(*side)) for side in zip(*sides)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
                                    "known": pa.array(known, pa.list_(pa.int32()))})
 
-    known = (sides.select("doc.doc_id", "doc.text_key", "earlier", "later")
+    known = (sides.select("doc.doc_id", "doc.text_key", "earlier", "later", "marks")
                   .mapInArrow(run, "doc_id bigint, text_key bigint, known array<int>")
                   .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("known"))).alias("known")))
     joined = keyed.drop("lines").join(known, ["doc_id", "text_key"], "left")

@@ -22,6 +22,31 @@ def test_alignment_finds_common_blocks():
         assert all(later[j] in rest for j in found)
 
 
+def test_lines_in_another_order_are_found():
+    assert lines.held_lines("abc", "cab", [True] * 3) == {0, 1, 2}
+    assert lines.held_lines("a-b+c", "c.b+a-", [c in "abc" for c in "c.b+a-"]) == {0, 2, 3, 4, 5}
+    assert lines.held_lines("ab-", "-ba", [False, True, True]) == {1, 2}
+    assert lines.held_lines("", "a", [True]) == set()
+    pick = random.Random(5)
+    for _ in range(300):
+        earlier = [pick.randrange(30) for _ in range(pick.randrange(25))]
+        later = [pick.randrange(40) for _ in range(pick.randrange(25))]
+        found = lines.held_lines(earlier, later, [line % 3 > 0 for line in later])
+        assert lines.aligned(earlier, later) <= found
+        assert {later[j] for j in found} <= set(earlier)
+        assert all(j in found for j, line in enumerate(later) if line % 3 and line in earlier)
+
+
+def test_no_shared_line_stays_in_a_later_document(spark):
+    # Made-up passages that every document has in another order.
+    passages = [f"passage number {i} of many" for i in range(6)]
+    orders = [random.Random(i).sample(passages, 6) for i in range(8)]
+    docs = spark.createDataFrame([(i, "\n".join([f"own {i}", *order])) for i, order in enumerate(orders)],
+                                 "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.remove_known_lines(docs).collect()}
+    assert found == {0: "\n".join(["own 0", *orders[0]])} | {i: f"own {i}" for i in range(1, 8)}
+
+
 def test_later_documents_lose_shared_blocks(spark):
     # Made-up lines: a notice that many documents carry, and an article copied into another.
     notice = "all rights are reserved here"
