@@ -1,16 +1,18 @@
 """Delete blocks of lines that an earlier document holds already.
 
-Documents overlap where they share a line that occurs once in each of them and
-has a few words: such lines are rare enough to mark a place.  Every document is
-paired with the earliest holder of each of its marks, so a line in very many
-documents gives each of them one partner, not all pairs.
+Documents overlap where they share a line that has a few words: such lines are
+rare enough to mark a place.  Every document is paired with the earliest holder
+of each of its marks, so a line in very many documents gives each of them one
+partner, not all pairs.
 
 A pair is aligned by patience diff.  Lines that are unique in both documents
 are matched, the longest run of matches in the same order is kept, and each is
-extended while the lines next to it agree.  A mark left over stands in another
-order in the two documents and is aligned on its own, with the lines next to it
-that agree.  What is aligned is deleted from the later document, so no mark
-stays that an earlier document holds.
+extended while the lines next to it agree.  A mark left over is repeated or
+stands in another order in the two documents.  It is aligned on its own, with
+the lines next to it that agree: its first occurrence with the first in the
+earlier document, and so on, from the start again where that one has fewer.
+What is aligned is deleted from the later document, so no mark stays that an
+earlier document holds.
 """
 
 from __future__ import annotations
@@ -66,14 +68,19 @@ def aligned(earlier: Sequence[int], later: Sequence[int]) -> set[int]:
 def held_lines(earlier: Sequence[int], later: Sequence[int], marks: Sequence[bool]) -> set[int]:
     """Positions in ``later`` that are aligned with ``earlier``, with every mark that ``earlier`` holds."""
     found = aligned(earlier, later)
-    place: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for i, line in enumerate(earlier):
-        place.setdefault(line, i)
+        places.setdefault(line, []).append(i)
+    occurrences: Counter[int] = Counter()
     for j, line in enumerate(later):
-        if not marks[j] or j in found or line not in place:
+        if not marks[j] or line not in places:
+            continue
+        occurrence = occurrences[line] % len(places[line])
+        occurrences[line] += 1
+        if j in found:
             continue
         # Blocks end at lines found before, so each line is passed once.
-        ahead = place[line] - j
+        ahead = places[line][occurrence] - j
         start, end = j, j + 1
         while (start > max(0, -ahead) and start - 1 not in found
                and earlier[start - 1 + ahead] == later[start - 1]):
@@ -103,8 +110,7 @@ def remove_known_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.transform("lines", lambda line: F.size(words_of(line)) >= MARK_WORDS).alias("marks"))
         .dropDuplicates(["doc"]))
     marks = (hashed.select("doc", F.explode(F.arrays_zip("hashes", "marks")).alias("line"))
-                   .where("line.marks").groupBy("doc", F.col("line.hashes").alias("line"))
-                   .agg(F.count(F.lit(1)).alias("n")).where("n = 1").select("doc", "line"))
+                   .where("line.marks").select("doc", F.col("line.hashes").alias("line")).distinct())
     holders = marks.groupBy("line").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = marks.join(holders, "line").where("doc.doc_id > first.doc_id").select("doc", "first").distinct()
     sides = (pairs.join(hashed.select("doc", F.col("hashes").alias("later"), "marks"), "doc")

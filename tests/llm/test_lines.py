@@ -37,6 +37,23 @@ def test_lines_in_another_order_are_found():
         assert all(j in found for j, line in enumerate(later) if line % 3 and line in earlier)
 
 
+def test_repeated_lines_are_found():
+    assert lines.held_lines("aaa", "aaa", [True] * 3) == {0, 1, 2}
+    assert lines.held_lines("a-b", "a-b.a-b", [c in "ab" for c in "a-b.a-b"]) == {0, 1, 2, 4, 5, 6}
+    # Each occurrence takes the lines next to its own counterpart.
+    assert lines.held_lines("a-.a+", "!a-!a+!+-", [c == "a" for c in "!a-!a+!+-"]) == {1, 2, 4, 5}
+
+
+def test_repeated_passages_are_removed(spark):
+    # Made-up lines: a passage that stands twice in a document, or is all it has.
+    passage = "a passage of several words\nyes\nand the end of it"
+    texts = [f"own\n{passage}", f"{passage}\nother\n{passage}", f"{passage}\n{passage}",
+             "again and again\nagain and again", "again and again\nagain and again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["n_removed"], r["text"]) for r in lines.remove_known_lines(docs).collect()}
+    assert found == {0: (0, texts[0]), 1: (6, "other"), 2: (6, ""), 3: (0, texts[3]), 4: (2, "")}
+
+
 def test_no_shared_line_stays_in_a_later_document(spark):
     # Made-up passages that every document has in another order.
     passages = [f"passage number {i} of many" for i in range(6)]
@@ -73,6 +90,7 @@ def test_removed_lines_stay_in_an_earlier_document(spark, sf_small):
         before, after = texts[doc_id].split("\n"), result[doc_id]["text"].split("\n")
         gone = [line[2:] for line in difflib.ndiff(before, after) if line.startswith("- ")] if before != after else []
         assert set(gone) <= seen
+        assert not any(line in seen for line in after if len(line.encode().split()) >= lines.MARK_WORDS)
         removed += len(gone)
         seen |= set(before)
     assert removed > 100
