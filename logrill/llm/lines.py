@@ -1,9 +1,10 @@
 """Delete blocks of lines that an earlier document holds already.
 
-Documents overlap where they share a line that has a few words: such lines are
-rare enough to mark a place.  Every document is paired with the earliest holder
-of each of its marks, so a line in very many documents gives each of them one
-partner, not all pairs.
+Documents overlap where they share a line that has a few words, or enough
+letters, as Chinese, Japanese and Thai put no blanks between words: such lines
+are rare enough to mark a place.  Every document is paired with the earliest
+holder of each of its marks, so a line in very many documents gives each of them
+one partner, not all pairs.
 
 A pair is aligned by patience diff.  Lines that are unique in both documents
 are matched, the longest run of matches in the same order is kept, and each is
@@ -28,6 +29,7 @@ from logrill.llm.common import stored, words_of
 from logrill.session import ship_to_executors
 
 MARK_WORDS = 3
+MARK_LETTERS = 12       # letters, their accents and vowel signs, and digits
 
 
 def aligned(earlier: Sequence[int], later: Sequence[int]) -> set[int]:
@@ -107,7 +109,7 @@ def remove_known_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hashed = stored(keyed.where("doc_id is not null and text is not null").select(
         F.struct("doc_id", "text_key").alias("doc"),
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", lambda line: F.size(words_of(line)) >= MARK_WORDS).alias("marks"))
+        F.transform("lines", _is_mark).alias("marks"))
         .dropDuplicates(["doc"]))
     marks = (hashed.select("doc", F.explode(F.arrays_zip("hashes", "marks")).alias("line"))
                    .where("line.marks").select("doc", F.col("line.hashes").alias("line")).distinct())
@@ -134,6 +136,11 @@ def remove_known_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          F.coalesce(F.size("known"), F.lit(0)).cast("bigint").alias("n_removed"), kept.alias("text"))
 
 
+def _is_mark(line: Column) -> Column:
+    letters = F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}]+", "")
+    return (F.size(words_of(line)) >= MARK_WORDS) | (F.length(letters) >= MARK_LETTERS)
+
+
 def _without(lines: Column, gone: Column) -> Column:
     """The lines between the sorted positions ``gone``."""
     ends = F.concat(gone, F.array(F.size(lines)))

@@ -54,6 +54,16 @@ def test_repeated_passages_are_removed(spark):
     assert found == {0: (0, texts[0]), 1: (6, "other"), 2: (6, ""), 3: (0, texts[3]), 4: (2, "")}
 
 
+def test_lines_without_blanks_are_removed(spark):
+    # Made-up lines in languages that put no blanks between words.
+    copied = ["这一行文字同时出现在两篇不同的文章里", "この行は二つの文書に同じ形で現れます。", "บรรทัดนี้ปรากฏอยู่ในเอกสารสองฉบับ"]
+    rule = "=" * 40
+    texts = [*copied, "\n".join(copied), f"另一篇\n{copied[0]}", f"{rule}\nown", f"other\n{rule}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [r["text"] for r in lines.remove_known_lines(docs).orderBy("doc_id").collect()]
+    assert found == [*copied, "", "另一篇", *texts[5:]]
+
+
 def test_no_shared_line_stays_in_a_later_document(spark):
     # Made-up passages that every document has in another order.
     passages = [f"passage number {i} of many" for i in range(6)]
