@@ -35,9 +35,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(simhash.fingerprints(docs))
-    return _matching(docs, groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct())
+    """Of each group of near-duplicates, keep the document with the smallest id, once.
+
+    Ids can be missing or stand for several texts, so a document is known by
+    its id and its text.  One without an id stays only where none has any.
+    """
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    groups = simhash.near_duplicate_groups(simhash.fingerprints(docs, more=["_text"]))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_text"))
+    keep = groups.groupBy("root").agg(first.alias("first")).select(F.col("first.doc_id").alias("_id"), "first._text")
+    return _matching(docs, keep, ("_text",)).dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +58,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(packing.token_pieces(docs, tokenizer))
 
 
-def _matching(docs: DataFrame, keep: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of ``docs`` whose id (and further columns) ``keep`` has; a missing id matches a missing id."""
+def _matching(docs: DataFrame, keep: DataFrame, more: tuple[str, ...]) -> DataFrame:
+    """The rows of ``docs`` whose id and further columns ``keep`` has; a missing id matches a missing id."""
     same = docs["doc_id"].eqNullSafe(keep["_id"])
     for name in more:
         same &= docs[name] == keep[name]

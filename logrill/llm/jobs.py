@@ -44,7 +44,7 @@ def token_length_histogram(spark: SparkSession, folder: str, tokenizer_dir: str
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group it belongs to."""
     groups = simhash.near_duplicate_groups(simhash.fingerprints(read_table(spark, folder, "documents")))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

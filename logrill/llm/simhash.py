@@ -18,13 +18,14 @@ free bits together can't exceed ``d``, the whole run is linked at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logrill.llm.common import stored, whole_groups
 from logrill.llm.components import connected_components
@@ -60,18 +61,19 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a bigint) for every row."""
+                 text_col: str = "text", more: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``more`` and ``fingerprint`` (the 64 bits as a bigint) for every row."""
     ship_to_executors(docs.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t or b"", shingle_words) for t in batch["text"].to_pylist()),
                                  np.uint64, batch.num_rows)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(prints.view(np.int64))})
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", *more)}
+                                  | {"fingerprint": pa.array(prints.view(np.int64))})
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), *more, F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -155,13 +157,14 @@ def _counts_up(sizes: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_groups(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` from ``doc_id, fingerprint``.
+    """The rows of ``prints`` (``doc_id, fingerprint`` and others) with ``component_id`` and ``root``.
 
     ``component_id`` is the smallest doc_id among all documents that can be
     reached over links of at most ``max_bits`` differing bits, the document
     itself included.  Rows without a doc_id take part and are never the
-    smallest; a group of only such rows has component_id NULL.  Repeated rows
-    give repeated results, and no rows give none.
+    smallest; a group of only such rows has component_id NULL.  ``root`` is one
+    of the group's fingerprints and tells all groups apart.  Repeated rows give
+    repeated results, and no rows give none.
     """
     spark = prints.sparkSession
     ship_to_executors(spark)
@@ -188,5 +191,5 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     rooted = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
                       .select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    component = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(component, "fingerprint").select(*prints.columns, "component_id", "root")
