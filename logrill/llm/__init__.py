@@ -12,6 +12,9 @@ Each module holds one operator as functions from DataFrame to DataFrame:
 * ``packing``    - documents packed into sequences of fixed length
 * ``pages``      - main text of web pages
 * ``mixing``     - sources repeated or thinned to target weights
+* ``negatives``  - hard negatives of labelled vectors, by exact inner products
+* ``whitening``  - whitened principal components of vectors
+* ``bytepairs``  - byte-level BPE, texts to token ids and back
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -6,14 +6,16 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logrill.llm import exact, lengths, lines, mixing, packing, pages, quality, repeats, secrets, simhash
+from logrill.llm import (bytepairs, exact, lengths, lines, mixing, negatives, packing, pages, quality, repeats,
+                         secrets, simhash, vectors, whitening)
 from logrill.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def _tokenizer_file(folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer_file(folder: str | None, name: str = TOKENIZER) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +95,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     extracted = pages.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return extracted.select("page.page_id", "page.url", F.col("main_text").alias("text"),
                             F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    ranks = _tokenizer_file(tokenizer_dir, BYTE_PAIR_RANKS)
+    decoded = bytepairs.decode(bytepairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.  Every seventh vector has the next label, as noise."""
+    rows = read_table(spark, folder, "embeddings")
+    label = F.col("label").cast("bigint")
+    label = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    whole = vectors.whole_vectors(rows, scale=256).select("vec_id", label.alias("label"), "x")
+    return negatives.mine(whole, F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    rows = read_table(spark, folder, "embeddings")
+    return whitening.whiten(vectors.whole_vectors(rows, scale=64, shift=1_000_000), components=16)
