@@ -116,7 +116,8 @@ def largest_eigenpairs(symmetric: np.ndarray, many: int) -> tuple[np.ndarray, np
         low, high = _gap_below(spectrum, end - 1, size), min(low, 2 * largest)
         more = eigenpairs_within(symmetric, low, high, spectrum.above(low) - start)
         values, vectors = np.append(values, more[0]), np.hstack([vectors, more[1]])
-    return values[:many], vectors[:, :many]
+    # Vectors of different intervals are orthogonal but for rounding errors, which this removes.
+    return values[:many], np.linalg.qr(vectors[:, :many])[0]
 
 
 def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
