@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from logrill.llm.common import stored
@@ -26,6 +27,7 @@ NODES = 12              # quadrature points on the upper half of the contour
 PER_INTERVAL = 24       # eigenvalues to look for at a time
 SPAN = 8                # how many times the smallest of them the largest may be
 SAME = 1e-6             # eigenvalues that differ by less than this part stay in one interval
+GROUPS = 64             # totals that the driver receives of each sum over the rows
 ZERO = 1e-12            # eigenvalues below this part of the largest row sum are rounding errors
 
 
@@ -123,15 +125,20 @@ def largest_eigenpairs(symmetric: np.ndarray, many: int) -> tuple[np.ndarray, np
 def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """Sum over all rows of ``part``, which maps the vectors of a batch to a flat array.
 
-    Each task adds up its batches; only its total is shuffled.
+    Each task returns one total.  These are added up in ``GROUPS`` groups, so
+    that the driver gets a fixed number of them.
     """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(part(matrix(batch["x"])) for batch in batches if batch.num_rows)
         if not isinstance(total, int):
-            yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+            yield pa.record_batch({"part": [TaskContext.get().partitionId() % GROUPS], "total": [total]})
+
+    def add_up(totals: pa.Table) -> pa.Table:
+        return pa.table({"part": totals["part"][:1], "total": [matrix(totals["total"]).sum(axis=0)]})
 
-    totals = rows.select("x").mapInArrow(run, f"place bigint, value {kind}").groupBy("place").agg(F.sum("value"))
-    return np.array([value for _, value in sorted(totals.collect())])
+    schema = f"part bigint, total array<{kind}>"
+    totals = rows.select("x").mapInArrow(add, schema).groupBy("part").applyInArrow(add_up, schema).collect()
+    return np.sum([row["total"] for row in sorted(totals)], axis=0)
 
 
 def _squares(whole: np.ndarray) -> pa.Array:
