@@ -10,6 +10,10 @@ to the last occurrence and names match case-sensitively.
 Flat field maps parse into a VARIANT (``try_parse_json``); repeated names
 there need ``spark.sql.variant.allowDuplicateKeys=true``
 (see :func:`logrill.session.ensure_parse_settings`).
+
+The parsers turn a number with a fraction or an exponent into a float, so its
+text would come out changed (``1.50`` as ``1.5``).  Such numbers are therefore
+passed through the parsers as marked strings (:func:`mark_numbers`).
 """
 
 from __future__ import annotations
@@ -47,13 +51,39 @@ def holds_one_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(',"end"]'))) == 2, F.lit(False))
 
 
+# A character that valid JSON text can't contain as such, only escaped.
+_MARK = "\x03"
+_WRITTEN_NUMBER = (r"(?<![\w.+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0|-?[1-9][0-9]{18,})"
+                   r"(?![\w.+-])(?!\s*:)")
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with every number that a parser would rewrite (``1.50``, ``1e3``, ``-0``, 19 digits or more)
+    as a string of a mark and the number.
+
+    Text is cut at its quotation marks, so every other piece lies outside of
+    strings.  Escaped backslashes and quotation marks are put aside before.
+    """
+    aside = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    pieces = F.transform(F.split(aside, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.regexp_replace(piece, _WRITTEN_NUMBER, '"\\\\u0003$1"')).otherwise(piece))
+    marked = F.replace(F.replace(F.array_join(pieces, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(text.rlike(r"[:,\[]\s*-?(?:0|[0-9]+[.eE]|[0-9]{19})") & ~text.rlike("[\x01-\x03]"), marked).otherwise(text)
+
+
+def as_written(text: Column) -> Column:
+    """A value's text after parsing, its marked numbers as they were in the message."""
+    inside = F.regexp_replace(text, r'"\\u0003([^"]*)"', "$1")
+    return F.when(text.startswith(_MARK), F.substring(text, 2, 1 << 30)).when(text.contains("\\u0003"), inside).otherwise(text)
+
+
 def message_text(value: Column) -> Column:
     """A topic value (binary or string) as text; NULL stays NULL."""
     return value.cast("string")
 
 
 def parse_once(text: Column) -> Column:
-    """``try_parse_json(text)``, evaluated once per row.
+    """``try_parse_json`` of the text with marked numbers, evaluated once per row.
 
     Filters on decoded fields would otherwise be pushed below the projection
     that parses, copying the parse into every reference of the filter.  The
@@ -61,7 +91,7 @@ def parse_once(text: Column) -> Column:
     which keeps the optimizer from inlining it; the parse then runs once and
     every field is read from the stored variant.
     """
-    return F.when(F.spark_partition_id() >= 0, F.try_parse_json(text))
+    return F.when(F.spark_partition_id() >= 0, F.try_parse_json(mark_numbers(text)))
 
 
 def is_json_object(text: Column, variant: Column) -> Column:
@@ -93,6 +123,12 @@ def epoch_millis(node: Column) -> Column:
     string of an optional minus and digits; absent or null gives 0.  Anything
     else, or a value outside bigint, gives NULL (the message is bad).
     """
+    text = F.try_variant_get(node, "$", "string")
+    number = F.try_parse_json(F.substring(text, 2, 1 << 30))
+    return F.when(text.startswith(_MARK), _whole_number(number)).otherwise(_whole_number(node))
+
+
+def _whole_number(node: Column) -> Column:
     kind = F.schema_of_variant(node)
     as_text = F.try_variant_get(node, "$", "string")
     as_double = F.try_variant_get(node, "$", "double")
@@ -123,7 +159,7 @@ def parse_startup_record(text: Column, fields: Sequence[str] = STARTUP_TEXT_FIEL
     checks the whole object but skips the other values.  Spark cannot prune a
     ``from_json`` schema that has parse options, so callers name the fields
     they need."""
-    return F.when(F.spark_partition_id() >= 0, F.from_json(text, parse_schema(fields), _PARSE_OPTIONS))
+    return F.when(F.spark_partition_id() >= 0, F.from_json(mark_numbers(text), parse_schema(fields), _PARSE_OPTIONS))
 
 
 def ends_as_object(text: Column) -> Column:
@@ -136,7 +172,7 @@ def startup_record_columns(text: Column, record: Column,
                            fields: Sequence[str] = STARTUP_TEXT_FIELDS) -> dict[str, Column]:
     """The decoded record's columns (``fields`` and ``ts``) plus ``_valid``,
     from a message's text and its parsed record (:func:`parse_startup_record`)."""
-    columns = {name: record[name] for name in fields}
+    columns = {name: as_written(record[name]) for name in fields}
     columns["ts"] = epoch_millis(record["ts"])
     well_formed = (record.isNotNull() & record[_CORRUPT].isNull()
                    & F.is_valid_utf8(text) & ends_as_object(text) & holds_one_value(text))
@@ -145,22 +181,15 @@ def startup_record_columns(text: Column, record: Column,
 
 
 def json_value_text(node: Column) -> Column:
-    """A JSON value (as a variant) as text: a string without quotes, a number
-    as written in JSON (an integer as digits, a fractional or exponent number
-    as a float, ``12.0`` for a whole one), ``true``/``false``, objects and
-    arrays as compact JSON, null as NULL."""
+    """A JSON value (as a variant of text with marked numbers) as text: a
+    string without quotes, a number, ``true`` or ``false`` as written, objects
+    and arrays as compact JSON, null as NULL."""
     kind = F.schema_of_variant(node)
     text = F.try_variant_get(node, "$", "string")
-    # An integer literal within 64 bits parses as BIGINT, so a whole DECIMAL
-    # that fits a bigint was written with a fraction or exponent (12.0, 1e3).
-    whole_decimal = (kind.startswith("DECIMAL") & kind.endswith(",0)")
-                     & F.try_variant_get(node, "$", "bigint").isNotNull())
     return (F.when(kind == "VOID", F.lit(None).cast("string"))
-            .when(kind.isin("STRING", *_INTEGER_TYPES, "BOOLEAN"), text)
-            .when(whole_decimal, F.concat(text, F.lit(".0")))
-            .when(kind.startswith("DECIMAL"), text)
-            .when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(node, "$", "double").cast("string"))
-            .otherwise(F.to_json(node)))
+            .when(kind == "STRING", as_written(text))
+            .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), as_written(F.to_json(node)))
+            .otherwise(text))
 
 
 def json_field_map(text: Column, variant: Column) -> Column:

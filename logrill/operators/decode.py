@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from logrill.functions.records import (
-    STARTUP_FIELDS, STARTUP_TEXT_FIELDS, ends_as_object, json_field_map, message_text, parse_once, parse_startup_record,
-    startup_record_columns)
+    STARTUP_FIELDS, STARTUP_TEXT_FIELDS, ends_as_object, holds_one_value, json_field_map, message_text, parse_once,
+    parse_startup_record, startup_record_columns)
 from logrill.functions.text import keyed_line_parts
 from logrill.session import ensure_parse_settings
 from logrill.sources.tables import spread
@@ -71,7 +71,7 @@ def classify_startup_rejects(messages: DataFrame, value: str = "value",
     reason = (F.when(F.col("raw").isNull(), "null value")
               .when(~F.is_valid_utf8("raw"), "not utf-8")
               .when(F.col("_rec").isNull() | F.col("_rec._corrupt").isNotNull()
-                    | ~ends_as_object(F.col("raw")), "not one json object")
+                    | ~ends_as_object(F.col("raw")) | ~holds_one_value(F.col("raw")), "not one json object")
               .otherwise("bad ts"))
     return parsed.where(~columns[VALID]).select(*keep, reason.alias("reason"), "raw")
 

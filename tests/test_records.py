@@ -3,7 +3,7 @@
 import json
 
 from logrill.operators.decode import (
-    decode_keyed_lines, decode_startup, keyed_line_rejects, message_field_maps, startup_rejects)
+    classify_startup_rejects, decode_keyed_lines, decode_startup, keyed_line_rejects, message_field_maps, startup_rejects)
 from tests.brute import decode_startup as brute_decode
 
 # Message values, some deliberately malformed, made up for these tests.
@@ -74,6 +74,37 @@ def test_field_maps(spark):
     assert 4 not in got and 15 not in got and 20 not in got
 
 
+# Numbers in every place a message can have them, made up for this test.
+WRITTEN = ["1.50", "1e3", "-0", "0", "12.0", "2E+05", "0.10", "-7.250e-3", "123456789012345678901234567890123456789012", "-1.0"]
+
+
+def test_numbers_keep_their_text(spark):
+    values = ['{"uid": %s, "ext":{"k":[%s, "1.50, 2.0"],"s":"\\\\"},"mid":"a\\\" :1.50,", "vs":[ %s], "ts":5}' % (n, n, n) for n in WRITTEN]
+    messages = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "offset long, value binary")
+    decoded = {r.offset: r for r in decode_startup(messages, keep=("offset",)).collect()}
+    maps = {r.offset: r.fields for r in message_field_maps(messages, keep=("offset",)).collect()}
+    for i, number in enumerate(WRITTEN):
+        assert (decoded[i].uid, decoded[i].vs, decoded[i].mid) == (number, f"[{number}]", 'a" :1.50,')
+        assert maps[i] == {"uid": number, "ext": '{"k":[%s,"1.50, 2.0"],"s":"\\\\"}' % number, "mid": 'a" :1.50,',
+                           "vs": f"[{number}]", "ts": "5"}
+
+
+def test_marked_numbers_make_nothing_valid_and_count_as_times(spark):
+    times = {'{"ts":1.5e3}': 1500, '{"ts":-0}': 0, '{"ts":[1.0]}': None, '{"ts":01.0}': None, '{"ts":1.}': None,
+             '{1.5:2,"ts":3}': None, '{"ts":1.0.0}': None, '{"ts":1.5}': None, '{"ts":7.000}': 7, '{"a":1.5 2.5}': None}
+    messages = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(times)], "offset long, value binary")
+    decoded = {r.offset: r.ts for r in decode_startup(messages, keep=("offset",)).collect()}
+    assert [decoded.get(i) for i in range(len(times))] == list(times.values())
+
+
+def test_reject_reasons(spark):
+    values = [None, b"\xff", b"{bad", b'{"ts":1}{"ts":2}', b'{"ts":1} x', b'{"ts":"x"}', b'{"ts":1}', b"[1]"]
+    messages = spark.createDataFrame(list(enumerate(values)), "offset long, value binary")
+    reasons = {r.offset: r.reason for r in classify_startup_rejects(messages, keep=("offset",)).collect()}
+    broken = "not one json object"
+    assert reasons == {0: "null value", 1: "not utf-8", 2: broken, 3: broken, 4: broken, 5: "bad ts", 7: broken}
+
+
 # Key-time lines, several deliberately malformed.
 LINES = ["a 1000", "gate_01 1709528119726 ", " gate_01 1", "gate_00  17", "k\t5", "k 5\r", "", "k",
          "k +12", "k -3", "k 99999999999999999999", "k 7 extra tokens", "K 1.5", "ключ 42"]
