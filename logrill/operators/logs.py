@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from logrill.functions.fields import (
     BLANK_RUNS, field, fields, format_general, leading_number, pick_fields)
+from logrill.operators.scan import running_max
 
 
 def search(lines: DataFrame, pattern: str, value: str = "value", regex: bool = False,
@@ -65,3 +66,26 @@ def add_lines(lines: DataFrame, pattern: str, text: str, where: str = "after", v
 def change_lines(lines: DataFrame, pattern: str, text: str, value: str = "value") -> DataFrame:
     """Replace every line matching ``pattern`` by ``text``."""
     return lines.withColumn(value, F.when(F.col(value).rlike(pattern), F.lit(text)).otherwise(F.col(value)))
+
+
+ENTRY_START = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} "
+
+
+def entry_traces(lines: DataFrame, level: str) -> DataFrame:
+    """Log entries of one level with the lines that follow them, such as a stack trace.
+
+    An entry starts at a line with a date-time and runs up to the next such line
+    of its file.  Returns ``path, line_no, value`` of its first line, ``n_lines``
+    and the other lines in ``trace``, one newline between them.  A long file is
+    scanned in blocks, so an entry may begin in one and go on in another.
+    """
+    starts = F.col("value").rlike(ENTRY_START)
+    wanted = F.regexp_extract("value", ENTRY_START + "([^ ]*)", 1) == level
+    marked = lines.select("path", "line_no", "value",
+                          F.when(starts, F.struct("line_no", wanted.alias("wanted"))).alias("start"))
+    inside = running_max(marked, ["path"], ["path", "line_no"], "start", "entry").where("entry.wanted")
+    entries = inside.groupBy("path", F.col("entry.line_no").alias("line_no")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("at"), "value"))).alias("lines"))
+    rest = F.transform(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))), lambda line: line["value"])
+    return entries.select("path", "line_no", F.col("lines")[0]["value"].alias("value"),
+                          F.size("lines").cast("bigint").alias("n_lines"), F.array_join(rest, "\n").alias("trace"))

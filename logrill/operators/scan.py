@@ -85,6 +85,21 @@ def _running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Co
     return _drop_helpers(joined.withColumn(out, F.col("_sc_local") + F.col("_sc_before")))
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                before_row: bool = False, num_blocks: int | None = None) -> DataFrame:
+    """Add ``out`` = the largest ``value`` over rows of the same key up to this
+    one, which ``before_row`` leaves out."""
+    keyed, kk = _surrogates(df, keys)
+    blocks = with_blocks(keyed, order, num_blocks)
+    group = [_BLOCK, *kk]
+    upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before_row else 0)
+    before = Window.partitionBy(*kk).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.groupBy(*group).agg(F.max(value).alias("_sc_max")).select(
+        *group, F.max("_sc_max").over(before).alias("_sc_before"))
+    joined = blocks.withColumn("_sc_local", F.max(value).over(upto)).join(carry, on=group, how="inner")
+    return _drop_helpers(joined.withColumn(out, F.greatest("_sc_local", "_sc_before")))
+
+
 def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], out: str,
                       num_blocks: int | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` over all rows strictly before this one

@@ -6,10 +6,10 @@ log file, with its path and line number) and returns rows of the same grain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logrill.functions.fields import COMMA, SPACE_OR_COMMA
-from logrill.operators.logs import delete_lines, derive_fields, extract_fields, rewrite, search
+from logrill.operators.logs import delete_lines, derive_fields, entry_traces, extract_fields, rewrite, search
 from logrill.sources.tables import read_table
 from logrill.sources.text import read_text_tree
 
@@ -20,6 +20,10 @@ DEVICE_ID = r"mid_[0-9]+"         # device ids to mask
 DEVICE_MASK = "mid_*"
 STACK_FRAME = r"^\tat "            # stack-frame lines of an exception
 
+# client word word [day/month/year:time offset] "method target protocol" status size; the offset is 18 hours at most
+REQUEST = (r'^([^ "]+) [^ "]+ [^ "]+ \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}(?::[0-9]{2}){3}) '
+           r'([+-])(?=0[0-9]|1[0-7]|1800)([0-9]{2})([0-5][0-9])\] "[^ "]+ ([^ "?]*)(?<!")[^ "]* [^ "]+" ([0-9]{3}) ([0-9]+|-)\z')
+
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
@@ -67,6 +71,33 @@ def search_log_tree(spark: SparkSession, root: str, text: str = "ERROR") -> Data
     return search(lines, text).select(*POSITION, "value")
 
 
+def error_traces(spark: SparkSession, root: str) -> DataFrame:
+    """Every ERROR entry in every file below ``root``, recursively, with the
+    exception and stack lines that follow it."""
+    lines = read_text_tree(spark, root, strip_cr=False).withColumnRenamed("file_path", "path")
+    return entry_traces(lines, "ERROR")
+
+
+def table_error_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from the table of log lines."""
+    return entry_traces(log_lines(spark, folder), "ERROR")
+
+
+def access_traffic_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, distinct clients, server failures and bytes sent, per endpoint and hour (UTC)."""
+    part = {name: F.regexp_extract("value", REQUEST, i + 1) for i, name in enumerate(
+        ["client", "time", "sign", "hours", "minutes", "endpoint", "status", "size"])}
+    shift = (part["hours"].cast("int") * 60 + part["minutes"].cast("int")) * F.when(part["sign"] == "-", -60).otherwise(60)
+    seconds = F.unix_seconds(F.try_to_timestamp(part["time"], F.lit("dd/MMM/yyyy:HH:mm:ss"))) - shift
+    requests = log_lines(spark, folder).where(F.col("value").rlike(REQUEST)).select(
+        part["endpoint"].alias("endpoint"), (F.floor(seconds / 3600) * 3_600_000).alias("hour_start_ms"),
+        part["client"].alias("client"), part["status"].startswith("5").alias("failed"),
+        F.when(part["size"] == "-", 0).otherwise(part["size"].try_cast("bigint")).alias("size"))
+    return (requests.where("hour_start_ms IS NOT NULL AND size IS NOT NULL").groupBy("endpoint", "hour_start_ms")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("clients"),
+                 F.count_if("failed").alias("failures"), F.sum("size").alias("bytes")))
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over the table ``server_log_lines``.
 
@@ -108,3 +139,26 @@ REWRITE_SQL = """
 DELETE_LINES_SQL = """
     SELECT path, line_no, value FROM server_log_lines WHERE NOT starts_with(value, chr(9) || 'at ')
 """
+
+ERROR_TRACES_SQL = """
+    SELECT path, min(line_no) AS line_no, arg_min(value, line_no) AS value, count(*) AS n_lines,
+           coalesce(string_agg(value, chr(10) ORDER BY line_no) FILTER (WHERE line_no > entry), '') AS trace
+    FROM (SELECT *, max(CASE WHEN starts THEN line_no END) OVER (PARTITION BY path ORDER BY line_no) AS entry
+          FROM (SELECT *, regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} ') AS starts
+                FROM server_log_lines))
+    WHERE entry IS NOT NULL GROUP BY path, entry
+    HAVING split_part(arg_min(value, line_no), ' ', 3) = 'ERROR'
+"""
+
+ACCESS_TRAFFIC_SQL = r"""
+    SELECT split_part(r.target, '?', 1) AS endpoint, epoch_ms(date_trunc('hour', t - to_minutes(
+               CAST(r.sign || '1' AS INTEGER) * (CAST(r.hours AS INTEGER) * 60 + CAST(r.minutes AS INTEGER))))) AS hour_start_ms,
+           count(*) AS requests, count(DISTINCT r.client) AS clients,
+           count(*) FILTER (WHERE r.status BETWEEN '500' AND '599') AS failures,
+           CAST(sum(CASE WHEN r.size = '-' THEN 0 ELSE TRY_CAST(r.size AS BIGINT) END) AS BIGINT) AS bytes
+    FROM (SELECT r, TRY_STRPTIME(r.time, '%d/%b/%Y:%H:%M:%S') AS t
+          FROM (SELECT regexp_extract(value, '^([^ "]+) [^ "]+ [^ "]+ \[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "[^ "]+ ([^ "]+) [^ "]+" ([0-9]{3}) ([0-9]+|-)$',
+                       ['client', 'time', 'sign', 'hours', 'minutes', 'target', 'status', 'size']) AS r FROM server_log_lines)
+          WHERE r.client <> '' AND r.hours || r.minutes <= '1800')
+    WHERE t IS NOT NULL AND (r.size = '-' OR TRY_CAST(r.size AS BIGINT) IS NOT NULL) GROUP BY ALL
+"""

@@ -288,7 +288,7 @@ _RECORDS = f"""
           GROUP BY o.partition, o."offset", o.timestamp)
 """
 
-_VALID = f"SELECT * FROM ({_RECORDS}) WHERE ts IS NOT NULL"
+_VALID = VALID_MESSAGES_SQL = f"SELECT * FROM ({_RECORDS}) WHERE ts IS NOT NULL"
 
 RECORDS_SQL = f"""
     SELECT partition, "offset", {", ".join(f'"{c}"' for c in STARTUP_FIELDS)} FROM ({_VALID})

@@ -9,11 +9,12 @@ stays open.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logrill.functions.buckets import bucket_label
+from logrill.operators.scan import running_total
 
 ARCHIVE_SCHEMA = StructType([StructField("value", StringType()), StructField("bucket", StringType())])
 
@@ -93,6 +94,39 @@ def messages_for_byte_limit(entries: DataFrame, max_bytes: int, value: str = "va
     return max(1, int(max_bytes // max(mean or 1.0, 1.0)))
 
 
+def by_file_size(entries: DataFrame, max_bytes: int) -> DataFrame:
+    """``bucket, value`` with one partition for each file to write.
+
+    No file exceeds ``max_bytes`` unless a single entry does, and at most one of a
+    bucket is less than half full.  Entries of up to a quarter of the limit go by
+    the bytes before them in their bucket, three quarters of the limit to a
+    file.  Of larger ones those over half the limit stand alone, and the others
+    share a file by two.  This leaves two files less than half full at most,
+    which become one.
+    """
+    size = F.octet_length("value").cast("bigint") + 1
+    kind = F.when(size * 4 <= max_bytes, 0).when(size * 2 <= max_bytes, 1).otherwise(2)
+    rows = entries.select("bucket", "value", size.alias("_size"), kind.alias("_kind"),
+                          F.monotonically_increasing_id().alias("_row"))
+    small = F.col("_kind") == 0
+    rows = running_total(rows.withColumn("_weight", F.when(small, F.col("_size")).otherwise(1)),
+                         ["bucket", "_kind"], ["_row"], "_weight", "_upto")
+    share = F.when(small, 3 * max_bytes // 4).otherwise(3 - F.col("_kind"))
+    rows = rows.withColumn("_part", F.floor((F.col("_upto") - F.col("_weight")) / share))
+
+    parts = rows.groupBy("bucket", "_kind", "_part").agg((F.sum("_size") * 2 < max_bytes).alias("_low"))
+    bucket = Window.partitionBy("bucket")
+    last = F.count(F.lit(1)).over(bucket) - F.when(F.count_if("_low").over(bucket) > 1, 1).otherwise(0)
+    place = F.row_number().over(bucket.orderBy("_low", "_kind", "_part"))
+    parts = parts.select("bucket", "_kind", "_part", F.least(place, last).alias("_place"), last.alias("_files"))
+    buckets = parts.groupBy("bucket").agg(F.max("_files").alias("_files"))
+    files = buckets.agg(F.sum("_files")).first()[0] or 1
+    before = F.sum("_files").over(Window.orderBy("bucket")) - F.col("_files")
+    parts = parts.drop("_files").join(buckets.select("bucket", before.alias("_before")), "bucket")
+    number = (F.col("_before") + F.col("_place") - 1).cast("int")
+    return rows.join(parts, ["bucket", "_kind", "_part"]).repartitionById(files, number).select("bucket", "value")
+
+
 def read_archive(spark: SparkSession, path: str, first_bucket: str | None = None,
                  last_bucket: str | None = None) -> DataFrame:
     """Lines of an archive with their bucket.  Bucket bounds become partition
@@ -119,7 +153,7 @@ _KEY_DIR = "_key"
 _NAME_CHARACTERS = 40
 
 
-def _key_folder(key: str):
+def key_folder(key: str):
     """Folder value for a key: ``n`` for NULL, ``v`` + the value otherwise, so
     NULL and the empty string get folders of their own.  A long value is cut,
     and a digest of the whole keeps its folder apart."""
@@ -133,7 +167,7 @@ def write_grouped_by_key(df: DataFrame, key: str, path: str, max_rows_per_file:
     """Write rows so that all rows of one key lie in one output partition (a
     folder).  Rows are not shuffled: every task writes its share of a key into
     that key's folder, so a key holding much of the data is written in parallel."""
-    writer = df.withColumn(_KEY_DIR, _key_folder(key)).write.mode("overwrite").partitionBy(_KEY_DIR)
+    writer = df.withColumn(_KEY_DIR, key_folder(key)).write.mode("overwrite").partitionBy(_KEY_DIR)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
     writer.parquet(path)
