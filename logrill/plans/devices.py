@@ -10,6 +10,7 @@ replaces only the partitions it changes, and a second one changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logrill.functions.records import STARTUP_FIELDS
 from logrill.operators.decode import VALID, decode_startup
@@ -17,6 +18,8 @@ from logrill.plans import exports, startup
 from logrill.session import work_dir
 from logrill.sinks.files import key_folder
 from logrill.sinks.versions import VersionedTable, partition_of, upsert
+from logrill.sources.topic import table_topic
+from logrill.streaming.jobs import run_until_caught_up
 
 DEVICE_PARTITIONS = 16
 POSITION = "timestamp timestamp, partition int, offset bigint"
@@ -49,9 +52,9 @@ def _candidates(rows: DataFrame, source: str) -> DataFrame:
 def device_table_refresh_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Load the exports into the device table, then bring it up to date from the topic."""
     table = device_table(path or f"{work_dir(spark, 'devices')}/table")
-    upsert(table, _candidates(exports.loaded_rows(spark, folder), "export"), "mid", "seen")
+    upsert(table, _candidates(exports.loaded_rows(spark, folder), "export"), ["mid"], "seen")
     messages = startup.decoded(spark, folder, fields=("mid", "uid", "ch", "area"))
-    upsert(table, _candidates(messages, "topic"), "mid", "seen")
+    upsert(table, _candidates(messages, "topic"), ["mid"], "seen")
     return table.read(spark).select("mid", "uid", "ch", "area", "ts", "source")
 
 
@@ -123,6 +126,41 @@ def startup_clean_table_job(spark: SparkSession, folder: str, path: str | None =
     return clean_startups(spark, folder, path).select("partition", "offset", *STARTUP_FIELDS, "copies")
 
 
+# ---------------------------------------------------------- first of each day
+
+ACTIVE = ("mid string, logDate string, logHour string, ch string, area string, ts bigint, partition int, offset bigint, "
+          "arrival struct<timestamp: timestamp, partition: int, offset: bigint>, day string")
+
+
+def daily_active_devices(messages: DataFrame, path: str) -> tuple[StreamingQuery, VersionedTable]:
+    """Keep each device's first start-up of every day while ``messages``, a stream, comes in.
+
+    First is by arrival order, also where a micro-batch brings an earlier message
+    later; the row then gives way.  A micro-batch that is repeated after a stop
+    changes nothing.
+    """
+    table = VersionedTable(f"{path}/table", ACTIVE, "day")
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        records = decode_startup(batch, keep=("timestamp", "partition", "offset"),
+                                 fields=("mid", "logDate", "logHour", "ch", "area"))
+        arrival = F.struct(F.col("timestamp").cast("timestamp").alias("timestamp"), "partition", "offset")
+        rows = records.where("mid != '' AND logDate != ''").withColumn("arrival", arrival)
+        upsert(table, rows.withColumn("day", key_folder("logDate")), ["mid", "logDate"], "arrival", smallest=True)
+
+    query = (messages.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(process)
+                     .trigger(availableNow=True).start())
+    return query, table
+
+
+def startup_daily_active_devices_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Each device's first start-up of every day, from the topic as a stream."""
+    topic = table_topic(folder, startup.TABLE)
+    query, table = daily_active_devices(topic.read_stream(spark), path or work_dir(spark, "daily-active"))
+    run_until_caught_up(query)
+    return table.read(spark).select("mid", "logDate", "logHour", "ch", "area", "ts", "partition", "offset")
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over the tables ``startup_messages`` and ``export_lines``.
 
@@ -143,3 +181,9 @@ CLEAN_STARTUPS_SQL = f"""
     FROM ({startup.VALID_MESSAGES_SQL}) v JOIN startup_messages m USING (partition, "offset")
     QUALIFY row_number() OVER (PARTITION BY m.key, m.value ORDER BY m.timestamp, partition, "offset") = 1
 """
+
+DAILY_ACTIVE_SQL = f"""
+    SELECT mid, "logDate", "logHour", ch, area, ts, partition, "offset" FROM ({startup.VALID_MESSAGES_SQL})
+    WHERE mid <> '' AND "logDate" <> ''
+    QUALIFY row_number() OVER (PARTITION BY mid, "logDate" ORDER BY timestamp, partition, "offset") = 1
+"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from logrill.operators.decode import decode_startup
 from logrill.operators.windows import window_end
 from logrill.plans import startup, ticks, words
 from logrill.session import work_dir
 from logrill.sources.topic import table_topic
+from logrill.streaming.closing import ClosingWindows
 from logrill.streaming.jobs import (
     EPOCH, EpochTable, WindowParts, copy_topic, fan_out_startup, final_word_totals, live_window_counts,
     replay_startup_hours, replay_tick_windows, run_until_caught_up, running_word_counts,
@@ -123,3 +125,36 @@ def startup_tumbling_counts_native(spark: SparkSession, folder: str, delay: str
         F.col("timestamp").cast("timestamp").alias("timestamp"), "ch")
     run_until_caught_up(tumbling_counts_stream(records, f"{out}/data", f"{out}/checkpoint", delay=delay))
     return spark.read.parquet(f"{out}/data")
+
+
+def startup_hourly_active_devices(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Active devices per channel and event-time hour, from the topic as a stream
+    that arrives in order.  An hour closes for good once every partition has
+    passed it by one hour; hours still open at the end come last."""
+    out = path or work_dir(spark, "hourly-devices")
+    topic = table_topic(folder, startup.TABLE)
+    partitions = [row["partition"] for row in topic.read(spark).select("partition").distinct().collect()]
+
+    def devices(held: DataFrame) -> DataFrame:
+        return held.where("mid != ''").groupBy("ch", F.col("window_start_ms").alias("hour_start_ms")).agg(
+            F.count(F.lit(1)).alias("devices"))
+
+    windows = ClosingWindows(f"{out}/data", "ts", startup.ARRIVAL, startup.HOUR_MS, startup.HOUR_MS, ["ch", "mid"], devices,
+                             "partition", partitions)
+    records = decode_startup(topic.read_stream(spark), keep=tuple(startup.ARRIVAL), fields=("ch", "mid"))
+    run_until_caught_up(windows.start(records, f"{out}/checkpoint"))
+    return windows.results(spark)
+
+
+# DuckDB statement over the table ``startup_messages``.  An hour's closing is the
+# first position at which the last partition has sent a late enough time.
+HOURLY_DEVICES_SQL = f"""
+    WITH m AS (SELECT *, ts - (((ts % 3600000) + 3600000) % 3600000) AS hour,
+                      row_number() OVER (ORDER BY timestamp, partition, "offset") AS i FROM ({startup.VALID_MESSAGES_SQL})),
+    reached AS (SELECT h.hour, m.partition, min(m.i) AS i FROM (SELECT DISTINCT hour FROM m) h
+                JOIN m ON m.ts - 3600000 >= h.hour + 3599999 GROUP BY ALL),
+    closings AS (SELECT hour, max(i) AS i FROM reached GROUP BY hour
+                 HAVING count(*) = (SELECT count(DISTINCT partition) FROM startup_messages))
+    SELECT ch, m.hour AS hour_start_ms, count(DISTINCT mid) AS devices FROM m LEFT JOIN closings c USING (hour)
+    WHERE mid <> '' AND (c.i IS NULL OR m.i <= c.i) GROUP BY ALL
+"""

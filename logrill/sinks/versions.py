@@ -10,6 +10,7 @@ older versions stay readable for jobs that began before.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -81,20 +82,21 @@ def partition_of(key: str, many: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(many)).cast("string")
 
 
-def upsert(table: VersionedTable, rows: DataFrame, key: str, order: str) -> None:
-    """Insert rows with new keys and replace those that are smaller in ``order``.
+def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: str, smallest: bool = False) -> None:
+    """Insert rows with new keys and replace those of smaller ``order``, or of larger if the ``smallest`` stays.
 
-    Only partitions with such rows are written; without any, the table keeps its
-    version.  A key that holds much of ``rows`` is reduced before it is shuffled.
+    Keys are not NULL.  Only partitions with such rows are written; without any,
+    the table keeps its version.  A key that holds much of ``rows`` is reduced
+    before it is shuffled.
     """
     spark = rows.sparkSession
-    largest = F.max_by(F.struct(*[c for c in table.schema.names if c != key]), order).alias("row")
-    best = rows.groupBy(key).agg(largest).select(key, "row.*")
-    known = table.read(spark).select(F.col(key).alias("_key"), F.col(order).alias("_known"))
-    news = best.join(known, F.col(key) == F.col("_key"), "left").where(
-        F.col("_key").isNull() | (F.col(order) > F.col("_known"))).drop("_key", "_known").persist()
+    others = F.struct(*[c for c in table.schema.names if c not in keys])
+    best = rows.groupBy(*keys).agg((F.min_by if smallest else F.max_by)(others, order).alias("row")).select(*keys, "row.*")
+    known = table.read(spark).select(*keys, F.col(order).alias("_known"))
+    beats = F.col(order) < F.col("_known") if smallest else F.col(order) > F.col("_known")
+    news = best.join(known, list(keys), "left").where(F.col("_known").isNull() | beats).drop("_known").persist()
     touched = {row[0] for row in news.select(table.partition).distinct().collect()}
     if touched:
-        rest = table.read(spark, only=touched).join(news.select(key), key, "left_anti")
+        rest = table.read(spark, only=touched).join(news.select(*keys), list(keys), "left_anti")
         table.replace(rest.unionByName(news))
     news.unpersist()

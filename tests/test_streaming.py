@@ -1,10 +1,17 @@
 """Streaming jobs against their batch results, across micro-batches and restarts."""
 
+import collections
 import os
+import random
+
+import duckdb
+from pyspark.sql import functions as F
 
 from logrill.operators.decode import decode_startup
 from logrill.operators.scan import running_count
+from logrill.plans import devices, streams
 from logrill.sources.topic import TopicSource
+from logrill.streaming.closing import ClosingWindows
 from logrill.streaming.jobs import (
     final_word_totals, replay_tick_windows, run_until_caught_up, running_word_counts, fan_out_startup,
     window_sets_from_kept)
@@ -14,8 +21,11 @@ from tests.brute import replay
 
 def _feed(spark, rows, schema, folder, files, order):
     """Write rows as several Parquet files that arrive in ``order``."""
-    df = spark.createDataFrame(rows, schema)
-    df.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(folder)
+    return _feed_table(spark.createDataFrame(rows, schema), folder, files, [order])
+
+
+def _feed_table(df, folder, files, order):
+    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(folder)
     parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
     for i, name in enumerate(parts):
         os.utime(os.path.join(folder, name), (1_600_000_000 + i, 1_600_000_000 + i))
@@ -152,3 +162,57 @@ def test_micro_batches_release_their_scan_tables(spark, scratch):
     assert after <= before
     snapshots = [d for d in os.listdir(os.path.join(scratch, "fan4", "totals")) if d.startswith("epoch=")]
     assert 1 <= len(snapshots) <= 2
+
+
+def _counted(held):
+    return held.groupBy("key", "window_start_ms").agg(F.sum("n").alias("n"))
+
+
+def test_windows_close_once_however_the_feed_is_cut(spark, scratch):
+    """Against a plain replay, with a stop after every file; each window is emitted once."""
+    rng = random.Random(3)
+    rows = [(i, rng.randrange(3), rng.choice("ab"), i * 40 - rng.choice([0, 0, 0, 300, 2500, 9000, -4000 * (i % 97 == 0)]))
+            for i in range(900)]
+    progress, kept = {}, collections.Counter()
+    for _, source, key, ts in rows:
+        start = ts - ts % 1000
+        if len(progress) < 3 or start + 999 > min(progress.values()) - 500:
+            kept[key, start] += 1
+        progress[source] = max(ts, progress.get(source, ts))
+    schema = "seq long, source int, key string, ts long"
+    for files in (1, 5):
+        out, feed = f"{scratch}/{files}", f"{scratch}/feed{files}"
+        topic = _feed(spark, rows, schema, feed, files, "seq")
+        windows = ClosingWindows(out, "ts", ["seq"], 1000, 500, ["key"], _counted, "source", [0, 1, 2])
+        stream = topic.read_stream(spark)
+        run_until_caught_up(windows.start(stream, f"{out}-checkpoint"))
+        found = windows.results(spark).collect()
+        assert len(found) == len(kept) and {(r.key, r.window_start_ms): r.n for r in found} == kept
+    assert windows.closed.read(spark).select("epoch").distinct().count() > 1
+    # What is carried doesn't hold closed windows.
+    open_starts = {r[0] for r in windows.open.read(spark).where("epoch = 4").select("window_start_ms").collect()}
+    assert open_starts and min(open_starts) + 999 > min(progress.values()) - 500
+
+
+def test_hourly_devices_equal_the_reference_sql(spark, sf_small, scratch):
+    table = spark.read.parquet(f"{sf_small}/startup_messages.parquet")
+    _feed_table(table, f"{scratch}/startup_messages.parquet", 4, ["timestamp", "partition", "offset"])
+    got = collections.Counter(map(tuple, streams.startup_hourly_active_devices(spark, scratch).collect()))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW startup_messages AS SELECT * FROM read_parquet('{sf_small}/startup_messages.parquet')")
+    assert got == collections.Counter(con.execute(streams.HOURLY_DEVICES_SQL).fetchall())
+    again = streams.startup_hourly_active_devices(spark, scratch, f"{scratch}/kept").collect()
+    assert sorted(again, key=str) == sorted(
+        streams.startup_hourly_active_devices(spark, scratch, f"{scratch}/kept").collect(), key=str)
+
+
+def test_first_startup_of_a_day_gives_way_to_an_earlier_one(spark, sf_small, scratch):
+    """Files arrive in reverse order, then again after a restart."""
+    table = spark.read.parquet(f"{sf_small}/startup_messages.parquet").withColumn("back", -F.unix_millis("timestamp"))
+    _feed_table(table, f"{scratch}/startup_messages.parquet", 3, ["back"])
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW startup_messages AS SELECT * FROM read_parquet('{sf_small}/startup_messages.parquet')")
+    want = collections.Counter(con.execute(devices.DAILY_ACTIVE_SQL).fetchall())
+    for _ in range(2):
+        rows = devices.startup_daily_active_devices_job(spark, scratch, f"{scratch}/active").collect()
+        assert collections.Counter(map(tuple, rows)) == want

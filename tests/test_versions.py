@@ -44,10 +44,10 @@ def test_a_write_that_stops_midway_changes_nothing(spark, scratch):
 def test_upsert_keeps_the_larger_row_and_skips_what_is_known(spark, scratch):
     table = VersionedTable(f"{scratch}/t", "key string, at int, part string", "part")
     first = spark.createDataFrame([("k", 1, "p"), ("k", 5, "p"), ("m", 2, "q")], "key string, at int, part string")
-    upsert(table, first, "key", "at")
-    upsert(table, first, "key", "at")
+    upsert(table, first, ["key"], "at")
+    upsert(table, first, ["key"], "at")
     assert table.versions(spark) == [1]
-    upsert(table, spark.createDataFrame([("k", 4, "p"), ("m", 3, "q"), ("n", 1, "q")], first.schema), "key", "at")
+    upsert(table, spark.createDataFrame([("k", 4, "p"), ("m", 3, "q"), ("n", 1, "q")], first.schema), ["key"], "at")
     assert _rows(table, spark) == [("k", 5, "p"), ("m", 3, "q"), ("n", 1, "q")]
     assert table.partitions(spark) == {"p": "version=1/part=p", "q": "version=2/part=q"}
 
