@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logrill.operators.decode import decode_startup
+from logrill.operators.decode import decode_keyed_lines, decode_startup
 from logrill.operators.windows import window_end
 from logrill.plans import startup, ticks, words
 from logrill.session import work_dir
@@ -41,12 +41,13 @@ def streaming_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return final_word_totals(spark, f"{out}/data")
 
 
-def startup_channel_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+def startup_channel_totals_job(spark: SparkSession, folder: str, in_order: bool = False) -> DataFrame:
     """Running start-up totals per channel kept in a hash and published as
-    ``ch:count`` payloads; returns the hash after all input."""
+    ``ch:count`` payloads; returns the hash after all input.  A topic that
+    arrives in order is published while it comes in."""
     out = work_dir(spark, "channel-totals")
     messages = table_topic(folder, startup.TABLE).read_stream(spark)
-    query, fan = fan_out_startup(messages, f"{out}/data", f"{out}/checkpoint", sinks=("hash", "topic"))
+    query, fan = fan_out_startup(messages, f"{out}/data", f"{out}/checkpoint", sinks=("hash", "topic"), in_order=in_order)
     run_until_caught_up(query)
     fan.publish(spark)
     return fan.hash_entries(spark)
@@ -68,8 +69,22 @@ def startup_multi_sink_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(list(delivered.items()), "sink string, rows bigint")
 
 
+def window_sets_in_order(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Window sets of a key-time feed that arrives in order: each is emitted once, when the watermark passes its end."""
+    out = path or work_dir(spark, "tick-windows")
+
+    def sets(held: DataFrame) -> DataFrame:
+        return held.groupBy("key", "window_start_ms").agg(F.sort_array(F.collect_list("ts")).alias("ts_set")).select(
+            "key", "window_start_ms", window_end(F.col("window_start_ms"), ticks.WINDOW_MS), "ts_set")
+
+    windows = ClosingWindows(f"{out}/data", "ts", ["seq"], ticks.WINDOW_MS, ticks.DELAY_MS, ["key", "ts"], sets)
+    events = decode_keyed_lines(table_topic(folder, ticks.TABLE).read_stream(spark))
+    run_until_caught_up(windows.start(events, f"{out}/checkpoint"))
+    return windows.results(spark)
+
+
 def event_time_window_sets_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Window sets of the key-time feed, replayed exactly as a stream."""
+    """Window sets of the key-time feed, replayed exactly from all that has arrived, in whatever order."""
     out = work_dir(spark, "tick-windows")
     lines = table_topic(folder, ticks.TABLE).read_stream(spark)
     query, replay = replay_tick_windows(lines, f"{out}/data", f"{out}/checkpoint",
@@ -78,8 +93,34 @@ def event_time_window_sets_job(spark: SparkSession, folder: str) -> DataFrame:
     return window_sets_from_kept(replay.kept_rows(spark), ticks.WINDOW_MS)
 
 
+def counts_in_order(spark: SparkSession, folder: str, ts: str, size_ms: int, delay_ms: int,
+                    path: str | None = None) -> DataFrame:
+    """Start-ups per channel and window of ``ts``, or of the message clock, from a
+    topic that arrives in order; each window is emitted once, when it is complete."""
+    out = path or work_dir(spark, "closing-counts")
+
+    def counts(held: DataFrame) -> DataFrame:
+        return held.select("ch", "window_start_ms", window_end(F.col("window_start_ms"), size_ms), "n")
+
+    windows = ClosingWindows(f"{out}/data", ts, startup.ARRIVAL, size_ms, delay_ms, ["ch"], counts)
+    run_until_caught_up(windows.start(startup.clock_ms(startup.decoded_stream(spark, folder, fields=("ch",))),
+                                      f"{out}/checkpoint"))
+    return windows.results(spark)
+
+
+def hourly_counts_in_order(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Start-ups per channel and event-time hour under a one-hour watermark."""
+    return counts_in_order(spark, folder, "ts", startup.HOUR_MS, startup.HOUR_MS, path)
+
+
+def tumbling_counts_in_order(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Start-ups per channel per 10 seconds of the message clock.  A window is
+    complete with the first message after it."""
+    return counts_in_order(spark, folder, "clock", 10_000, 1, path)
+
+
 def startup_event_time_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Start-ups per channel and event-time hour, from the topic as a stream."""
+    """Start-ups per channel and event-time hour, replayed exactly from all that has arrived, in whatever order."""
     out = work_dir(spark, "startup-hours")
     messages = table_topic(folder, startup.TABLE).read_stream(spark)
     query, replay = replay_startup_hours(messages, f"{out}/data", f"{out}/checkpoint", startup.HOUR_MS)

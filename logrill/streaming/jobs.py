@@ -29,10 +29,13 @@ from logrill.operators.scan import running_count
 from logrill.operators.text import tokenize
 from logrill.operators.windows import event_time_windows, tumbling_counts, window_end
 from logrill.sinks.files import labelled_line
-from logrill.sinks.services import folder_client_factory, index_documents, send_in_bulks
+from logrill.sinks.services import (
+    folder_client_factory, hash_entries, index_documents, key_count_payloads, send_hash_entries, send_in_bulks)
+from logrill.sources.topic import arrival_order
 from logrill.functions.records import STARTUP_FIELDS
 
 EPOCH = "epoch"
+ARRIVAL = arrival_order()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -301,9 +304,11 @@ def window_sets_from_kept(kept: DataFrame, size_ms: int) -> DataFrame:
 class StartupFanOut:
     """One pass over the start-up topic feeding up to four sinks per micro-batch.
 
-    * ``hash``: running total per channel (``channel_count``), overwritten;
-    * ``topic``: a ``ch:count`` payload per message, in arrival order, published
-      by :meth:`publish` from all messages that have landed;
+    * ``hash``: running total per channel (``channel_count``); each micro-batch
+      sets the fields of the channels it holds;
+    * ``topic``: a ``ch:count`` payload per message, in arrival order.  If messages
+      come in that order (``in_order``), each micro-batch publishes its own;
+      otherwise :meth:`publish` does so for all messages that have landed;
     * ``index``: one JSON document per record, sent in bulks of 10;
     * ``table``: mid, uid, ch, area, ts appended per record.
 
@@ -313,7 +318,9 @@ class StartupFanOut:
     """
 
     def __init__(self, out: str, sinks: Sequence[str] = ("hash", "topic", "index", "table"),
-                 hash_name: str = "channel_count", topic: str = "channel_sum", index_name: str = "test_esink"):
+                 hash_name: str = "channel_count", topic: str = "channel_sum", index_name: str = "test_esink",
+                 in_order: bool = False):
+        self.in_order = in_order
         self.out, self.sinks = out.rstrip("/"), set(sinks)
         self.hash_name, self.topic, self.index_name = hash_name, topic, index_name
         self.totals = EpochTable(f"{self.out}/totals", keep_last=2)
@@ -326,9 +333,11 @@ class StartupFanOut:
         marked = decode_startup(messages, keep=keep, on_bad="mark").persist()
         valid = marked.where(F.col(VALID)).drop(VALID, "value")
         self.rejects.write(marked.where(~F.col(VALID)).select("partition", "offset", "value"), epoch_id)
-        if "hash" in self.sinks:
+        if self.in_order and "topic" in self.sinks:
+            self._publish_batch(valid, epoch_id)
+        if "hash" in self.sinks or self.in_order:
             self._totals(messages.sparkSession, valid, epoch_id)
-        if "topic" in self.sinks:
+        if "topic" in self.sinks and not self.in_order:
             self.landed.write(valid.select("partition", "offset", "timestamp", "ch"), epoch_id)
         if "index" in self.sinks:
             docs = index_documents(valid, self.index_name, STARTUP_FIELDS)
@@ -341,19 +350,39 @@ class StartupFanOut:
         totals = valid.groupBy("ch").agg(F.count(F.lit(1)).alias("total"))
         previous = self.totals.latest_before(spark, epoch_id)
         if previous is not None:
-            totals = totals.unionByName(previous).groupBy("ch").agg(F.sum("total").alias("total"))
-        self.totals.write(totals, epoch_id)
+            totals = totals.withColumn("here", F.lit(True)).unionByName(previous.withColumn("here", F.lit(False)))
+            totals = totals.groupBy("ch").agg(F.sum("total").alias("total"), F.bool_or("here").alias("here"))
+        else:
+            totals = totals.withColumn("here", F.lit(True))
+        totals = totals.persist()
+        self.totals.write(totals.drop("here"), epoch_id)
+        if "hash" in self.sinks:
+            send_hash_entries(hash_entries(totals.where("here"), self.hash_name, "ch", "total"),
+                              folder_client_factory(f"{self.out}/hash/{EPOCH}={epoch_id}"))
+        totals.unpersist()
+
+    def _payloads(self, counted: DataFrame) -> DataFrame:
+        return key_count_payloads(counted.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+                                                 "ch", "n"), "ch", "n", self.topic, keep=("src_partition", "src_offset"))
+
+    def _publish_batch(self, valid: DataFrame, epoch_id: int) -> None:
+        """The payloads of a micro-batch: its own running counts on top of the totals before it."""
+        counted = running_count(valid.select(*ARRIVAL, "ch"), ["ch"], ARRIVAL)
+        previous = self.totals.latest_before(valid.sparkSession, epoch_id)
+        if previous is not None:
+            before = previous.select(F.col("ch").alias("_ch"), "total")
+            counted = counted.join(before, F.col("ch").eqNullSafe(F.col("_ch")), "left").withColumn(
+                "n", F.col("n") + F.coalesce("total", F.lit(0)))
+        EpochTable(f"{self.out}/topic").write(self._payloads(counted), epoch_id)
 
     def publish(self, spark: SparkSession) -> DataFrame:
-        """Number each channel's messages in arrival order over all that have
-        landed, write one ``ch:count`` payload for each, and return what the topic
-        holds.  The answer doesn't depend on how messages fell into micro-batches."""
-        counted = running_count(self.landed.read(spark).drop(EPOCH), ["ch"], ["timestamp", "partition", "offset"])
-        payload = F.concat(F.coalesce("ch", F.lit("null")), F.lit(":"), F.col("n").cast("string"))
-        counted.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-                       F.lit(self.topic).alias("topic"), payload.alias("value")) \
-            .write.mode("overwrite").parquet(f"{self.out}/topic")
-        return spark.read.parquet(f"{self.out}/topic")
+        """What the topic holds.  Unless messages came in order, this first numbers
+        each channel's messages over all that have landed, so the answer doesn't
+        depend on how they fell into micro-batches."""
+        if not self.in_order:
+            counted = running_count(self.landed.read(spark).drop(EPOCH), ["ch"], ARRIVAL)
+            self._payloads(counted).write.mode("overwrite").parquet(f"{self.out}/topic")
+        return spark.read.parquet(f"{self.out}/topic").drop(EPOCH)
 
     def hash_entries(self, spark: SparkSession) -> DataFrame:
         """The hash after all micro-batches: one entry per channel."""
@@ -364,9 +393,10 @@ class StartupFanOut:
 
 
 def fan_out_startup(messages: DataFrame, out: str, checkpoint: str,
-                    sinks: Sequence[str] = ("hash", "topic", "index", "table")) -> tuple[StreamingQuery, StartupFanOut]:
+                    sinks: Sequence[str] = ("hash", "topic", "index", "table"),
+                    in_order: bool = False) -> tuple[StreamingQuery, StartupFanOut]:
     """Start the fan-out over a topic stream; returns the query and the sinks' reader."""
-    fan = StartupFanOut(out, sinks)
+    fan = StartupFanOut(out, sinks, in_order=in_order)
     return _start(messages, fan.process, checkpoint), fan
 
 
