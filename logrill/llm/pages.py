@@ -17,7 +17,7 @@ from __future__ import annotations
 import html
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,16 +31,20 @@ from logrill.session import ship_to_executors
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head noscript script style svg template textarea title".split())
+# Nothing inside these is markup; it ends at their closing tag.
+RAW = frozenset("iframe noscript script style template textarea title xmp".split())
+# Graphics and form controls, whose text isn't part of a page's own.
+UNSEEN = frozenset("audio button canvas datalist object select svg video".split())
 # An opening tag of these ends an open one of the same kind.
 CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
 # Tags that say what a part of the page is for, as names in attributes do.
 PARTS = frozenset("article aside button footer form header main nav section".split())
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|template|noscript)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+OPENING = re.compile(r"<(?:!--|[!?]|(/?)([a-z][a-z0-9:-]*))", re.I)
+QUOTE_OR_END = re.compile("[>\"']")
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|style|data-main|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""",
+                       re.I)
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v ]+")
 
 
@@ -60,6 +64,45 @@ class _Open:
     tag: str
     features: frozenset[str]
     main: bool
+    unseen: bool = False
+
+
+def tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is a closing tag, and attributes of each tag.
+
+    Comments and elements with raw contents come as one tag without a name.  A
+    quotation mark that is never closed doesn't hide the end of its tag.  What is
+    searched for in vain once isn't searched for again, so the time grows with
+    the page alone.
+    """
+    missing = set()
+
+    def after(what: str, at: int) -> int:
+        """The end of the next ``what``; -1 if there is none."""
+        found = None if what in missing else re.compile(re.escape(what), re.I).search(page, at)
+        if not found:
+            missing.add(what)
+        return found.end() if found else -1
+
+    end = 0
+    while opening := OPENING.search(page, end):
+        start, end = opening.span()
+        closing, name = bool(opening[1]), (opening[2] or "").lower()
+        if opening[0] == "<!--":
+            end = after("-->", end)
+        else:
+            while (mark := QUOTE_OR_END.search(page, end)) and mark[0] != ">":
+                end = max(after(mark[0], mark.end()), mark.end())
+            end = mark.end() if mark else -1
+        rest = page[opening.end():end - 1] if name and end > 0 else ""
+        if name in RAW and not closing and end > 0:
+            end = after(f"</{name}", end)
+            end = after(">", end) if end > 0 else -1
+            name = ""
+        if end < 0:
+            end = len(page)
+            name = ""
+        yield start, end, name, closing, rest
 
 
 def _attributes(rest: str) -> dict[str, str]:
@@ -85,41 +128,47 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    at = 0
-    for token in TOKEN.finditer(page):
-        if token.start() > at:
-            text = html.unescape(page[at:token.start()])
-            parts.append(text)
-            linked += len(text) * bool(in_link)
-        at = token.end()
-        tag = (token["tag"] or "").lower()
-        if not tag:
-            continue
+    def read(text: str) -> None:
+        nonlocal linked
+        if text and not stack[-1].unseen:
+            parts.append(html.unescape(text))
+            linked += len(parts[-1]) * bool(in_link)
+
+    at, open_tags = 0, Counter()
+    for start, end, tag, closing, rest in tags(page):
+        read(page[at:start])
+        at = end
         if tag in INLINE:
             if tag == "a":
-                in_link = not token["end"]
+                in_link = not closing
+            continue
+        if not tag:
             continue
         flush()
         if tag in EMPTY:
             continue
-        if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+        if closing:
+            while open_tags[tag]:
+                last = stack.pop().tag
+                open_tags[last] -= 1
+                if last == tag:
+                    break
             continue
         if tag in CLOSED_BY_NEXT and stack[-1].tag == tag:
-            stack.pop()
-        attributes = _attributes(token["rest"]) if token["rest"] else {}
+            open_tags[stack.pop().tag] -= 1
+        attributes = _attributes(rest) if rest else {}
         names = re.findall(r"[a-z]{2,}", " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower())
         around = stack[-1].features
-        own = {f"<{tag}>", *names, *(["hidden"] if "hidden" in attributes else [])}
+        own = {f"<{tag}>", *names}
         if names or tag in PARTS:
             # The innermost part of the page counts for itself as well.
             around = {f for f in around if f[:3] != "in "} | {f"in {name}" for name in own}
+        unseen = (stack[-1].unseen or tag in UNSEEN or "hidden" in attributes
+                  or attributes.get("aria-hidden", "").lower() == "true" or bool(INVISIBLE.search(attributes.get("style", ""))))
         label = attributes.get("data-main")
-        stack.append(_Open(tag, frozenset(around | own), stack[-1].main if label is None else label == "1"))
-    if at < len(page):
-        parts.append(html.unescape(re.sub(r"<[^>]*\Z", "", page[at:])))
+        stack.append(_Open(tag, frozenset(around | own), stack[-1].main if label is None else label == "1", unseen))
+        open_tags[tag] += 1
+    read(page[at:])
     flush()
     return blocks
 
@@ -217,8 +266,10 @@ OTHER_PARTS = ("nav", "header", "footer", "aside", "form", "div.menu", "div.navb
                "div.tags", "button", "div.disclaimer")
 
 
-def sample_pages(count: int = 400, seed: int = 1) -> Iterator[str]:
-    """Labelled pages of made-up words in common layouts."""
+def sample_pages(count: int = 600, seed: int = 1, plain_share: float = 0.3) -> Iterator[str]:
+    """Labelled pages of made-up words in common layouts.  ``plain_share`` of them
+    have no names that tell what a part is for.
+    """
     pick = random.Random(seed)
 
     def words(low: int, high: int) -> str:
@@ -227,11 +278,14 @@ def sample_pages(count: int = 400, seed: int = 1) -> Iterator[str]:
 
     def part(name: str, label: int, inner: str) -> str:
         tag, kind, value = re.fullmatch(r"(\w+)([.#]?)(.*)", name).groups()
+        if plain and tag not in ("ul", "nav", "form", "aside", "footer"):
+            # Nothing but its contents tells what this part is.
+            return f'<{pick.choice(("div", "section", "td", "center"))} data-main="{label}">{inner}</div></section></td></center>'
         attribute = {"": "", ".": f' class="{value}"', "#": f' id="{value}"'}[kind]
         return f'<{tag}{attribute} data-main="{label}">{inner}</{tag}>'
 
     def paragraph() -> str:
-        text = f"{words(1, 90)}."
+        text = words(1, 90) + pick.choice((".", ".", ".", ""))
         if pick.random() < 0.2:
             text = f"<a href=x>{words(1, 6)}</a> {text}"
         return pick.choice((f"<p>{text}</p>", f"<p>{text}</p>", f"{text}<br>", f"<ul><li>{text}</li></ul>",
@@ -241,17 +295,34 @@ def sample_pages(count: int = 400, seed: int = 1) -> Iterator[str]:
         links = "".join(f"<li><a href=x>{words(1, 3)}</a></li>" for _ in range(pick.randint(1, 7)))
         inner = pick.choice((f"<ul>{links}</ul>", f"<p>{words(3, 40)}.</p>", f"{words(2, 30)}.",
                              f"&copy; {words(1, 12)}.", f"<h3>{words(1, 4)}</h3><p>{words(2, 50)}.</p>"))
+        if plain:
+            inner = pick.choice((f"<ul>{links}</ul>", links.replace("li>", "span> "), f"&copy; {words(1, 12)}.", words(1, 5)))
         return part(pick.choice(OTHER_PARTS), 0, inner)
 
+    def comments() -> str:
+        tag = pick.choice(("article", "div", "div", "div"))
+        said = "".join(f'<li class="comment"><{tag}><b>{words(1, 2)}</b><p>{words(2, 40)}.</p></{tag}></li>'
+                       for _ in range(pick.randint(1, 4)))
+        name = pick.choice(('id="comments"', 'class="comments"', 'id="comments" class="comments-area"', 'class="responses"'))
+        return f'<{pick.choice(("div", "section"))} {name} data-main="0"><h2>{words(1, 4)}</h2><ol>{said}</ol></div></section>'
+
+    plain = False
     for _ in range(count):
-        body = [f"<h1>{words(2, 9)}</h1>" if pick.random() < 0.8 else ""]
+        plain = pick.random() < plain_share
+        heading = f"<h1>{words(2, 9)}</h1>"
+        body = [pick.choice((heading, heading, heading, f"<header>{heading}<p>{words(1, 5)}</p></header>", ""))]
         for _ in range(pick.randint(1, 9)):
             body.append(other() if pick.random() < 0.15 else paragraph())
-        inner = part(pick.choice(MAIN_PARTS), 1, "".join(body))
+        if pick.random() < 0.2:
+            body.append(comments())
+        bare = plain and pick.random() < 0.4    # the main text stands in the body itself
+        inner = "".join(body) if bare else part(pick.choice(MAIN_PARTS), 1, "".join(body))
         if pick.random() < 0.3:
             inner = f'<div class="{pick.choice(("container", "wrapper", "page", "row"))}">{inner}</div>'
         before, after = ("".join(other() for _ in range(pick.randint(0, 5))) for _ in range(2))
-        yield f"<html><head><title>{words(1, 9)}</title></head><body>{before}{inner}{after}</body></html>"
+        if pick.random() < 0.2:
+            after = comments() + after
+        yield f"<html><head><title>{words(1, 9)}</title></head><body data-main={int(bare)}>{before}{inner}{after}</body></html>"
 
 
 @lru_cache(maxsize=1)
