@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.utils import AnalysisException
 
 from logrill.llm.common import stored
 
 FINDINGS = "array<struct<start:int,end:int>>"
+LENGTHS = "array<struct<gap:int,size:int,counts:boolean>>"
 
 
 @dataclass(frozen=True)
@@ -41,26 +43,27 @@ RULES = (
 )
 
 
-def spans(text: Column, rule: SecretRule) -> Column:
-    """The findings of one rule in a text, in order.
-
-    Splitting at the pattern gives what lies between the matches, so the
-    lengths of both, added up, are the positions.
-    """
+def match_lengths(text: Column, rule: SecretRule) -> Column:
+    """The matches of a rule in a text: characters before each since the last
+    one, its own, and whether it is long enough for a finding."""
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     part = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     matches = F.arrays_zip(F.split(text, rule.pattern).alias("gap"), whole.alias("whole"), part.alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FINDINGS).alias("found"))
+    lengths = F.transform(matches, lambda match: F.struct(
+        F.length(match["gap"]).alias("gap"), F.coalesce(F.length(match["whole"]), F.lit(0)).alias("size"),
+        F.coalesce(F.length(match["part"]) >= rule.min_length, F.lit(False)).alias("counts")))
+    return F.when(text.rlike(rule.pattern), lengths).otherwise(F.array().cast(LENGTHS))
 
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + F.length(match["gap"])
-        end = begin + F.coalesce(F.length(match["whole"]), F.lit(0))
-        found = F.when(F.length(match["part"]) >= rule.min_length,
-                       F.concat(state["found"], F.array(F.struct(begin.alias("start"), end.alias("end")))))
-        return F.struct(end.alias("at"), F.coalesce(found, state["found"]).alias("found"))
 
-    found = F.aggregate(matches, start, step, lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(FINDINGS))
+def _located(scanned: DataFrame) -> DataFrame:
+    """Entries with the findings' positions, which are the lengths before them added up."""
+    entry = ["blob", "kind", "version"]
+    steps = scanned.select(*entry, F.posexplode("matches").alias("i", "match")).select(*entry, "i", "match.*")
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy(*entry).orderBy("i")).cast("int")
+    spans = steps.withColumn("end", end).where("counts").groupBy(*entry).agg(F.sort_array(F.collect_list(
+        F.struct((F.col("end") - F.col("size")).alias("start"), "end"))).alias("found"))
+    return scanned.select(*entry).join(spans, entry, "left").withColumn(
+        "found", F.coalesce("found", F.array().cast(FINDINGS)))
 
 
 def address(versions: DataFrame, text_col: str = "text") -> DataFrame:
@@ -68,11 +71,11 @@ def address(versions: DataFrame, text_col: str = "text") -> DataFrame:
     return versions.withColumn("blob", F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
 
 
-def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: Sequence[SecretRule] = RULES,
-         text_col: str = "text") -> DataFrame:
-    """The ledger ``blob, kind, version, found`` after scanning the texts of ``versions``.
+def scan_new(versions: DataFrame, ledger: DataFrame | None = None, rules: Sequence[SecretRule] = RULES,
+             text_col: str = "text") -> DataFrame:
+    """The entries ``blob, kind, version, found`` that ``ledger`` lacks for the texts of ``versions``.
 
-    Each distinct text is scanned once, by those rule versions that ``ledger``
+    Each distinct text is scanned once, by those rule versions that the ledger
     has no entry for.  An entry without findings is kept too: it says that the
     text is clean.
     """
@@ -85,17 +88,41 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: Sequence[S
         known = F.coalesce("done", known)
     entries = [F.when(~F.array_contains(known, f"{rule.kind}:{rule.version}"), F.struct(
         F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"),
-        spans(F.col("text"), rule).alias("found"))) for rule in rules]
-    scanned = stored(contents.select("blob", F.explode(F.array_compact(F.array(*entries))).alias("entry"))
-                             .select("blob", "entry.*"))
+        match_lengths(F.col("text"), rule).alias("matches"))) for rule in rules]
+    return _located(stored(contents.select("blob", F.explode(F.array_compact(F.array(*entries))).alias("entry"))
+                                   .select("blob", "entry.*")))
+
+
+def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: Sequence[SecretRule] = RULES,
+         text_col: str = "text") -> DataFrame:
+    """``ledger`` with the entries that it lacked for the texts of ``versions``."""
+    scanned = scan_new(versions, ledger, rules, text_col)
     return scanned if ledger is None else ledger.unionByName(scanned)
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ledger kept at ``path``; None before the first scan."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def update_ledger(versions: DataFrame, path: str, rules: Sequence[SecretRule] = RULES, text_col: str = "text") -> DataFrame:
+    """Scan what the ledger at ``path`` lacks, add it there, and return the ledger."""
+    spark = versions.sparkSession
+    scan_new(versions, read_ledger(spark, path), rules, text_col).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule] = RULES,
              text_col: str = "text") -> DataFrame:
-    """``versions`` with ``found``, an array of ``start, order, end, kind`` by
-    start and then by the order of ``rules``; every path and version that holds
-    a text gets the findings of that text."""
+    """The rows of ``versions``, each in the struct ``row``, with ``found``: an array of
+    ``start, order, end, kind`` by start and then by the order of ``rules``.
+
+    Every path and version that holds a text gets the findings of that text;
+    without any, ``found`` is NULL.
+    """
     current = F.create_map(*[F.lit(x) for i, rule in enumerate(rules)
                              for x in (f"{rule.kind}:{rule.version}", i)])
     order = F.element_at(current, F.concat_ws(":", "kind", "version"))
@@ -103,4 +130,5 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]
                    .select("blob", "kind", "order", F.explode("found").alias("span"))
                    .groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
                        "span.start", "order", "span.end", "kind"))).alias("found")))
-    return address(versions, text_col).join(found, "blob", "left")
+    rows = address(versions.select(F.struct(*versions.columns).alias("row"), F.col(text_col).alias("text")))
+    return rows.drop("text").join(found, "blob", "left").select("row", "found")
