@@ -28,8 +28,9 @@ from logrill.session import ship_to_executors
 # How texts are cut into words before merging; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TOGETHER = 1 << 21      # characters of text whose new words are encoded together
-KEPT = 1 << 25          # characters of words that a worker remembers before it starts afresh
+TOGETHER = 1 << 19      # bytes of text whose new words are encoded together
+KEPT_WORDS = 1 << 19    # words that a worker remembers, besides those used lately
+KEPT_SIZE = 1 << 24     # and their characters, at most
 
 
 def parse_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -40,80 +41,104 @@ def parse_ranks(ranks_file: str) -> dict[bytes, int]:
     return ranks
 
 
-def merge_words(words: list[bytes], ranks: dict[bytes, int]) -> list[array]:
-    """Token ids of each word.  A word that is a token as a whole stays whole."""
-    tokens: list[bytes] = []    # empty where merged into the token on the left
-    right: list[int] = []       # position of the next token of the word, or -1
-    ends = [0]
-    for word in words:
-        if word in ranks:
-            tokens.append(word)
-        else:
-            tokens.extend(word[i:i + 1] for i in range(len(word)))
-        right.extend(range(len(right) + 1, len(tokens) + 1))
-        if word:
-            right[-1] = -1
-        ends.append(len(tokens))
-    left = [-1] * len(tokens)
-    places: dict[int, list[int]] = {}
-    for i, j in enumerate(right):
-        if j >= 0:
-            left[j] = i
-            if (rank := ranks.get(tokens[i] + tokens[j])) is not None:
-                places.setdefault(rank, []).append(i)
-
-    order = list(places)
-    heapify(order)
-    while order:
-        rank = heappop(order)
-        todo = places.pop(rank)
-        todo.sort(reverse=True)
-        while todo:
-            i = todo.pop()
-            j = right[i]
-            # An earlier merge may have changed the pair.
-            if j < 0 or ranks.get(both := tokens[i] + tokens[j]) != rank:
-                continue
-            tokens[i], tokens[j] = both, b""
-            right[i], right[j] = right[j], -1
-            if right[i] >= 0:
-                left[right[i]] = i
-            lowest = rank
-            for first in (left[i], i):
-                if first >= 0 and right[first] >= 0:
-                    new = ranks.get(tokens[first] + tokens[right[first]])
+class Merges:
+    """The merges of a vocabulary, replayed over many words at once."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.size = ranks, max(ranks.values()) + 1
+        # The token that two tokens make, by the first one's id times ``size`` plus the second one's.
+        self.made: dict[int, int] = {
+            ranks[token[:cut]] * self.size + ranks[token[cut:]]: rank for token, rank in ranks.items()
+            for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.bytes = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.byte_pairs = np.array([[self.made.get(int(a * self.size + b), -1) for b in self.bytes] for a in self.bytes])
+
+    def _positions(self, spelled: np.ndarray, last: np.ndarray) -> dict[int, list[int]]:
+        """The index at the start: positions of the first byte of each pair that makes a token."""
+        made = np.append(self.byte_pairs[spelled[:-1], spelled[1:]], -1)
+        made[last] = -1
+        places = np.flatnonzero(made >= 0)
+        places = places[np.argsort(made[places], kind="stable")]
+        found, starts = np.unique(made[places], return_index=True)
+        return {token: part.tolist() for token, part in zip(found.tolist(), np.split(places, starts[1:]))}
+
+    def encode(self, words: list[bytes]) -> list[array]:
+        """Token ids of each word.  A word that is a token as a whole stays whole."""
+        cut = [word for word in words if word and word not in self.ranks]
+        ids = iter(self._replay(cut) if cut else [])
+        return [array("i", [self.ranks[word]] if word in self.ranks else next(ids) if word else []) for word in words]
+
+    def _replay(self, words: list[bytes]) -> list[list[int]]:
+        spelled = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum([0, *map(len, words)])
+        places = self._positions(spelled, ends[1:] - 1)
+        tokens = self.bytes[spelled].tolist()   # -1 where merged into the token on the left
+        # Positions of the next and the last token of the word, or -1.
+        right, left = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        right[ends[1:] - 1] = left[ends[:-1]] = -1
+        right, left = right.tolist(), left.tolist()
+        made, size = self.made.get, self.size
+
+        order = list(places)
+        heapify(order)
+        while order:
+            token = heappop(order)
+            todo = places.pop(token)
+            todo.sort(reverse=True)
+            while todo:
+                i = todo.pop()
+                j = right[i]
+                # An earlier merge may have changed the pair.
+                if j < 0 or made(tokens[i] * size + tokens[j]) != token:
+                    continue
+                after, before = right[j], left[i]
+                tokens[i], right[i], tokens[j], right[j] = token, after, -1, -1
+                if after >= 0:
+                    left[after] = i
+                lowest = token
+                for first, second in ((i, after), (before, i)):
+                    if first < 0 or second < 0:
+                        continue
+                    new = made(tokens[first] * size + tokens[second])
                     if new is not None:
                         if new not in places:
                             places[new] = []
                             heappush(order, new)
                         places[new].append(first)
                         lowest = min(lowest, new)
-            if lowest < rank and todo:
-                # The new pair comes before this merge's further places.
-                places[rank] = todo
-                heappush(order, rank)
-                break
-    return [array("i", map(ranks.__getitem__, filter(None, tokens[start:end]))) for start, end in zip(ends, ends[1:])]
+                if lowest < token and todo:
+                    # The new pair comes before this merge's further places.
+                    places[token] = todo
+                    heappush(order, token)
+                    break
+        return [[token for token in tokens[start:end] if token >= 0] for start, end in zip(ends.tolist(), ends[1:].tolist())]
 
 
 class BytePairEncoder:
-    """Encodes texts by the ranks of ``ranks_file`` and remembers their words."""
+    """Encodes texts by the ranks of ``ranks_file`` and remembers their words.
+
+    When too many words are held, only those used since the last such moment stay.
+    """
 
     def __init__(self, ranks_file: str) -> None:
-        self.ranks = parse_ranks(ranks_file)
+        self.merges = Merges(parse_ranks(ranks_file))
         self.words = regex.compile(SPLIT).findall
-        self.known: dict[str, array] = {}
-        self.kept = 0
+        self.used: dict[str, bytes] = {}        # ids as 32-bit integers in a row
+        self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.words(text) for text in texts]
-        if self.kept > KEPT:
-            self.known, self.kept = {}, 0
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        self.known.update(zip(new, merge_words([word.encode() for word in new], self.ranks)))
-        self.kept += sum(map(len, new))
-        find = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(find, words)), np.int32) for words in cut]
+        if len(self.used) > KEPT_WORDS or self.size > KEPT_SIZE:
+            self.used, self.older, self.size = {}, self.used, 0
+        missing = set(chain.from_iterable(cut)) - self.used.keys()
+        again = missing & self.older.keys()
+        self.used.update((word, self.older[word]) for word in again)
+        new = list(missing - again)
+        self.used.update(zip(new, map(array.tobytes, self.merges.encode([word.encode() for word in new]))))
+        self.size += sum(map(len, missing))
+        ids_of = self.used.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, words)), np.int32) for words in cut]
 
 
 _encoders: dict[str, BytePairEncoder] = {}
@@ -138,29 +163,50 @@ def _portions(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     yield start, len(column)
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids`` of every row, without special tokens; NULL and empty texts have no ids.
+def _encoded(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    own = encoder(ranks_file)
+    for batch in batches:
+        for start, end in _portions(batch["text"], TOGETHER):
+            part = batch.slice(start, end - start)
+            ids = own.encode([(text or b"").decode(errors="replace") for text in part["text"].to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)])
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), np.concatenate([*ids, np.empty(0, np.int32)]))})
 
-    Bytes that aren't UTF-8 count as U+FFFD.  Every row is answered for itself,
-    so repeated rows come out repeated; other columns are ignored.
-    """
-    spark = docs.sparkSession
+
+def _decoded(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    token = {rank: token for token, rank in parse_ranks(ranks_file).items()}.__getitem__
+    for batch in batches:
+        texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch["ids"]]
+        yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+
+
+def _apply(rows: DataFrame, ranks_path: str, steps: list, schema: str) -> DataFrame:
+    """Pass ``rows`` through all ``steps`` within the same tasks."""
+    spark = rows.sparkSession
     ship_to_executors(spark)
     with open(ranks_path, encoding="ascii") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(ranks.value)
-        for batch in batches:
-            for start, end in _portions(batch["text"], TOGETHER):
-                part = batch.slice(start, end - start)
-                ids = own.encode([(text or b"").decode(errors="replace") for text in part["text"].to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)])
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), np.concatenate([*ids, np.empty(0, np.int32)]))})
+        for step in steps:
+            batches = step(batches, ranks.value)
+        yield from batches
+
+    return rows.mapInArrow(run, schema)
+
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, ids array<int>")
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+
+
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, ids`` of every row, without special tokens; NULL and empty texts have no ids.
+
+    Bytes that aren't UTF-8 count as U+FFFD.  Every row is answered for itself,
+    so repeated rows come out repeated; other columns are ignored.
+    """
+    return _apply(_texts(docs, id_col, text_col), ranks_path, [_encoded], "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -170,15 +216,11 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     error.  Ids cut out of a text can begin or end within a character, so the
     result is binary.
     """
-    spark = encoded.sparkSession
-    ship_to_executors(spark)
-    with open(ranks_path, encoding="ascii") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    return _apply(encoded.select("doc_id", "ids"), ranks_path, [_decoded],
+                  "doc_id bigint, ids array<int>, decoded binary")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in encoder(ranks.value).ranks.items()}.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch["ids"]]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
+def round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """:func:`encode`, then :func:`decode`, without moving the ids between the two."""
+    return _apply(_texts(docs, id_col, text_col), ranks_path, [_encoded, _decoded],
+                  "doc_id bigint, ids array<int>, decoded binary")

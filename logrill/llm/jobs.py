@@ -18,18 +18,20 @@ def _tokenizer_file(folder: str | None, name: str = TOKENIZER) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def find_secrets(spark: SparkSession, folder: str, ledger_path: str | None = None) -> DataFrame:
     """Credentials in every document: their number by kind and their spans.
 
     ``spans`` lists ``kind:start:end`` by start, comma-joined; ``base_sha256``
-    is the digest of that list.
+    is the digest of that list.  With a ``ledger_path``, texts that an earlier run
+    has scanned are not scanned again.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.findings(docs, secrets.scan(docs))
+    ledger = secrets.update_ledger(docs, ledger_path) if ledger_path else secrets.scan(docs)
+    found = secrets.findings(docs, ledger)
     spans = F.coalesce(F.array_join(F.transform("found", lambda x: F.concat_ws(
         ":", x["kind"], x["start"], x["end"])), ","), F.lit(""))
     counts = [_found_of(rule.kind).alias(f"n_{rule.kind}") for rule in secrets.RULES]
-    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+    return found.select("row.doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
 def _found_of(kind: str) -> Column:
@@ -99,8 +101,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    ranks = _tokenizer_file(tokenizer_dir, BYTE_PAIR_RANKS)
-    decoded = bytepairs.decode(bytepairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    decoded = bytepairs.round_trip(read_table(spark, folder, "documents"),
+                                   _tokenizer_file(tokenizer_dir, BYTE_PAIR_RANKS))
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -41,13 +41,14 @@ def test_ids_match_the_library_and_decode_to_the_text(repeated_docs, no_docs, ra
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
+    assert sorted(bytepairs.round_trip(repeated_docs, ranks_path).collect(), key=str) == sorted(rows, key=str)
     assert bytepairs.encode(no_docs, ranks_path).count() == 0
 
 
 def test_every_character_is_split_like_the_library(ranks_path):
     with open(ranks_path) as file:
         own = bytepairs.BytePairEncoder(file.read())
-    library = _library(own.ranks)
+    library = _library(own.merges.ranks)
     texts = [f"a{c} {c}{c}b'{c}" for c in map(chr, [*range(0x3100), *range(0xFE00, 0xFFFF, 7), *range(0x10000, 0x1FFFF, 97)])]
     assert [ids.tolist() for ids in own.encode(texts)] == [library.encode_ordinary(text) for text in texts]
 
@@ -59,7 +60,7 @@ def test_merges_in_any_rank_order_equal_single_merges():
         made = list({"".join(pick.choice("abc") for _ in range(pick.randrange(2, 5))).encode() for _ in range(12)})
         ranks = {bytes([b]): b for b in range(256)} | {token: 256 + i for i, token in enumerate(made)}
         words = ["".join(pick.choice("abc") for _ in range(n)).encode() for n in range(30)]
-        assert [list(ids) for ids in bytepairs.merge_words(words, ranks)] == [
+        assert [list(ids) for ids in bytepairs.Merges(ranks).encode(words)] == [
             _single_merges(word, ranks) if word else [] for word in words]
 
 
