@@ -8,7 +8,9 @@ Most text repeats nothing, so it is set aside first.  Every string of
 ``length`` bytes has an anchor: the place inside it where a hash of the next
 ``SEED_BYTES`` bytes is smallest.  Equal strings have equal anchors, so only
 texts around anchors that occur again are compared.  Where all bytes around two
-anchors are equal, the whole stretch repeats.
+anchors are equal, the whole stretch repeats.  A stretch can only share a string
+with others if it shares one of a few shorter windows around the anchor, so
+stretches that share none are set aside as well.
 
 The other stretches are dealt into shards by their anchor.  A shard sorts its
 suffixes by Larsson and Sadakane's refinement: ranks by the first bytes are
@@ -32,6 +34,7 @@ from logrill.llm.common import whole_groups
 from logrill.session import materialize, ship_to_executors, shuffle_partitions
 
 SEED_BYTES = 128
+WINDOWS = 4                 # parts of the surroundings, one of which equal strings share
 SEGMENT = 1 << 20           # string starts looked at together
 SHARD_STRETCHES = 4096      # stretches of one anchor in a shard, on average
 SORTED_TOGETHER = 1 << 13   # stretches in one suffix array
@@ -40,7 +43,8 @@ _STEP = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 22) - 1)
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.int64).astype(np.uint64)
 
-ANCHORS = ("doc_key bigint, text_key bigint, first bigint, last bigint, places bigint, anchor bigint, around bigint")
+ANCHORS = ("doc_key bigint, text_key bigint, first bigint, last bigint, places bigint, anchor bigint, around bigint, "
+           "windows array<bigint>")
 FOUND = "anchor bigint, around bigint, first bigint, last bigint, string bigint"
 
 
@@ -74,8 +78,13 @@ class _Hashes:
 
 def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts with the same anchor: first and last start, number
-    of places the anchor has there, its hash, and a hash of all bytes the
-    strings cover."""
+    of places the anchor has there, its hash, a hash of all bytes the strings
+    cover, and a row of hashes for each of ``WINDOWS``.
+
+    A string reaches some way to the left of its anchor and the rest to the
+    right.  Window ``i`` holds the bytes that all strings have which reach ``i``
+    to ``i + 1`` parts to the left.  It is 0 if the run has no such string.
+    """
     seed = min(SEED_BYTES, length)
     hashes = _Hashes(data)
     seeds = hashes.of(np.arange(len(data) - seed + 1), seed)
@@ -91,12 +100,20 @@ def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     last = np.r_[first[1:], len(place)] - 1
     moves = np.cumsum(np.r_[1, place[1:] != place[:-1]])
+    part = -(-(length - seed) // WINDOWS)
+    size = max(length - part, seed)
+    windows = np.zeros((len(first), WINDOWS), np.uint64)
+    for i in range(WINDOWS):
+        start = place[first] - i * part
+        held = (start >= first) & (start + size <= last + length)
+        windows[held, i] = hashes.of(start[held], size) | np.uint64(1)
     return (first, last, moves[last] - moves[first] + 1, chosen[first],
-            hashes.of(first, last - first + length) + (place[first] - first).astype(np.uint64))
+            hashes.of(first, last - first + length) + (place[first] - first).astype(np.uint64), windows)
 
 
-def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes in the order of at least their first ``depth`` bytes.
+def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of at least their first ``depth`` bytes, and for each
+    place in it whether these bytes equal those of the suffix before.
 
     ``words`` holds the eight bytes from each position on as one number.
     """
@@ -122,36 +139,38 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
         order[open_at] = suffixes[by_key]
         open_at = open_at[number(keys[by_key], open_at)]
         known *= 2
-    return order
+    ranks = rank[order]
+    return order, np.r_[False, ranks[1:] == ranks[:-1]]
 
 
-def common_prefixes(words: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Equal first bytes of each suffix and the one before it in ``order``.
+def common_prefixes(words: np.ndarray, order: np.ndarray, equal: np.ndarray, depth: int) -> np.ndarray:
+    """Equal first bytes of each suffix and the one before it in ``order``; just
+    ``depth`` where ``equal`` says that they are as many or more.
 
     Where both a suffix and its neighbour are one byte further than the pair
-    before them, they share one byte less.  Only the other pairs are compared.
+    before them, and that pair's first bytes are equal, they share one byte less.
+    Only the other pairs are compared.
     """
     n = len(order)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    heads = np.r_[True, before[1:] != before[:-1] + 1] | (before < 0)
-    heads[1:] |= before[:-1] < 0
+    byte = words >> np.uint64(56)
+    known = np.zeros(n, bool)
+    known[order] = equal
+    heads = np.r_[True, (before[1:] != before[:-1] + 1) | (before[:-1] < 0) | (byte[:-1] != byte[before[:-1]]) | known[:-1]]
+    heads |= (before < 0) | known
     padded = np.r_[words, np.zeros(1, np.uint64)]
     shared = np.zeros(n, np.int64)
-    new = np.flatnonzero(heads)
+    shared[known] = depth
+    left, done = np.flatnonzero(heads & ~known & (before >= 0)), 0
+    while len(left):
+        apart = padded[np.minimum(left + done, n)] ^ padded[np.minimum(before[left] + done, n)]
+        ended = (apart != 0) | (np.maximum(left, before[left]) + done >= n)
+        bits = apart[ended]
+        shared[left[ended]] = done + sum((bits >> np.uint64(s)) == 0 for s in range(0, 64, 8))
+        left, done = left[~ended], done + 8
     at = np.arange(n)
-    while len(new):
-        left, done = new[before[new] >= 0], 0
-        while len(left):
-            apart = padded[np.minimum(left + done, n)] ^ padded[np.minimum(before[left] + done, n)]
-            ended = (apart != 0) | (np.maximum(left, before[left]) + done >= n)
-            bits = apart[ended]
-            shared[left[ended]] = done + sum((bits >> np.uint64(s)) == 0 for s in range(0, 64, 8))
-            left, done = left[~ended], done + 8
-        head = np.maximum.accumulate(np.where(heads, at, 0))
-        spent = at - head > shared[head]
-        new = np.flatnonzero(spent & ~np.r_[False, spent[:-1]])
-        heads[new] = True
+    head = np.maximum.accumulate(np.where(heads, at, 0))
     return (shared[head] - (at - head))[order]
 
 
@@ -167,8 +186,8 @@ def repeated_starts(stretches: list[bytes], length: int) -> tuple[np.ndarray, np
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
     for i in range(8):
         words = words << np.uint64(8) | padded[i:i + len(data)]
-    order = suffix_array(words, length)
-    kind = np.cumsum(common_prefixes(words, order) < length)
+    order, equal = suffix_array(words, length)
+    kind = np.cumsum(common_prefixes(words, order, equal, length) < length)
     within = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     is_start = within <= np.repeat(sizes, sizes) - length
     starts = order[is_start[order]]
@@ -198,15 +217,30 @@ def find_anchors(docs: DataFrame, length: int) -> DataFrame:
                     first, last, *rest = anchored(data[start:start + SEGMENT + length - 1], length)
                     parts.append((np.full(len(first), row), first + start, last + start, *rest))
             if parts:
-                row, first, last, places, anchor, around = map(np.concatenate, zip(*parts))
+                row, first, last, places, anchor, around, windows = map(np.concatenate, zip(*parts))
                 yield pa.record_batch({
                     "doc_key": batch["doc_key"].take(pa.array(row)), "text_key": batch["text_key"].take(pa.array(row)),
                     "first": first, "last": last, "places": places,
-                    "anchor": anchor.view(np.int64), "around": around.view(np.int64)})
+                    "anchor": anchor.view(np.int64), "around": around.view(np.int64),
+                    "windows": pa.ListArray.from_arrays(np.arange(0, windows.size + 1, WINDOWS, dtype=np.int32),
+                                                        windows.view(np.int64).ravel())})
 
     return docs.select("doc_key", "text_key", "text").mapInArrow(run, ANCHORS)
 
 
+def _sharing_a_window(around: DataFrame) -> DataFrame:
+    """Those stretches that have a window in common with another one of their anchor.
+
+    Where an anchor stands at several places of a stretch, nothing is known of
+    the others' windows, so all stretches of such an anchor stay.
+    """
+    windows = around.select("anchor", "around", F.posexplode("at.windows").alias("i", "window")).where("window != 0")
+    shared = windows.groupBy("anchor", "i", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    sharing = windows.join(shared, ["anchor", "i", "window"]).select("anchor", "around")
+    several = around.where("at.places > 1").select("anchor").distinct().join(around, "anchor").select("anchor", "around")
+    return around.join(sharing.unionAll(several), ["anchor", "around"], "left_semi")
+
+
 def _compare(stretches: DataFrame, length: int) -> DataFrame:
     """Repeated starts within shards, as runs; for anchors in several shards also
     one row for every different string, with its hash."""
@@ -266,14 +300,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_stretches: int = SH
     anchors = materialize(anchors.join(again, "anchor"), "anchors-again")
 
     around = anchors.groupBy("anchor", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_key", "text_key", "first", "last")).alias("at"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_key", "text_key", "first", "last", "places", "windows")).alias("at"))
     whole = around.where("n > 1").select("anchor", "around", F.lit(0).cast("bigint").alias("first"),
                                          (F.col("at.last") - F.col("at.first")).alias("last"))
+    around = _sharing_a_window(around)
     different = around.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_around"), F.min("n").alias("fewest"))
     # Where every stretch occurs twice or more as a whole, nothing is left to compare.
     parts = F.ceil(F.col("n_around") / shard_stretches)
     open_ones = around.join(different.where("fewest = 1"), "anchor").select(
-        "anchor", "around", parts.alias("parts"), F.pmod("around", parts).alias("part"), "at.*")
+        "anchor", "around", parts.alias("parts"), F.pmod("around", parts).alias("part"), "at.doc_key", "at.text_key",
+        "at.first", "at.last")
     of_text = open_ones.groupBy("doc_key", "text_key").agg(F.collect_list(F.struct(
         "anchor", "around", "parts", "part", "first", "last")).alias("open"))
     texts = keyed.select("doc_key", "text_key", "text").join(of_text, ["doc_key", "text_key"])

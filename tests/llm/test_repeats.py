@@ -50,10 +50,10 @@ def test_suffixes_are_sorted_and_prefixes_counted():
     data = np.frombuffer(made_up(9)[20].encode() * 2 + b"aaaaaaaaaaaaaaaaaaaaaaaa", np.uint8)
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
     words = sum(padded[i:i + len(data)] << np.uint64(56 - 8 * i) for i in range(8))
-    order = repeats.suffix_array(words, len(data))
+    order, equal = repeats.suffix_array(words, len(data))
     suffixes = [data[i:].tobytes() for i in order]
     assert suffixes == sorted(suffixes)
-    shared = repeats.common_prefixes(words, order)
+    shared = repeats.common_prefixes(words, order, equal, len(data))
     for a, b, n in zip(suffixes, suffixes[1:], shared[1:]):
         assert a[:n] == b[:n] and a[n:n + 1] != b[n:n + 1]
 
