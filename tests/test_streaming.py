@@ -216,3 +216,22 @@ def test_first_startup_of_a_day_gives_way_to_an_earlier_one(spark, sf_small, scr
     for _ in range(2):
         rows = devices.startup_daily_active_devices_job(spark, scratch, f"{scratch}/active").collect()
         assert collections.Counter(map(tuple, rows)) == want
+
+
+def test_payloads_and_hash_updates_go_out_with_each_micro_batch(spark, scratch):
+    from logrill.sinks.services import read_folder_service
+    topic = _feed(spark, _startup_rows(200), _TOPIC_SCHEMA, f"{scratch}/in-order", 4, "offset")
+    query, fan = fan_out_startup(topic.read_stream(spark), f"{scratch}/sent", f"{scratch}/sent-checkpoint",
+                                 sinks=("hash", "topic"), in_order=True)
+    run_until_caught_up(query)
+    batch = decode_startup(topic.read(spark), keep=("partition", "offset", "timestamp"))
+    want = {(r.partition, r.offset): r.n for r in
+            running_count(batch, ["ch"], ["timestamp", "partition", "offset"]).collect()}
+    sent = spark.read.parquet(f"{scratch}/sent/topic")
+    assert sent.select("epoch").distinct().count() == 4
+    assert {(r.src_partition, r.src_offset): int(r.value.rsplit(":", 1)[1]) for r in sent.collect()} == want
+    last = {}
+    for epoch in range(4):
+        rows = read_folder_service(spark, f"{scratch}/sent/hash/epoch={epoch}", "hash_name string, field string, value string")
+        last |= {r.field: r.value for r in rows.collect()}
+    assert last == {r.field: r.value for r in fan.hash_entries(spark).collect()}
