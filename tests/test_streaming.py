@@ -3,8 +3,10 @@
 import collections
 import os
 import random
+from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from logrill.operators.decode import decode_startup
@@ -14,7 +16,7 @@ from logrill.sources.topic import TopicSource
 from logrill.streaming.closing import ClosingWindows
 from logrill.streaming.jobs import (
     final_word_totals, replay_tick_windows, run_until_caught_up, running_word_counts, fan_out_startup,
-    window_sets_from_kept)
+    start_batches, window_sets_from_kept)
 from logrill.streaming.state import count_window_firings, running_counts_per_row
 from tests.brute import replay
 
@@ -235,3 +237,37 @@ def test_payloads_and_hash_updates_go_out_with_each_micro_batch(spark, scratch):
         rows = read_folder_service(spark, f"{scratch}/sent/hash/epoch={epoch}", "hash_name string, field string, value string")
         last |= {r.field: r.value for r in rows.collect()}
     assert last == {r.field: r.value for r in fan.hash_entries(spark).collect()}
+
+
+def test_micro_batches_run_few_tasks(spark, scratch):
+    """Persisted frames and streams with state too: their shuffles follow the rows."""
+    stream = _feed(spark, [(i,) for i in range(100)], "id long", f"{scratch}/few", 1, "id").read_stream(spark)
+    counted = stream.groupBy((F.col("id") % 5).alias("id")).count()
+    for name, df, mode in (("plain", stream, "append"), ("state", counted, "update")):
+        widths = []
+
+        def process(batch, epoch_id):
+            frame = batch.groupBy(F.col("id") % 3).agg(F.count(F.lit(1))).persist()
+            frame.count()
+            widths.append(frame.rdd.getNumPartitions())
+            frame.unpersist()
+
+        run_until_caught_up(start_batches(df, process, f"{scratch}/few-{name}", output_mode=mode))
+        assert widths == [1]
+
+
+CATCHING_UP = [
+    streams.startup_channel_totals_job,
+]
+
+
+@pytest.mark.parametrize("job", CATCHING_UP, ids=[job.__name__ for job in CATCHING_UP])
+def test_small_files_are_read_many_at_a_time(spark, sf_small, scratch, monkeypatch, job):
+    for table, order in (("startup_messages", "timestamp"), ("corpus_lines", "file_path"), ("tick_lines", "seq")):
+        _feed_table(spark.read.parquet(f"{sf_small}/{table}.parquet"), f"{scratch}/{table}.parquet", 6, [order])
+    for module in (streams, devices):
+        monkeypatch.setattr(module, "work_dir", lambda spark, name: f"{scratch}/out")
+    job(spark, scratch).collect()
+    checkpoints = [*Path(scratch, "out").rglob("commits")]
+    # A watermark may add a micro-batch without rows.
+    assert checkpoints and all(len([*folder.glob("[0-9]*")]) <= 2 for folder in checkpoints)
