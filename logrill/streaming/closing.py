@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logrill.operators.windows import window_start
-from logrill.streaming.jobs import EPOCH, EpochTable
+from logrill.streaming.jobs import EPOCH, EpochTable, start_batches
 
 START = "window_start_ms"
 
@@ -43,8 +43,7 @@ class ClosingWindows:
         self.closed = EpochTable(f"{out}/closed")
 
     def start(self, rows: DataFrame, checkpoint: str) -> StreamingQuery:
-        return (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
-                    .trigger(availableNow=True).start())
+        return start_batches(rows, self.process, checkpoint)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Add a micro-batch, then emit the windows that it closes."""
