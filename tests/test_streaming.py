@@ -259,6 +259,7 @@ def test_micro_batches_run_few_tasks(spark, scratch):
 CATCHING_UP = [
     streams.startup_channel_totals_job,
     streams.startup_hourly_active_devices,
+    streams.tumbling_counts_in_order,
 ]
 
 
