@@ -260,6 +260,7 @@ CATCHING_UP = [
     streams.startup_channel_totals_job,
     streams.startup_hourly_active_devices,
     streams.tumbling_counts_in_order,
+    streams.hourly_counts_in_order,
 ]
 
 
