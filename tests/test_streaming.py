@@ -261,6 +261,7 @@ CATCHING_UP = [
     streams.startup_hourly_active_devices,
     streams.tumbling_counts_in_order,
     streams.hourly_counts_in_order,
+    streams.window_sets_in_order,
 ]
 
 
