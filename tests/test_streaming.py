@@ -262,6 +262,7 @@ CATCHING_UP = [
     streams.tumbling_counts_in_order,
     streams.hourly_counts_in_order,
     streams.window_sets_in_order,
+    streams.streaming_word_count_job,
 ]
 
 
