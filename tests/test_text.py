@@ -1,5 +1,6 @@
 """Tokens, word counts and text-file reading."""
 
+from logrill.sources.text import read_line_stream
 from logrill.operators.scan import running_count
 from logrill.operators.text import parse_tuple_lines, tokenize, tuple_lines, word_counts
 from logrill.sources.text import read_text_tree
@@ -88,3 +89,13 @@ def test_text_tree_line_numbers_span_file_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r.value == f"line {r.line_no}" for r in rows)
+
+
+def test_line_stream_takes_small_files_by_size(spark, scratch):
+    for i in range(40):
+        with open(f"{scratch}/{i}.txt", "w") as out:
+            out.write(f"line {i}\n")
+    sizes = []
+    stream = read_line_stream(spark, scratch, max_bytes_per_trigger=1 << 20)
+    stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [40]
