@@ -19,7 +19,7 @@ from logrill.session import work_dir
 from logrill.sinks.files import key_folder
 from logrill.sinks.versions import VersionedTable, partition_of, upsert
 from logrill.sources.topic import table_topic
-from logrill.streaming.jobs import run_until_caught_up
+from logrill.streaming.jobs import run_until_caught_up, start_batches
 
 DEVICE_PARTITIONS = 16
 POSITION = "timestamp timestamp, partition int, offset bigint"
@@ -148,9 +148,7 @@ def daily_active_devices(messages: DataFrame, path: str) -> tuple[StreamingQuery
         rows = records.where("mid != '' AND logDate != ''").withColumn("arrival", arrival)
         upsert(table, rows.withColumn("day", key_folder("logDate")), ["mid", "logDate"], "arrival", smallest=True)
 
-    query = (messages.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(process)
-                     .trigger(availableNow=True).start())
-    return query, table
+    return start_batches(messages, process, f"{path}/checkpoint"), table
 
 
 def startup_daily_active_devices_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

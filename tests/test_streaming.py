@@ -263,6 +263,7 @@ CATCHING_UP = [
     streams.hourly_counts_in_order,
     streams.window_sets_in_order,
     streams.streaming_word_count_job,
+    devices.startup_daily_active_devices_job,
 ]
 
 
