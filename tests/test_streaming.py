@@ -264,6 +264,7 @@ CATCHING_UP = [
     streams.window_sets_in_order,
     streams.streaming_word_count_job,
     devices.startup_daily_active_devices_job,
+    streams.startup_window_counts_live,
 ]
 
 
