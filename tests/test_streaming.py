@@ -265,6 +265,7 @@ CATCHING_UP = [
     streams.streaming_word_count_job,
     devices.startup_daily_active_devices_job,
     streams.startup_window_counts_live,
+    streams.startup_tumbling_counts_native,
 ]
 
 
