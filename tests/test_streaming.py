@@ -266,6 +266,7 @@ CATCHING_UP = [
     devices.startup_daily_active_devices_job,
     streams.startup_window_counts_live,
     streams.startup_tumbling_counts_native,
+    streams.startup_multi_sink_fan_out,
 ]
 
 
