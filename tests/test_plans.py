@@ -1,5 +1,7 @@
 """Shape of the physical plans: scans are pruned and batch jobs stay in the JVM."""
 
+import re
+
 import pytest
 
 from logrill.plans import exports, logs, startup, ticks, words
@@ -31,6 +33,17 @@ def test_json_is_parsed_once_per_message(spark, sf_small):
     assert plan.count("from_json") == 1 and "parseJson" not in plan
 
 
+def test_decoding_runs_compiled(spark, sf_small, capsys):
+    """The JVM never compiles a method of more than 8,000 bytes."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        startup.parse_startup_logs(spark, sf_small).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000
+
+
 def test_running_counts_have_no_single_partition_window(spark, sf_small):
     df = startup.channel_count_every_row(spark, sf_small)
     plan = _plan(df)
