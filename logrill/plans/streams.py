@@ -17,7 +17,7 @@ from logrill.session import work_dir
 from logrill.sources.topic import table_topic
 from logrill.streaming.closing import ClosingWindows
 from logrill.streaming.jobs import (
-    EPOCH, EpochTable, WindowParts, copy_topic, fan_out_startup, final_word_totals, live_window_counts,
+    EpochTable, LiveWindows, WindowParts, copy_topic, fan_out_startup, final_word_totals,
     replay_startup_hours, replay_tick_windows, run_until_caught_up, running_word_counts,
     tumbling_counts_stream, window_sets_from_kept)
 from logrill.sinks.services import read_folder_service
@@ -142,18 +142,11 @@ def startup_tumbling_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def startup_window_counts_live(spark: SparkSession, folder: str) -> DataFrame:
     """Tumbling, sliding and count windows per channel on the live processing
-    clock; the last update of every window (results depend on arrival)."""
+    clock; the final count of every window (results depend on arrival)."""
     out = work_dir(spark, "live-windows")
-    records = startup.decoded_stream(spark, folder, fields=("ch",))
-    for query in live_window_counts(records, f"{out}/data", f"{out}/checkpoint"):
-        run_until_caught_up(query)
-    timed = [EpochTable(f"{out}/data/{kind}").read(spark) for kind in ("tumbling", "sliding")]
-    merged = timed[0].unionByName(timed[1])
-    last = merged.groupBy("kind", "ch", "window_start_ms", "window_end_ms").agg(F.max("n").alias("n"))
-    counted = (EpochTable(f"{out}/data/count").read(spark)
-               .select(F.lit("count").alias("kind"), "ch", F.lit(None).cast("bigint").alias("window_start_ms"),
-                       F.lit(None).cast("bigint").alias("window_end_ms"), "n", "i"))
-    return last.withColumn("i", F.lit(None).cast("bigint")).unionByName(counted).drop(EPOCH)
+    windows = LiveWindows(f"{out}/data")
+    run_until_caught_up(windows.start(startup.decoded_stream(spark, folder, fields=("ch",)), f"{out}/checkpoint"))
+    return windows.counts(spark)
 
 
 def startup_tumbling_counts_native(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:

@@ -15,7 +15,7 @@ from logrill.plans import devices, streams
 from logrill.sources.topic import TopicSource
 from logrill.streaming.closing import ClosingWindows
 from logrill.streaming.jobs import (
-    final_word_totals, replay_tick_windows, run_until_caught_up, running_word_counts, fan_out_startup,
+    LiveWindows, final_word_totals, replay_tick_windows, run_until_caught_up, running_word_counts, fan_out_startup,
     start_batches, window_sets_from_kept)
 from logrill.streaming.state import count_window_firings, running_counts_per_row
 from tests.brute import replay
@@ -256,6 +256,24 @@ def test_micro_batches_run_few_tasks(spark, scratch):
         assert widths == [1]
 
 
+def test_live_windows_read_the_stream_once(spark, scratch):
+    rows = [(i, None if i % 5 == 0 else f"c{i % 3}") for i in range(90)]
+    stream = _feed(spark, rows, "offset long, ch string", f"{scratch}/live", 3, "offset").read_stream(spark)
+    windows = LiveWindows(f"{scratch}/out", order=["offset"])
+    run_until_caught_up(windows.start(stream, f"{scratch}/live-ckpt"))
+    assert len([*Path(scratch, "live-ckpt").rglob("commits")]) == 1
+    found = windows.counts(spark).collect()
+    sizes = collections.Counter(ch for _, ch in rows)
+    for kind, times in (("tumbling", 1), ("sliding", 2)):
+        counted = collections.Counter()
+        for row in found:
+            if row["kind"] == kind:
+                counted[row["ch"]] += row["n"]
+        assert counted == {ch: times * n for ch, n in sizes.items()}
+    fired = collections.Counter((row["ch"], row["i"], row["n"]) for row in found if row["kind"] == "count")
+    assert fired == collections.Counter((ch, i, min(i, 10)) for ch, n in sizes.items() for i in range(2, n + 1, 2))
+
+
 CATCHING_UP = [
     streams.startup_channel_totals_job,
     streams.startup_hourly_active_devices,
