@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logrill.operators.decode import decode_keyed_lines, decode_startup
+from logrill.operators.decode import decode_startup
 from logrill.operators.windows import window_end
 from logrill.plans import startup, ticks, words
 from logrill.session import work_dir
@@ -18,7 +18,7 @@ from logrill.sources.topic import table_topic
 from logrill.streaming.closing import ClosingWindows
 from logrill.streaming.jobs import (
     EpochTable, LiveWindows, WindowParts, copy_topic, fan_out_startup, final_word_totals,
-    replay_startup_hours, replay_tick_windows, run_until_caught_up, running_word_counts,
+    replay_startup_hours, replay_tick_windows, run_until_caught_up, running_word_counts, start_keyed_lines,
     tumbling_counts_stream, window_sets_from_kept)
 from logrill.sinks.services import read_folder_service
 
@@ -70,7 +70,8 @@ def startup_multi_sink_fan_out(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_sets_in_order(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Window sets of a key-time feed that arrives in order: each is emitted once, when the watermark passes its end."""
+    """Window sets of a key-time feed that arrives in order: each is emitted once, when the watermark passes its end.
+    Bad lines go to a reject table, and parsed rows are echoed as labelled lines."""
     out = path or work_dir(spark, "tick-windows")
 
     def sets(held: DataFrame) -> DataFrame:
@@ -78,8 +79,8 @@ def window_sets_in_order(spark: SparkSession, folder: str, path: str | None = No
             "key", "window_start_ms", window_end(F.col("window_start_ms"), ticks.WINDOW_MS), "ts_set")
 
     windows = ClosingWindows(f"{out}/data", "ts", ["seq"], ticks.WINDOW_MS, ticks.DELAY_MS, ["key", "ts"], sets)
-    events = decode_keyed_lines(table_topic(folder, ticks.TABLE).read_stream(spark))
-    run_until_caught_up(windows.start(events, f"{out}/checkpoint"))
+    lines = table_topic(folder, ticks.TABLE).read_stream(spark)
+    run_until_caught_up(start_keyed_lines(lines, windows.process, f"{out}/data", f"{out}/checkpoint", ticks.ECHO_LABEL))
     return windows.results(spark)
 
 

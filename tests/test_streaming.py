@@ -274,6 +274,17 @@ def test_live_windows_read_the_stream_once(spark, scratch):
     assert fired == collections.Counter((ch, i, min(i, 10)) for ch, n in sizes.items() for i in range(2, n + 1, 2))
 
 
+def test_window_sets_in_order_echo_rows_and_keep_bad_lines(spark, scratch):
+    lines = ["a 1000", "b 2000 more", "a", "a 9000", "", "a 1500", "b x"]
+    _feed(spark, [*enumerate(lines)], "seq long, value string", f"{scratch}/tick_lines.parquet", 2, "seq")
+    sets = streams.window_sets_in_order(spark, scratch, f"{scratch}/out").collect()
+    assert sorted((r.key, r.window_start_ms, r.ts_set) for r in sets) == [("a", 0, [1000]), ("a", 8000, [9000]), ("b", 0, [2000])]
+    echo = spark.read.text(f"{scratch}/out/data/echo").collect()
+    assert sorted(r.value for r in echo) == [f"textkey:> ({row},1)" for row in ("a,1000", "a,1500", "a,9000", "b,2000")]
+    rejects = spark.read.parquet(f"{scratch}/out/data/rejects").collect()
+    assert sorted((r.seq, r.value) for r in rejects) == [(2, "a"), (4, ""), (6, "b x")]
+
+
 CATCHING_UP = [
     streams.startup_channel_totals_job,
     streams.startup_hourly_active_devices,
