@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logrill.functions.buckets import bucket_label
 from logrill.sinks.files import archive_files, read_archive, write_archive
+from logrill.sources.topic import TopicSource
 
 UTC = datetime.timezone.utc
 
@@ -97,3 +98,17 @@ def test_files_rolled_by_size_hold_the_whole_archive(spark, sf_small):
         n, size = totals.get(r["bucket"], (0, 0))
         totals[r["bucket"]] = (n + r["lines"], size + r["bytes"])
     assert totals == {bucket: (n, size) for bucket, n, size in lines}
+
+
+def test_progress_files_are_written_without_shell_commands(spark, scratch):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.unset(key)
+    _messages(spark, 3).write.parquet(f"{scratch}/log")
+    topic = TopicSource(path=f"{scratch}/log")
+    topic.read_stream(spark)
+    assert spark.conf.get(key).endswith(".FileSystemBasedCheckpointFileManager")
+    spark.conf.set(key, "a.choice.of.the.User")
+    topic.read_stream(spark)
+    chosen = spark.conf.get(key)
+    spark.conf.unset(key)
+    assert chosen == "a.choice.of.the.User"
