@@ -100,6 +100,18 @@ def test_files_rolled_by_size_hold_the_whole_archive(spark, sf_small):
     assert totals == {bucket: (n, size) for bucket, n, size in lines}
 
 
+def test_tasks_share_the_buckets_of_a_streamed_archive(spark, scratch):
+    """Merged into one task, a small micro-batch would write the files of all its buckets in turn."""
+    start = datetime.datetime(2024, 3, 4, tzinfo=UTC)
+    rows = [("veh_track", 0, i, f"v{i}", start + datetime.timedelta(minutes=10 * i)) for i in range(24)]
+    spark.createDataFrame(rows, _messages(spark, 1).schema).coalesce(1).write.parquet(f"{scratch}/log")
+    write_archive(TopicSource(path=f"{scratch}/log").read_stream(spark), f"{scratch}/arch", 10, "minute",
+                  checkpoint=f"{scratch}/checkpoint").awaitTermination()
+    files = archive_files(spark, f"{scratch}/arch").collect()
+    assert len(files) == len({f.bucket for f in files}) == 24
+    assert len({f.file.split("-")[1] for f in files}) > 1
+
+
 def test_progress_files_are_written_without_shell_commands(spark, scratch):
     key = "spark.sql.streaming.checkpointFileManagerClass"
     spark.conf.unset(key)
