@@ -77,8 +77,7 @@ def _copy_id() -> Column:
 
 def _first_copies(rows: DataFrame) -> DataFrame:
     """One row for all copies of a start-up, from the first to arrive."""
-    arrival = F.struct("timestamp", "partition", "offset")
-    first = F.min_by(F.struct("timestamp", "partition", "offset", *STARTUP_FIELDS), arrival).alias("first")
+    first = F.min(F.struct("timestamp", "partition", "offset", *STARTUP_FIELDS)).alias("first")
     return rows.groupBy("day", "copy_id").agg(first, F.sum("copies").alias("copies")).select(
         "first.*", "copies", "copy_id", "day")
 
@@ -98,19 +97,23 @@ def land_clean_startups(messages: DataFrame, table: VersionedTable) -> None:
         messages = messages.join(read, F.col("partition") == F.col("_partition"), "left").where(
             F.col("_last").isNull() | (F.col("offset") > F.col("_last"))).drop("_partition")
         messages = messages.drop("_last")
-    marked = decode_startup(messages, keep=("timestamp", "partition", "offset", "key", "value"), on_bad="mark").persist()
+    marked = decode_startup(messages, keep=("timestamp", "partition", "offset", "key", "value"), on_bad="mark")
+    # Of the raw messages, only the bad ones are still needed once copies have their id.
+    marked = marked.withColumns({"copy_id": _copy_id(), "value": F.when(~F.col(VALID), F.col("value"))}).drop("key").persist()
     positions = marked.groupBy("partition").agg(F.max("offset").alias("last"))
     if read is not None:
         positions = positions.unionByName(read.toDF("partition", "last")).groupBy("partition").agg(
             F.max("last").alias("last"))
-    news = _first_copies(marked.where(VALID).select(
+    news = marked.where(VALID).select(
         F.col("timestamp").cast("timestamp").alias("timestamp"), "partition", "offset", *STARTUP_FIELDS,
-        F.lit(1).cast("bigint").alias("copies"), _copy_id().alias("copy_id"), key_folder("logDate").alias("day")))
+        F.lit(1).cast("bigint").alias("copies"), "copy_id", key_folder("logDate").alias("day"))
     touched = {row["day"] for row in news.select("day").distinct().collect()}
     if touched or not marked.isEmpty():
         rejects = marked.where(~F.col(VALID)).select("partition", "offset", "value")
-        known = table.read(spark, only=touched)
-        table.replace(_first_copies(news.unionByName(known)), side={"positions": positions, "rejects": rejects})
+        # New messages and known start-ups are combined in one step, then each day's rows are brought
+        # together: the table gets few files a day, and a large day still spreads over several tasks.
+        startups = _first_copies(news.unionByName(table.read(spark, only=touched))).hint("rebalance", "day")
+        table.replace(startups, side={"positions": positions, "rejects": rejects})
     marked.unpersist()
 
 

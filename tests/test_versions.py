@@ -74,6 +74,29 @@ def test_a_grown_topic_leaves_no_startup_twice(spark, sf_small, scratch):
     assert sorted(rejects[0].collect()) == sorted(rejects[1].collect()) != []
 
 
+def test_copies_count_once_and_a_day_lies_in_one_file(spark, scratch):
+    # Messages made up for this test, some of them damaged on purpose.
+    texts = [b'{"mid":"m%d","logDate":"2024-03-0%d","ts":%d}' % (i, i % 3 + 1, i) for i in range(60)]
+    sent = [(b"k", text) for text in texts] + [(b"k", texts[0]), (None, texts[0]), (b"", texts[0]), (None, texts[0])]
+    sent += [(None, b'{"mid":"x"}'), (None, b'{"mid":"x","logDate":""}'), (b"k", b'{"mid":'), (None, None), (b"k", b"\xff")]
+    messages = spark.createDataFrame([(key, value, 0, offset, 1000 - offset) for offset, (key, value) in enumerate(sent)],
+                                     "key binary, value binary, partition int, offset bigint, at bigint")
+    messages = messages.withColumn("timestamp", F.timestamp_millis("at")).drop("at").repartition(4)
+    table = devices.clean_table(f"{scratch}/t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        devices.land_clean_startups(messages, table)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # The last to be sent has the earliest time here, so it is the first copy.
+    assert {(r.offset, r.copies) for r in table.read(spark).collect()} == {
+        *((offset, 1) for offset in [*range(1, 60), 62, 64, 65]), (60, 2), (63, 2)}
+    assert {(r.offset, r.value and bytes(r.value)) for r in table.side(spark, "rejects").collect()} == {
+        (66, b'{"mid":'), (67, None), (68, b"\xff")}
+    files = table.read(spark).select("day", F.input_file_name().alias("file")).distinct()
+    assert sorted(r.day for r in files.collect()) == ["n", "v", "v2024-03-01", "v2024-03-02", "v2024-03-03"]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_files_are_full_but_for_one(spark, scratch, seed):
     pick = random.Random(seed)
