json_to_map: build each field map once, in one conversion

Symptom: reading messages as field maps took several times the CPU of parsing them.
Evidence: the plan built every map twice, in the filter for missing maps and again in the projection, and asked each value for its JSON type up to three times; 774,898 messages took 62 seconds of JVM CPU in one stage without a shuffle.
Fix: the filter now tests only whether the message is an object, and Spark converts the whole object to text values at once. Both give the same maps.
Effect: at 1 GB of input CPU 756 -> 413 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 64 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4046 -> 1846 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 156 -> 102 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 828 -> 460 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 109 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -199,22 +199,18 @@ def startup_record_columns(text: Column, record: Column,
     return columns
 
 
-def json_value_text(node: Column) -> Column:
-    """A JSON value (as a variant of text with marked numbers) as text: a
-    string without quotes, a number, ``true`` or ``false`` as written, objects
-    and arrays as compact JSON, null as NULL."""
-    kind = F.schema_of_variant(node)
-    text = F.try_variant_get(node, "$", "string")
-    return (F.when(kind == "VOID", F.lit(None).cast("string"))
-            .when(kind == "STRING", as_written(text))
-            .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), as_written(F.to_json(node)))
-            .otherwise(text))
+def json_value_text(text: Column) -> Column:
+    """A JSON value's text: a string without quotes, a number, ``true`` or
+    ``false`` as written, objects and arrays as compact JSON, null as NULL.
+    ``text`` is the value as Spark converts it from a variant, with marked numbers."""
+    return as_written(text)
 
 
 def json_field_map(text: Column, variant: Column) -> Column:
     """A JSON object as ``map<string,string>``: name as written to value as
     text (:func:`json_value_text`).  Not an object gives NULL."""
-    fields = F.try_variant_get(variant, "$", "map<string,variant>")
+    # One conversion for the whole object; asking each value for its type takes several times as long.
+    fields = F.try_variant_get(variant, "$", "map<string,string>")
     return F.when(is_json_object(text, variant), F.transform_values(fields, lambda k, v: json_value_text(v)))
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from logrill.functions.records import (
-    STARTUP_FIELDS, STARTUP_TEXT_FIELDS, ends_as_object, holds_one_value, json_field_map, message_text, parse_once,
-    parse_startup_record, startup_record_columns)
+    STARTUP_FIELDS, STARTUP_TEXT_FIELDS, ends_as_object, holds_one_value, is_json_object, json_field_map, message_text,
+    parse_once, parse_startup_record, startup_record_columns)
 from logrill.functions.text import keyed_line_parts
 from logrill.session import ensure_parse_settings
 from logrill.sources.tables import spread
@@ -87,8 +87,9 @@ def message_field_maps(messages: DataFrame, value: str = "value",
     ensure_parse_settings(messages.sparkSession)
     parsed = messages.select(*keep, message_text(F.col(value)).alias("_text")) \
                      .withColumn("_json", parse_once(F.col("_text")))
-    return (parsed.select(*keep, json_field_map(F.col("_text"), F.col("_json")).alias("fields"))
-                  .where(F.col("fields").isNotNull()))
+    # A filter on the finished map would make Spark build every map twice.
+    objects = parsed.where(is_json_object(F.col("_text"), F.col("_json")))
+    return objects.select(*keep, json_field_map(F.col("_text"), F.col("_json")).alias("fields"))
 
 
 def decode_keyed_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq",),

@@ -74,6 +74,22 @@ def test_field_maps(spark):
     assert 4 not in got and 15 not in got and 20 not in got
 
 
+def test_field_maps_of_odd_messages_are_built_once(spark):
+    # Made up for this test, some of them damaged on purpose.
+    wanted = {
+        '{"b":{"y":[1.50,null,{}],"x":"\\"q\\""},"a":[],"":"","n":null,"t":false}':
+            {"b": '{"x":"\\"q\\"","y":[1.50,null,{}]}', "a": "[]", "": "", "n": None, "t": "false"},
+        '{"a":1,"a":null}': {"a": None}, '{"a":null,"a":"2024-01-01 00:00:00"}': {"a": "2024-01-01 00:00:00"},
+        '\t{"a":12345678901234567890.10}\n': {"a": "12345678901234567890.10"}, "{}": {}, '{"a":{}}': {"a": "{}"},
+        '{"a":1}{"b":2}': None, '{"a":1}}': None, '[{"a":1}]': None, "null": None, '"{}"': None, "": None, '{"a":\x03}': None}
+    rows = [(i, text.encode()) for i, text in enumerate(wanted)] * 2 + [(99, None), (99, b'{"a":"\xff"}')]
+    maps = message_field_maps(spark.createDataFrame(rows, "offset long, value binary"), keep=("offset",))
+    assert sorted(((r.offset, r.fields) for r in maps.collect()), key=lambda row: row[0]) == [
+        (i, fields) for i, fields in enumerate(wanted.values()) if fields is not None for _ in range(2)]
+    plan = maps._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transform_values(") == 1
+
+
 # Numbers in every place a message can have them, made up for this test.
 WRITTEN = ["1.50", "1e3", "-0", "0", "12.0", "2E+05", "0.10", "-7.250e-3", "123456789012345678901234567890123456789012", "-1.0"]
 
