@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import collections
+import itertools
+import json
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from logrill.plans import archive, devices
+from logrill.plans import archive, devices, reports
 from logrill.sinks.files import archive_files, by_file_size, write_lines
 from logrill.sinks.versions import VersionedTable, upsert
 
@@ -97,6 +99,27 @@ def test_copies_count_once_and_a_day_lies_in_one_file(spark, scratch):
     assert sorted(r.day for r in files.collect()) == ["n", "v", "v2024-03-01", "v2024-03-02", "v2024-03-03"]
 
 
+def test_daily_report_of_copies_and_missing_values(spark, scratch):
+    # Start-ups made up for this test: (mid, ch, area, os, logDate), None where the message lacks the field.
+    startups = [("m1", "a", "x", "ios", "d1"), ("m1", "a", "x", "ios", "d1"), ("m1", "a", "y", "ios", "d1"), ("", "a", "x", "ios", "d1"),
+                (None, None, "x", "", "d1"), ("m2", "", None, "ios", "d1"), ("m2", None, "x", "", "d2"), ("m3", "a", "x", "ios", ""),
+                ("m3", "a", "x", "ios", None)]
+    names = ("mid", "ch", "area", "os", "logDate")
+    texts = [json.dumps({"ts": i} | {k: v for k, v in zip(names, row) if v is not None}).encode() for i, row in enumerate(startups)]
+    rows = [(value, 0, offset) for offset, value in enumerate([*texts, *texts[:3], b"{", None])]
+    spark.createDataFrame(rows, "value binary, partition int, offset bigint").select(
+        F.lit(None).cast("binary").alias("key"), "value", "partition", "offset", F.timestamp_seconds("offset").alias("timestamp")
+    ).write.parquet(f"{scratch}/startup_messages.parquet")
+    wanted = collections.defaultdict(list)
+    for mid, *values, day in startups:
+        for bits in itertools.product((False, True), repeat=3) if day else ():
+            level = ",".join(itertools.compress(names[1:4], bits))
+            wanted[day, level, *(v if bit else None for v, bit in zip(values, bits))].append(mid)
+    got = reports.startup_daily_report_job(spark, scratch).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        ((*key, len(mids), len({mid for mid in mids if mid})) for key, mids in wanted.items()), key=str)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_files_are_full_but_for_one(spark, scratch, seed):
     pick = random.Random(seed)
